@@ -10,10 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanmetrics.plans import accounts as ac
 from spanmetrics.plans import cohorts as co
+from spanmetrics.plans import experiment as ex
+from spanmetrics.plans import measures as ms
+from spanmetrics.plans import models as ml
 from spanmetrics.plans import orders as od
+from spanmetrics.plans import panel as pn
+from spanmetrics.plans import quality as ql
 from spanmetrics.plans import recurring as rc
+from spanmetrics.plans import statistics as st
 from spanmetrics.plans.tables import Tables
+from spanmetrics.sources import sinks
 
 
 # ------------------------------------------------------------------ order exploration
@@ -189,3 +197,396 @@ def survival_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return co.retention_measure(t.restaurants, t.spell_months, t.period)
+
+
+# ------------------------------------------------------------------ clean layer and quality
+
+
+def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    if output_dir:
+        return sinks.write_clean_orders(t.flagged_orders, output_dir)
+    return t.orders
+
+
+def clean_restaurants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    if output_dir:
+        return sinks.write_flagged(t.flagged_restaurants, output_dir, "restaurants")
+    return t.restaurants
+
+
+def clean_subscriptions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    if output_dir:
+        return sinks.write_flagged(t.flagged_subscriptions, output_dir, "subscriptions")
+    return t.spells
+
+
+def clean_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    if output_dir:
+        return sinks.write_flagged(t.flagged_tickets, output_dir, "tickets")
+    return t.tickets
+
+
+def clean_campaigns_and_assignments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    if output_dir:
+        sinks.write_table(t.campaigns, output_dir, "campaigns")
+        sinks.write_table(t.plans, output_dir, "plans")
+        return sinks.write_flagged(t.flagged_assignments, output_dir, "assignments")
+    return t.assignments
+
+
+def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ql.cleaning_report(
+        t.flagged_restaurants, t.flagged_subscriptions, t.flagged_orders, t.flagged_tickets, t.flagged_assignments
+    )
+
+
+def quality_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ql.quality_rule_violations(t.raw("restaurant_raw"), t.raw("subscription_raw"), t.raw("order_raw"))
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ql.table_profile(
+        {
+            "restaurants": t.restaurants,
+            "subscriptions": t.spells,
+            "orders": t.orders,
+            "tickets": t.tickets,
+            "assignments": t.assignments,
+            "plans": t.plans,
+            "campaigns": t.campaigns,
+            "calendar": ql.calendar(spark, t.period),
+        }
+    )
+
+
+def late_and_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ql.late_and_resent_orders(Tables(spark, data_dir).raw("order_raw"))
+
+
+def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ql.orphan_orders(t.orders, t.restaurants)
+
+
+def orphan_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ql.orphan_spells(t.spells, t.plans, t.restaurants)
+
+
+def orders_before_signup(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ql.orders_before_signup(t.orders, t.tickets, t.restaurants)
+
+
+def multiple_open_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ql.multiple_open_spells(Tables(spark, data_dir).spells)
+
+
+def overlapping_spell_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ql.overlapping_spell_months(Tables(spark, data_dir).spell_months)
+
+
+# ------------------------------------------------------------------ account views
+
+
+def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ac.customer_profile(t.spells, t.restaurants, t.plans, t.completed_orders)
+
+
+def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ac.inactive_customers(t.spells, t.restaurants, t.plans, t.completed_orders, t.period)
+
+
+def churn_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ac.churn_reasons(Tables(spark, data_dir).spells)
+
+
+def support_and_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ac.support_and_churn(t.restaurants, t.spells, t.tickets)
+
+
+def campaign_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ac.campaign_coverage(t.campaigns, t.assignments)
+
+
+def churn_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ac.churn_by_plan(t.spells, t.plans)
+
+
+# ------------------------------------------------------------------ feature panel
+
+
+def feature_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    features = pn.feature_panel(t.panel, t.restaurants, t.orders, t.tickets)
+    if output_dir:
+        return sinks.write_keyed(features, output_dir, "feature_panel", ["restaurant_id"], ["restaurant_id", "month"])
+    return features
+
+
+def _features(t: Tables) -> DataFrame:
+    return pn.feature_panel(t.panel, t.restaurants, t.orders, t.tickets)
+
+
+def days_since_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return pn.days_since_last_order(_features(t), t.completed_orders)
+
+
+def monthly_metrics_active(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pn.monthly_metrics_active(_features(Tables(spark, data_dir)))
+
+
+# ------------------------------------------------------------------ experiment
+
+
+def _experiment(t: Tables) -> DataFrame:
+    return ex.experiment_dataset(t.assignments, t.campaigns, t.restaurants, t.completed_orders, t.tickets, t.spells, t.period)
+
+
+def stratified_assignment(spark: SparkSession, data_dir: str, salt: str = "spanmetrics") -> DataFrame:
+    return ex.stratified_assignment(Tables(spark, data_dir).restaurants, salt)
+
+
+def group_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ex.group_balance(t.assignments, t.campaigns, t.restaurants)
+
+
+def experiment_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    exp = _experiment(Tables(spark, data_dir))
+    if output_dir:
+        return sinks.write_table(exp, output_dir, "experiment")
+    return exp
+
+
+def primary_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.primary_result(_experiment(Tables(spark, data_dir)))
+
+
+def difference_and_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.difference_and_uplift(ex.primary_result(_experiment(Tables(spark, data_dir))))
+
+
+def day_90_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.day_90_retention(_experiment(Tables(spark, data_dir)))
+
+
+def targeting_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ex.targeting_rules(t.restaurants, t.spells, t.campaigns)
+
+
+def experiment_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.experiment_measures(_experiment(Tables(spark, data_dir)))
+
+
+def srm_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.srm_check(_experiment(Tables(spark, data_dir)))
+
+
+def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.covariate_balance(_experiment(Tables(spark, data_dir)))
+
+
+def welch_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.welch_test(_experiment(Tables(spark, data_dir)))
+
+
+def mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.mann_whitney(_experiment(Tables(spark, data_dir)))
+
+
+def arm_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.arm_medians(_experiment(Tables(spark, data_dir)))
+
+
+def arm_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.arm_medians_approx(_experiment(Tables(spark, data_dir)))
+
+
+def proportion_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.proportion_ztest(_experiment(Tables(spark, data_dir)))
+
+
+def ols_unadjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.ols_unadjusted(_experiment(Tables(spark, data_dir)))
+
+
+def ols_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.ols_adjusted(_experiment(Tables(spark, data_dir)))
+
+
+def guardrail_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.guardrail_tickets(st.welch_test(_experiment(Tables(spark, data_dir))))
+
+
+def power_mde(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.power_mde(st.welch_test(_experiment(Tables(spark, data_dir))))
+
+
+def ecdf_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.ecdf_by_arm(_experiment(Tables(spark, data_dir)))
+
+
+def arm_means_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.arm_means_ci(_experiment(Tables(spark, data_dir)))
+
+
+def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    exp = _experiment(Tables(spark, data_dir))
+    return st.experiment_report(st.welch_test(exp), st.proportion_ztest(exp))
+
+
+# ------------------------------------------------------------------ BI measures
+
+
+def order_measures_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ms.order_measures_cube(t.orders, t.restaurants)
+
+
+def subscription_measures_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ms.subscription_measures_cube(t.spell_months, t.restaurants, t.plans)
+
+
+def mrr_time_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ms.mrr_time_intelligence(t.spell_months, t.restaurants, t.period)
+
+
+def churn_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ms.churn_measures(t.spells, t.spell_months, t.restaurants, t.period)
+
+
+def nrr_sliced(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ms.nrr_sliced(t.panel, t.restaurants)
+
+
+def mrr_bridge_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ms.mrr_bridge_sums(rc.mrr_movement(Tables(spark, data_dir).panel))
+
+
+def active_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ms.active_accounts_approx(t.completed_orders, t.restaurants)
+
+
+def order_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ms.order_value_quantiles_approx(t.completed_orders, t.restaurants)
+
+
+# ------------------------------------------------------------------ models
+
+
+def _regression_rows(t: Tables) -> DataFrame:
+    return ml.regression_rows(_features(t), t.restaurants)
+
+
+def _churn_rows(t: Tables) -> DataFrame:
+    return ml.churn_rows(_features(t), t.restaurants)
+
+
+def regression_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.regression_dataset(_regression_rows(Tables(spark, data_dir)))
+
+
+def naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.naive_baseline(_regression_rows(Tables(spark, data_dir)))
+
+
+def gmv_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return ml.gmv_forecast(_regression_rows(Tables(spark, data_dir)), output_dir)
+
+
+def gmv_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _regression_rows(Tables(spark, data_dir))
+    return ml.forecast_report(rows, ml.gmv_forecast(rows))
+
+
+def time_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.time_cv(_regression_rows(Tables(spark, data_dir)))
+
+
+def churn_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return ml.churn_model(_churn_rows(Tables(spark, data_dir)), output_dir)
+
+
+def churn_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.churn_cv_auc(_churn_rows(Tables(spark, data_dir)))
+
+
+def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.ranking_metrics(ml.churn_model(_churn_rows(Tables(spark, data_dir))))
+
+
+def churn_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.churn_coefficients(_churn_rows(Tables(spark, data_dir)))
+
+
+def tree_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.tree_churn(_churn_rows(Tables(spark, data_dir)))
+
+
+def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ml.segment_features(_features(t), t.completed_orders)
+
+
+def kmeans_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return ml.kmeans_segments(segment_features(spark, data_dir), output_dir=output_dir)
+
+
+def segment_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.silhouette_by_k(segment_features(spark, data_dir))
+
+
+def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    features = _features(t)
+    segments = ml.segment_features(features, t.completed_orders)
+    return ml.segment_profile(segments, ml.kmeans_segments(segments), features)
+
+
+def at_risk_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    features = _features(t)
+    return ml.at_risk_accounts(features, t.restaurants, t.completed_orders, ml.churn_rows(features, t.restaurants), t.period)
+
+
+# ------------------------------------------------------------------ exports
+
+
+def export_results(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write the headline report tables to CSV and JSON under ``output_dir``."""
+    reports = {
+        name: fn(spark, data_dir)
+        for name, fn in (
+            ("monthly_volume", monthly_volume),
+            ("monthly_mrr_and_customers", monthly_mrr_and_customers),
+            ("mrr_movement", mrr_movement),
+            ("churn_and_nrr", churn_and_nrr),
+            ("long_term_retention", long_term_retention),
+            ("key_metrics", key_metrics),
+            ("executive_summary", executive_summary),
+            ("experiment_report", experiment_report),
+        )
+    }
+    return sinks.export_results(reports, output_dir)

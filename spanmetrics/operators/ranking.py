@@ -102,7 +102,8 @@ def global_positions(
     ``order`` must be a total order within the group (end it with a unique
     tie-breaker). Also adds ``size_col`` (rows in the group) and, for each
     numeric column ``c`` of ``sum_cols``, ``before_c``: the sum of ``c`` over
-    the rows of the group that come earlier (NULL counts as 0).
+    the rows of the group that come earlier (NULL counts as 0), and
+    ``total_c``: its sum over the whole group.
     """
     spark = df.sparkSession
     require_checkpoint_location(spark)
@@ -137,6 +138,7 @@ def global_positions(
         *group_cols,
         F.coalesce(F.sum("_slice_rows").over(earlier), F.lit(0)).alias("_offset_rows"),
         F.sum("_slice_rows").over(whole).alias(size_col),
+        *[F.sum(f"_slice_{c}").over(whole).alias(f"total_{c}") for c in sum_cols],
         *[
             F.coalesce(F.sum(f"_slice_{c}").over(earlier), F.lit(0)).alias(f"_offset_{c}")
             for c in sum_cols

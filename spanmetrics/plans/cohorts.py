@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spanmetrics.config import DEFAULT_PERIOD, Period
 from spanmetrics.functions.dates import date_lit, month_index
 from spanmetrics.operators.spells import account_month_spells
-from spanmetrics.plans.orders import MONEY, ZERO_MONEY, pct, ratio
+from spanmetrics.plans.orders import MONEY, zero_money, pct, ratio
 
 ALL = "ALL"
 
@@ -66,7 +66,7 @@ def long_term_retention(accounts: DataFrame, active: DataFrame, period: Period =
             F.col("lifecycle_month").cast("int").alias("lifecycle_month"),
             F.coalesce("active_subscriptions", F.lit(0).cast("bigint")).alias("active_subscriptions"),
             pct(F.coalesce("active_subscriptions", F.lit(0)), F.col("cohort_size")).alias("retention_pct"),
-            F.coalesce("mrr_eur", ZERO_MONEY).alias("mrr_eur"),
+            F.coalesce("mrr_eur", zero_money()).alias("mrr_eur"),
             ratio("mrr_eur", "active_subscriptions").alias("arpu_eur"),
         )
     )

@@ -16,7 +16,9 @@ from spanmetrics.functions.dates import date_lit, month_index, month_sequence, w
 from spanmetrics.operators.ranking import global_positions, ntile_of_position
 
 MONEY = "decimal(22,2)"
-ZERO_MONEY = F.lit(0).cast(MONEY)
+def zero_money():
+    """A money-typed zero, for filling empty sums."""
+    return F.lit(0).cast(MONEY)
 
 
 def _col(c):
@@ -352,13 +354,13 @@ def top_share(completed: DataFrame, share: float = 0.2) -> DataFrame:
     in_top = F.col("position") < F.ceil(F.lit(share) * F.col("accounts_total"))
     agg = ranked.agg(
         F.count_if(in_top).alias("accounts"),
-        F.coalesce(F.sum(F.when(in_top, F.col("gmv_eur"))), ZERO_MONEY).alias("gmv_eur"),
+        F.coalesce(F.sum(F.when(in_top, F.col("gmv_eur"))), zero_money()).alias("gmv_eur"),
         F.sum("gmv_eur").alias("total"),
     )
     return agg.select(
         "accounts",
         "gmv_eur",
-        (F.lit(100.0) * F.try_divide(F.col("gmv_eur").cast("double"), F.nullif(F.col("total"), ZERO_MONEY).cast("double"))).alias("pct_gmv"),
+        (F.lit(100.0) * F.try_divide(F.col("gmv_eur").cast("double"), F.nullif(F.col("total"), zero_money()).cast("double"))).alias("pct_gmv"),
     )
 
 
@@ -377,7 +379,7 @@ def monthly_gmv_calendar(completed: DataFrame, period: Period = DEFAULT_PERIOD)
     cal = month_calendar(completed.sparkSession, period)
     gmv = completed.groupBy(F.col("order_month").alias("month")).agg(F.sum("order_value_eur").alias("gmv_eur"))
     return cal.join(gmv, "month", "left").select(
-        "month", F.coalesce("gmv_eur", ZERO_MONEY).alias("gmv_eur")
+        "month", F.coalesce("gmv_eur", zero_money()).alias("gmv_eur")
     )
 
 

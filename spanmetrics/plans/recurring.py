@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from spanmetrics.config import DEFAULT_PERIOD, Period
 from spanmetrics.functions.dates import date_lit
 from spanmetrics.operators.spells import account_month_spells
-from spanmetrics.plans.orders import MONEY, ZERO_MONEY, monthly_volume, pct, ratio
+from spanmetrics.plans.orders import MONEY, zero_money, monthly_volume, pct, ratio
 
-BY_MONTH = Window.orderBy("month")
+def _by_month():
+    """Month order over a table already reduced to one row per month."""
+    return Window.orderBy("month")
 
 
 def money(col) -> F.Column:
@@ -47,7 +49,7 @@ def monthly_mrr_and_customers(active: DataFrame, completed: DataFrame) -> DataFr
     )
     volume = monthly_volume(completed).select("month", "orders", "gmv_eur")
     joined = per_month.join(volume, "month", "left")
-    prev = F.lag("mrr_eur").over(BY_MONTH)
+    prev = F.lag("mrr_eur").over(_by_month())
     return joined.select(
         "month",
         "active_customers",
@@ -55,8 +57,8 @@ def monthly_mrr_and_customers(active: DataFrame, completed: DataFrame) -> DataFr
         money(F.col("mrr_eur") * 12).alias("arr_eur"),
         ratio("mrr_eur", "active_customers").alias("arpu_eur"),
         F.coalesce("orders", F.lit(0).cast("bigint")).alias("orders"),
-        F.coalesce("gmv_eur", ZERO_MONEY).alias("gmv_eur"),
-        ratio(F.coalesce("gmv_eur", ZERO_MONEY), F.col("active_customers")).alias("gmv_per_customer_eur"),
+        F.coalesce("gmv_eur", zero_money()).alias("gmv_eur"),
+        ratio(F.coalesce("gmv_eur", zero_money()), F.col("active_customers")).alias("gmv_per_customer_eur"),
         pct(F.col("mrr_eur") - prev, prev).alias("mrr_growth_pct"),
     )
 
@@ -305,10 +307,10 @@ def metrics_by_plan(
             "plan_name",
             F.col("monthly_price_eur").alias("list_price_eur"),
             F.coalesce("customers", F.lit(0).cast("bigint")).alias("customers"),
-            F.coalesce("mrr_eur", ZERO_MONEY).alias("mrr_eur"),
+            F.coalesce("mrr_eur", zero_money()).alias("mrr_eur"),
             ratio("mrr_eur", "customers").alias("arpu_eur"),
             "average_discount_pct",
-            F.coalesce("monthly_gmv_eur", ZERO_MONEY).alias("monthly_gmv_eur"),
+            F.coalesce("monthly_gmv_eur", zero_money()).alias("monthly_gmv_eur"),
             ratio("orders", "customers").alias("average_orders"),
             F.coalesce("historical_churns", F.lit(0).cast("bigint")).alias("historical_churns"),
         )

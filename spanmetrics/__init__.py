@@ -8,6 +8,14 @@ DataFrames to a DataFrame; ``spanmetrics.jobs`` wires them to a folder of
 Parquet tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from spanmetrics.config import Period
 
+# The few vectorised UDFs are pickled together with the package helpers they
+# call, so Python workers run them without the package installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["Period"]

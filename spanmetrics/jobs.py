@@ -21,6 +21,7 @@ from spanmetrics.plans import quality as ql
 from spanmetrics.plans import recurring as rc
 from spanmetrics.plans import statistics as st
 from spanmetrics.plans.tables import Tables
+from spanmetrics.session import shared_run_folder
 from spanmetrics.sources import sinks
 
 
@@ -574,8 +575,15 @@ def at_risk_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ exports
 
 
-def export_results(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Write the headline report tables to CSV and JSON under ``output_dir``."""
+def export_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the headline report tables to CSV and JSON under ``output_dir``.
+
+    Without ``output_dir`` the files go to a new ``exports/<run id>`` folder
+    under the session's shared checkpoint folder (``spark.checkpoint.dir``),
+    so every executor writes to storage the whole cluster sees.
+    """
+    if output_dir is None:
+        output_dir = shared_run_folder(spark, "exports")
     reports = {
         name: fn(spark, data_dir)
         for name, fn in (
@@ -590,3 +598,43 @@ def export_results(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
         )
     }
     return sinks.export_results(reports, output_dir)
+
+
+# ------------------------------------------------------------------ incremental ingestion
+
+
+def order_file_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the order extract into a stored clean table one source file at a time.
+
+    Files are merged in load order into ``table_dir`` (default: a new folder
+    under the shared checkpoint folder); the result is the stored clean table
+    after the last merge.
+    """
+    from spanmetrics import streaming
+
+    table_dir = table_dir or shared_run_folder(spark, "order_table")
+    raw = Tables(spark, data_dir).raw("order_raw")
+    for source_file in streaming.files_in_load_order(raw):
+        streaming.merge_order_file(spark, table_dir, raw, source_file)
+    return streaming.current_clean_orders(spark, table_dir)
+
+
+def ingest_landed_orders(
+    spark: SparkSession, landing_dir: str, work_dir: str | None = None, files_per_batch: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """Consume every order file in ``landing_dir`` through the stream, then stop.
+
+    ``work_dir`` holds the stored table, the monthly volume and the stream
+    checkpoint; running again with the same ``work_dir`` resumes from the
+    checkpoint and picks up only files that landed since. Returns the clean
+    order table and the monthly volume.
+    """
+    from spanmetrics import streaming
+
+    work_dir = work_dir or shared_run_folder(spark, "order_stream")
+    table_dir, volume_dir = f"{work_dir}/orders", f"{work_dir}/monthly_volume"
+    query = streaming.start_order_ingest(
+        spark, landing_dir, table_dir, f"{work_dir}/checkpoint", volume_dir, files_per_batch
+    )
+    query.awaitTermination()
+    return streaming.current_clean_orders(spark, table_dir), streaming.current_monthly_volume(spark, volume_dir)

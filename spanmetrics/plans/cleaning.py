@@ -347,3 +347,40 @@ def clean_plans(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.trim("plan_id").alias("plan_id"), "plan_name", "monthly_price_eur", "commission_rate"
     )
+
+
+# DuckDB statement of the clean order table over ``order_raw``, used to check
+# the Spark job independently: latest loaded_at per order (ties to the
+# greatest status text), strict ISO date, money text with a trailing ' EUR'
+# or a decimal comma; unreadable rows are left out.
+CLEAN_ORDERS_SQL = """
+WITH latest AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY order_id ORDER BY loaded_at DESC, order_status DESC NULLS LAST
+    ) AS version_rank
+    FROM order_raw
+), parsed AS (
+    SELECT
+        order_id,
+        restaurant_id,
+        CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) AS order_date,
+        TRY_CAST(replace(regexp_replace(trim(order_value_eur), ' EUR$', ''), ',', '.') AS DECIMAL(12, 2))
+            AS order_value_eur,
+        lower(trim(order_channel)) AS order_channel,
+        lower(trim(fulfilment_type)) AS fulfilment_type,
+        lower(trim(order_status)) AS order_status,
+        source_file,
+        loaded_at
+    FROM latest
+    WHERE version_rank = 1
+)
+SELECT
+    order_id, restaurant_id, order_date, order_value_eur, order_channel, fulfilment_type, order_status,
+    CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+    CAST(order_status = 'completed' AS INTEGER) AS is_completed,
+    CASE WHEN order_status = 'completed' THEN order_value_eur ELSE CAST(0 AS DECIMAL(12, 2)) END
+        AS net_order_value_eur,
+    source_file, loaded_at
+FROM parsed
+WHERE order_date IS NOT NULL AND order_value_eur IS NOT NULL
+"""

@@ -302,7 +302,8 @@ def ranking_metrics(scores: DataFrame, threshold: float = 0.5, top_share: float
     ranked = global_positions(values, [F.col("score").desc()], sum_cols=["pos", "neg"], position_col="value_position")
     p, n = F.col("total_pos"), F.col("total_neg")
     auc_part = F.col("pos") * (n - F.col("before_neg") - F.col("neg") + 0.5 * F.col("neg"))
-    ap_part = F.col("pos") / p * (F.col("before_pos") + F.col("pos")) / (
+    # A sample without positives has no average precision: NULL, not an error.
+    ap_part = F.try_divide(F.col("pos"), p) * (F.col("before_pos") + F.col("pos")) / (
         F.col("before_pos") + F.col("before_neg") + F.col("pos") + F.col("neg")
     )
     curve = ranked.agg(

@@ -411,3 +411,38 @@ def gmv_rolling_3m(completed: DataFrame, period: Period = DEFAULT_PERIOD) -> Dat
         F.sum("gmv_eur").over(w).alias("gmv_3m_eur"),
         F.count(F.lit(1)).over(w).cast("int").alias("months_in_window"),
     ).withColumn("gmv_3m_avg_eur", F.col("gmv_3m_eur").cast("double") / F.col("months_in_window"))
+
+
+# DuckDB statements of the order reports over ``order_raw``, for independent
+# checks of the Spark plans. Each starts from the clean order table.
+def _over_clean_orders(select: str) -> str:
+    from spanmetrics.plans.cleaning import CLEAN_ORDERS_SQL
+
+    return f"WITH clean_orders AS ({CLEAN_ORDERS_SQL})\n{select}"
+
+
+MONTHLY_VOLUME_SQL = _over_clean_orders("""
+SELECT order_month AS month, count(*) AS orders, sum(order_value_eur) AS gmv_eur,
+       CAST(sum(order_value_eur) AS DOUBLE) / count(*) AS average_order_value_eur,
+       count(DISTINCT restaurant_id) AS accounts_with_orders
+FROM clean_orders WHERE is_completed = 1
+GROUP BY order_month
+""")
+
+ORDER_QUALITY_SQL = _over_clean_orders("""
+SELECT order_status,
+       CASE WHEN order_status = 'completed' THEN 'Included in GMV' ELSE 'Excluded from GMV' END
+           AS revenue_treatment,
+       count(*) AS orders,
+       100.0 * count(*) / sum(count(*)) OVER () AS pct_orders,
+       sum(order_value_eur) AS order_value_eur
+FROM clean_orders
+GROUP BY order_status
+""")
+
+WEEKDAY_EFFECT_SQL = _over_clean_orders("""
+SELECT CAST(isodow(order_date) AS INTEGER) AS day_of_week, count(*) AS orders,
+       avg(CAST(order_value_eur AS DOUBLE)) AS average_order_value_eur
+FROM clean_orders WHERE is_completed = 1
+GROUP BY 1
+""")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC wall clock, adaptive execution with skew
@@ -67,3 +69,9 @@ def require_checkpoint_location(spark: SparkSession) -> str:
             "checkpoints (SparkContext.setCheckpointDir) before running this job"
         )
     return location
+
+
+def shared_run_folder(spark: SparkSession, kind: str) -> str:
+    """A fresh ``<checkpoint dir>/<kind>/<run id>`` path on the shared storage."""
+    base = require_checkpoint_location(spark).rstrip("/")
+    return f"{base}/{kind}/{uuid.uuid4().hex}"

@@ -1,0 +1,19 @@
+"""Incremental order ingestion: file-by-file merges and a file stream."""
+
+from spanmetrics.streaming.orders import (
+    current_clean_orders,
+    current_monthly_volume,
+    files_in_load_order,
+    merge_into,
+    merge_order_file,
+    start_order_ingest,
+)
+
+__all__ = [
+    "current_clean_orders",
+    "current_monthly_volume",
+    "files_in_load_order",
+    "merge_into",
+    "merge_order_file",
+    "start_order_ingest",
+]

@@ -26,6 +26,7 @@ from spanmetrics.functions.dates import date_lit
 from spanmetrics.operators.ranking import global_positions
 from spanmetrics.plans.orders import MONEY, ratio
 from spanmetrics.plans.recurring import one_row
+from spanmetrics.session import materialise
 
 SPLIT_MONTH = date(2026, 5, 1)
 FILLED_RATIOS = ("activity_ratio", "orders_vs_peak", "trend_3m")
@@ -60,7 +61,7 @@ def regression_rows(features: DataFrame, accounts: DataFrame, split: date = SPLI
     kept = features.where(
         (F.col("is_active") == 1) & (F.col("next_month_active") == 1) & F.col("next_month_gmv").isNotNull()
     )
-    return _model_rows(kept, accounts, split).withColumn("label", F.col("next_month_gmv"))
+    return materialise(_model_rows(kept, accounts, split).withColumn("label", F.col("next_month_gmv")))
 
 
 def regression_dataset(rows: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def regression_dataset(rows: DataFrame) -> DataFrame:
 
 def churn_rows(features: DataFrame, accounts: DataFrame, split: date = SPLIT_MONTH) -> DataFrame:
     kept = features.where((F.col("is_active") == 1) & F.col("next_month_churn").isNotNull())
-    return _model_rows(kept, accounts, split).withColumn("label", F.col("next_month_churn").cast("int"))
+    return materialise(_model_rows(kept, accounts, split).withColumn("label", F.col("next_month_churn").cast("int")))
 
 
 def naive_baseline(rows: DataFrame) -> DataFrame:
@@ -394,7 +395,9 @@ def segment_features(features: DataFrame, completed: DataFrame, min_months: int
 
 
 def fit_segments(segments: DataFrame, k: int = 4, seeds: int = 10):
-    assembled = VectorAssembler(inputCols=[f"z_{c}" for c in SEGMENT_FEATURES], outputCol="features").transform(segments)
+    assembled = VectorAssembler(inputCols=[f"z_{c}" for c in SEGMENT_FEATURES], outputCol="features").transform(
+        materialise(segments)
+    )
     best = None
     for seed in range(seeds):
         model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=100).fit(assembled)
@@ -412,7 +415,9 @@ def kmeans_segments(segments: DataFrame, k: int = 4, seeds: int = 10, output_dir
 
 
 def silhouette_by_k(segments: DataFrame, ks=range(2, 7), seed: int = 0) -> DataFrame:
-    assembled = VectorAssembler(inputCols=[f"z_{c}" for c in SEGMENT_FEATURES], outputCol="features").transform(segments)
+    assembled = VectorAssembler(inputCols=[f"z_{c}" for c in SEGMENT_FEATURES], outputCol="features").transform(
+        materialise(segments)
+    )
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="segment")
     rows = []
     for k in ks:

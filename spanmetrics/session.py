@@ -75,3 +75,14 @@ def shared_run_folder(spark: SparkSession, kind: str) -> str:
     """A fresh ``<checkpoint dir>/<kind>/<run id>`` path on the shared storage."""
     base = require_checkpoint_location(spark).rstrip("/")
     return f"{base}/{kind}/{uuid.uuid4().hex}"
+
+
+def materialise(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written rows.
+
+    Used before iterative fits, so each pass reads the stored rows instead of
+    recomputing the cleaning and panel lineage, and a lost executor recomputes
+    nothing before it.
+    """
+    require_checkpoint_location(df.sparkSession)
+    return df.checkpoint(eager=True)

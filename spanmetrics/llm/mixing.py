@@ -120,6 +120,10 @@ def _rounded(items: Column) -> Column:
     return F.aggregate(items, F.struct(empty.alias("held"), empty.alias("done")), step)
 
 
+def _size() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
+
+
 def mix_sources(
     docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST_COPIES
 ) -> DataFrame:
@@ -130,9 +134,7 @@ def mix_sources(
     taken. Reruns over the same rows agree. Further columns are not read.
     """
     sized = stored(
-        docs.select(
-            F.col("doc_id").cast("bigint"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
-        ),
+        docs.select(F.col("doc_id").cast("bigint"), "source", _size()),
         "mix-sizes",
     )
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count_if(F.col("size") > 0).alias("n"))
@@ -172,3 +174,19 @@ def mix_sources(
             return result
         rest = held.select(*same, "item.*")
         width *= BLOCK
+
+
+def take_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as ``mixed``, the result of ``mix_sources``, takes them.
+
+    Rows alike in id, source and size are taken equally often: as often as the first of them.
+    """
+    keys = ["doc_id", "source", "size"]
+    taken = mixed.where("copies > 0").groupBy(*keys).agg(F.max("copies").alias("copies"))
+    same = F.lit(True)
+    for key in keys:
+        same = same & F.col(f"d.{key}").eqNullSafe(F.col(f"m.{key}"))
+    sized = docs.withColumn("size", _size())
+    names = [F.col(f"d.`{x}`") for x in docs.columns]
+    found = sized.alias("d").join(taken.alias("m"), same).select(*names, F.explode(F.sequence(F.lit(1), F.col("m.copies").cast("int"))).alias("copy"))
+    return found.drop("copy")

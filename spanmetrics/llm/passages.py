@@ -14,6 +14,7 @@ by their own hash instead, for which the smallest id is enough.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import compress
 
@@ -29,6 +30,7 @@ WINDOW = 50
 ANCHOR = WINDOW // 2
 #: Rows from which on an anchor's windows are compared by hash.
 HOT = 2000
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _SPANS = "doc_id long, text_key long, start int, stop int"
 
 
@@ -201,31 +203,50 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return gathered.union(by_hash)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _without(text: bytes, kept: list[bool]) -> bytes:
+    """The text less the words that are not kept and the white space before them."""
+    out, at = [], 0
+    for word, stays in zip(_WORD.finditer(text), kept):
+        if stays:
+            out.append(text[at : word.end()])
+        at = word.end()
+    return b"".join([*out, text[at:]])
+
+
+def _cut(batches: Iterator[pa.RecordBatch], layout: bool) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         rows = []
         for text, spans in zip(batch["text"], batch["spans"].to_pylist()):
-            words = (text.as_py() or "").encode().split()
+            raw = (text.as_py() or "").encode()
+            words = raw.split()
             kept = np.ones(len(words), bool)
             for span in spans or ():
                 kept[span["start"] : span["stop"]] = False
             left = int(kept.sum())
-            rows.append((len(words), len(words) - left, b" ".join(compress(words, kept.tolist()) if left < len(words) else words).decode()))
+            if layout:
+                raw = raw if left == len(words) else _without(raw, kept.tolist())
+            else:
+                raw = b" ".join(words if left == len(words) else compress(words, kept.tolist()))
+            rows.append((len(words), len(words) - left, raw.decode()))
         columns = zip(zip(*rows), (pa.int64(), pa.int64(), pa.string()))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(x, t) for x, t in columns)], names=["doc_id", "n_words", "n_removed", "kept_text"])
+        yield pa.RecordBatch.from_arrays(
+            [batch["row"], *(pa.array(x, t) for x, t in columns)], names=["row", "n_words", "n_removed", "kept_text"]
+        )
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, layout: bool = False) -> DataFrame:
     """Take every passage out of ``docs`` that a document with a smaller id holds.
 
-    Returns doc_id, n_words, n_removed and ``kept_text``, the remaining words joined by one
-    space, for every row. Words are compared unchanged, and windows on the whole input. A
-    null text has no words. Rows without an id keep everything and are no reference;
-    repeated rows of one id do not count as repeats of each other. Further columns are
-    not read.
+    Returns ``row`` (a struct of all columns but the text), n_words, n_removed and
+    ``kept_text`` for every row: the remaining words joined by one space or, with
+    ``layout``, with the white space between them as it was. Words are compared unchanged,
+    and windows on the whole input. A null text has no words. Rows without an id keep
+    everything and are no reference; repeated rows of one id do not count as repeats of
+    each other.
     """
     spans = repeated_spans(docs).distinct().groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text")
-    return texts.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans").mapInArrow(
-        _cut, "doc_id long, n_words long, n_removed long, kept_text string"
-    )
+    row = F.struct(*(F.col(f"`{x}`") for x in docs.columns if x != "text")).alias("row")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text", row)
+    joined = texts.join(spans, ["doc_id", "text_key"], "left").select("text", "spans", "row")
+    kind = joined.schema["row"].dataType.simpleString()
+    return joined.mapInArrow(lambda x: _cut(x, layout), f"row {kind}, n_words long, n_removed long, kept_text string")

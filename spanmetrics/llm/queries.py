@@ -10,10 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanmetrics.llm import byte_pairs, near_duplicates, toxicity
+from spanmetrics.llm import byte_pairs, licenses, line_rules, mixing, near_duplicates, neighbours, passages, token_files, toxicity, urls
 from spanmetrics.llm.storage import read_table
+from spanmetrics.session import shared_run_folder
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def _tokenizer_file(name: str) -> str:
@@ -38,3 +40,44 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by three quarters or more."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text measures of every document, and whether it outlives its host's boilerplate."""
+    return line_rules.judge_documents(read_table(spark, data_dir, "documents")).drop("removed_lines")
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to token files, and list place and checksum of each as read back."""
+    with open(_tokenizer_file(WORD_TOKENIZER)) as definition:
+        path = shared_run_folder(spark, "token-files")
+        token_files.write_token_files(read_table(spark, data_dir, "documents"), definition.read(), path)
+    return token_files.document_checksums(token_files.read_token_files(spark, path))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of 150 % of the corpus takes from every document, by source weights."""
+    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's URL."""
+    return urls.judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices found in the documents."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five nearest embeddings of every fiftieth id."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that every document repeats from earlier ones, and the digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return passages.remove_repeated_passages(docs).select("row.doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))

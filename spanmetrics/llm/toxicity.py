@@ -173,3 +173,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores)], names=["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, "doc_id long, score double")
+
+
+def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model.projected())  # 2**BUCKET_BITS numbers
+    bias, prior = model.bias, min(model.prior, threshold / 2)  # a text without n-grams is not toxic
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield batch.filter(pa.array(text_scores(batch["text"], shared.value, bias, prior) < threshold))
+
+    return docs.mapInArrow(clean, docs.schema)

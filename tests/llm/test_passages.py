@@ -39,8 +39,13 @@ def test_equals_search_through_all_windows(spark, monkeypatch, hot):
         rows.append((i, draw.choice([" ", "\n "]).join(words), "k"))
     rows += [(90, None, "k"), (91, "", "k"), (92, rows[7][1], "k"), (93, "x " * 400, "k"), (94, "x " * 120 + "y", "k"), (95, rows[7][1], "k")]
     docs = spark.createDataFrame(draw.sample(rows, len(rows)), "doc_id long, text string, key string")
-    found = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in passages.remove_repeated_passages(docs).collect()}
+    found = {r.row.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in passages.remove_repeated_passages(docs).collect()}
     assert found == _expected(rows)
+    laid_out = passages.remove_repeated_passages(docs, layout=True).collect()
+    texts = {i: text or "" for i, text, _ in rows}
+    for r in laid_out:
+        assert r.kept_text.split() == found[r.row.doc_id][2].split() and r.row.key == "k"
+        assert r.n_removed or r.kept_text == texts[r.row.doc_id]
 
 
 def test_odd_tables(spark):

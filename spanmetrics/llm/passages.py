@@ -29,7 +29,7 @@ from spanmetrics.llm.words import runs, slices, split_words, windows
 WINDOW = 50
 ANCHOR = WINDOW // 2
 #: Rows from which on an anchor's windows are compared by hash.
-HOT = 2000
+HOT = 50_000
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _SPANS = "doc_id long, text_key long, start int, stop int"
 

@@ -24,7 +24,7 @@ from spanmetrics.llm.words import slices
 
 #: Where a text is cut before its parts are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE_TEXT = 8 << 20
+SLICE_TEXT = 3 << 20
 
 #: An element of the folded array packs the rank of the pair that it begins, its first byte's place and its id.
 ID_BITS, PLACE_BITS = 17, 27

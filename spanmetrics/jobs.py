@@ -575,8 +575,21 @@ def at_risk_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ exports
 
 
+#: The result tables that reporting tools read, from data checks to the experiment.
+EXPORTED = (
+    overlapping_spell_months, table_profile, quality_rule_violations,
+    order_value_bands, market_and_channel, monthly_volume, order_quality, top_accounts, weekday_effect, weekday_by_market,
+    campaign_coverage, churn_reasons, customer_profile, inactive_customers, support_and_churn, churn_by_plan,
+    first_order_by_market, market_ranking, monthly_growth, pareto_concentration, account_trend, top_share,
+    gmv_ytd, gmv_prior_year, gmv_rolling_3m,
+    churn_and_nrr, executive_summary, metrics_by_plan, monthly_mrr_and_customers, mrr_movement, total_revenue, key_metrics,
+    long_term_retention, retention_matrix, survival_by_market,
+    day_90_retention, difference_and_uplift, group_balance, primary_result, targeting_rules, experiment_report,
+)
+
+
 def export_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the headline report tables to CSV and JSON under ``output_dir``.
+    """Write every table of ``EXPORTED`` to CSV and JSON under ``output_dir``.
 
     Without ``output_dir`` the files go to a new ``exports/<run id>`` folder
     under the session's shared checkpoint folder (``spark.checkpoint.dir``),
@@ -584,19 +597,7 @@ def export_results(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     if output_dir is None:
         output_dir = shared_run_folder(spark, "exports")
-    reports = {
-        name: fn(spark, data_dir)
-        for name, fn in (
-            ("monthly_volume", monthly_volume),
-            ("monthly_mrr_and_customers", monthly_mrr_and_customers),
-            ("mrr_movement", mrr_movement),
-            ("churn_and_nrr", churn_and_nrr),
-            ("long_term_retention", long_term_retention),
-            ("key_metrics", key_metrics),
-            ("executive_summary", executive_summary),
-            ("experiment_report", experiment_report),
-        )
-    }
+    reports = {report.__name__: report(spark, data_dir) for report in EXPORTED}
     return sinks.export_results(reports, output_dir)
 
 

@@ -257,10 +257,18 @@ def churn_coefficients(rows: DataFrame) -> DataFrame:
 
 
 def churn_cv_auc(rows: DataFrame, folds: int = 5) -> DataFrame:
-    """Stratified k-fold AUC on the training rows; folds by a hash of the row key within each class."""
-    train = rows.where(F.col("is_train")).withColumn(
-        "fold", F.pmod(F.xxhash64("restaurant_id", "month", "label"), F.lit(folds))
-    )
+    """Stratified k-fold AUC on the training rows.
+
+    The rows of each class are numbered in hash order and dealt to the folds in turn, so
+    every fold holds the same share of either class, give or take one row.
+    """
+    key = F.xxhash64("restaurant_id", "month")
+    train = global_positions(
+        rows.where(F.col("is_train")).withColumn("fold_key", key),
+        [F.col("fold_key").asc(), F.col("restaurant_id").asc(), F.col("month").asc()],
+        group_cols=["label"],
+        position_col="place",
+    ).withColumn("fold", F.pmod("place", F.lit(folds)))
     results = []
     for k in range(folds):
         sub = train.withColumn("is_train", F.col("fold") != k)
@@ -477,4 +485,5 @@ def at_risk_accounts(
             F.datediff(date_lit(period.cutoff), "last_order_date").cast("int").alias("days_inactive"),
             "risk",
         )
+        .orderBy(F.desc("risk"), F.desc("mrr_eur"), "restaurant_id")
     )

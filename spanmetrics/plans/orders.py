@@ -134,7 +134,7 @@ def market_and_channel(completed: DataFrame, accounts: DataFrame) -> DataFrame:
     agg = joined.groupBy("market").agg(
         F.max("market_name").alias("market_name"),
         F.sum("orders").alias("orders"),
-        F.sum("gmv_eur").alias("gmv_eur"),
+        F.sum("gmv_eur").cast(MONEY).alias("gmv_eur"),
         F.sum("app_orders").alias("app_orders"),
         F.sum("delivery_orders").alias("delivery_orders"),
     )
@@ -214,7 +214,7 @@ def monthly_growth(completed: DataFrame) -> DataFrame:
             "month_over_month_growth_pct"
         ),
         F.avg(F.col("gmv_eur").cast("double")).over(by_month.rowsBetween(-2, 0)).alias("rolling_3m_gmv"),
-        F.sum("gmv_eur").over(by_month.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative_gmv"),
+        F.sum("gmv_eur").over(by_month.rowsBetween(Window.unboundedPreceding, 0)).cast(MONEY).alias("cumulative_gmv"),
     )
 
 
@@ -336,7 +336,7 @@ def pareto_concentration(completed: DataFrame, buckets: int = 10) -> DataFrame:
         "decile", ntile_of_position(F.col("position"), F.col("accounts_total"), buckets)
     )
     agg = ranked.groupBy("decile").agg(
-        F.count(F.lit(1)).alias("accounts"), F.sum("gmv_eur").alias("gmv_eur")
+        F.count(F.lit(1)).alias("accounts"), F.sum("gmv_eur").cast(MONEY).alias("gmv_eur")
     )
     total = F.sum("gmv_eur").over(_all_rows()).cast("double")
     cumulative = F.sum("gmv_eur").over(Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, 0))
@@ -354,7 +354,7 @@ def top_share(completed: DataFrame, share: float = 0.2) -> DataFrame:
     in_top = F.col("position") < F.ceil(F.lit(share) * F.col("accounts_total"))
     agg = ranked.agg(
         F.count_if(in_top).alias("accounts"),
-        F.coalesce(F.sum(F.when(in_top, F.col("gmv_eur"))), zero_money()).alias("gmv_eur"),
+        F.coalesce(F.sum(F.when(in_top, F.col("gmv_eur"))), zero_money()).cast(MONEY).alias("gmv_eur"),
         F.sum("gmv_eur").alias("total"),
     )
     return agg.select(
@@ -386,7 +386,7 @@ def monthly_gmv_calendar(completed: DataFrame, period: Period = DEFAULT_PERIOD)
 def gmv_ytd(completed: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     m = monthly_gmv_calendar(completed, period)
     w = Window.partitionBy(F.year("month")).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    return m.select("month", "gmv_eur", F.sum("gmv_eur").over(w).alias("gmv_ytd_eur"))
+    return m.select("month", "gmv_eur", F.sum("gmv_eur").over(w).cast(MONEY).alias("gmv_ytd_eur"))
 
 
 def gmv_prior_year(completed: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -408,7 +408,7 @@ def gmv_rolling_3m(completed: DataFrame, period: Period = DEFAULT_PERIOD) -> Dat
     return m.select(
         "month",
         "gmv_eur",
-        F.sum("gmv_eur").over(w).alias("gmv_3m_eur"),
+        F.sum("gmv_eur").over(w).cast(MONEY).alias("gmv_3m_eur"),
         F.count(F.lit(1)).over(w).cast("int").alias("months_in_window"),
     ).withColumn("gmv_3m_avg_eur", F.col("gmv_3m_eur").cast("double") / F.col("months_in_window"))
 

@@ -166,7 +166,7 @@ def mann_whitney(exp: DataFrame, metric: str = "orders_30d") -> DataFrame:
     ok = (n_t > 0) & (n_c > 0) & (var > 0)
     z = F.when(ok, (u - mean - 0.5 * F.signum(u - mean)) / F.sqrt(var))
     out = agg.select(F.col("n_control").cast("bigint"), F.col("n_treatment").cast("bigint"),
-                     F.when((n_t > 0) & (n_c > 0), u).alias("u"), z.alias("z"))
+                     F.coalesce(u, F.lit(0.0)).alias("u"), z.alias("z"))
     return out.withColumn("p", dist.normal_p(F.col("z")))
 
 
@@ -351,16 +351,16 @@ def power_mde(welch: DataFrame, target_uplift: float = 0.10) -> DataFrame:
     pooled = F.sqrt(
         F.try_divide((nc - 1) * F.col("sd_control") ** 2 + (nt - 1) * F.col("sd_treatment") ** 2, (nc + nt - 2).cast("double"))
     )
-    scale = F.sqrt(1.0 / nc + 1.0 / nt)
+    scale = F.sqrt(F.try_divide(F.lit(1.0), nc) + F.try_divide(F.lit(1.0), nt))
     mde = (Z_975 + Z_80) * pooled * scale
-    n_target = F.ceil(2 * ((Z_975 + Z_80) * pooled / (target_uplift * F.col("mean_control"))) ** 2)
+    n_target = F.ceil(2 * F.try_divide((Z_975 + Z_80) * pooled, target_uplift * F.col("mean_control")) ** 2)
     base = rows.select(
         "metric",
         pooled.alias("pooled_sd"),
         mde.alias("mde"),
         (F.lit(100.0) * F.try_divide(mde, F.col("mean_control"))).alias("mde_pct"),
         F.when(F.col("mean_control") != 0, n_target).cast("bigint").alias("n_for_target"),
-        (F.abs(F.col("mean_treatment") - F.col("mean_control")) / (pooled * scale) - Z_975).alias("power_z"),
+        (F.try_divide(F.abs(F.col("mean_treatment") - F.col("mean_control")), pooled * scale) - Z_975).alias("power_z"),
     )
     return base.select("metric", "pooled_sd", "mde", "mde_pct", "n_for_target",
                        dist.normal_cdf_col(F.col("power_z")).alias("power"))

@@ -14,7 +14,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Let a join on (account, month) reuse a partitioning on account alone,
     # so per-account windows after it need no second exchange.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",

@@ -20,11 +20,12 @@ def write_table(
     df: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
 ) -> DataFrame:
     path = os.path.join(output_dir, name)
-    writer = df.write.mode(mode)
+    # The table is replaced as a whole: a month that lost its last order must not keep it.
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_flagged(flagged: Flagged, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -50,9 +51,10 @@ def write_keyed(
 def export_results(results: Mapping[str, DataFrame], output_dir: str, formats: Sequence[str] = ("csv", "json")) -> DataFrame:
     """Write every named result to <output_dir>/<format>/<name>/ and list what was written.
 
-    Each result is written by Spark itself (no collect), as CSV with a header
-    and as JSON lines. The returned listing counts the rows read back from
-    each written folder, so it doubles as a check of the export.
+    Each result is computed once and kept as Parquet in ``<output_dir>/parquet``;
+    CSV (with a header) and JSON lines are written from there, by Spark itself.
+    The returned listing counts the rows read back from each written folder, so it
+    doubles as a check of the export.
     """
     from functools import reduce
 
@@ -61,15 +63,16 @@ def export_results(results: Mapping[str, DataFrame], output_dir: str, formats: S
     listings = []
     for name, df in results.items():
         spark = df.sparkSession
+        held = write_table(df, output_dir, f"parquet/{name}")
         for fmt in formats:
             path = os.path.join(output_dir, fmt, name)
-            writer = df.write.mode("overwrite")
+            writer = held.write.mode("overwrite")
             if fmt == "csv":
                 writer.option("header", True).csv(path)
-                back = spark.read.option("header", True).csv(path)
+                back = spark.read.schema(held.schema).option("header", True).csv(path)
             else:
                 writer.json(path)
-                back = spark.read.json(path)
+                back = spark.read.schema(held.schema).json(path)
             listings.append(
                 back.agg(F.count(F.lit(1)).alias("rows")).select(
                     F.lit(name).alias("result"), F.lit(fmt).alias("format"), F.lit(path).alias("path"), "rows"

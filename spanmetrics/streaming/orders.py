@@ -1,20 +1,17 @@
 """Keep the clean order table (and monthly volume) current as order files land.
 
-The stored order table is Parquet partitioned by ``version`` and
-``order_month``. Each merge writes one new version: the latest raw row of
-every order seen so far, parsed and flagged exactly as the batch clean layer
-does (``cleaning.flag_orders``), so after all files are merged the clean rows
+The stored order table holds one Parquet folder for each merge, partitioned by
+``order_month``, and a list of the finished ones. Each merge writes one new version: the
+latest raw row of every order seen so far, parsed and flagged exactly as the batch clean
+layer does (``cleaning.flag_orders``), so after all files are merged the clean rows
 equal the batch ``clean_orders`` over the same rows. Keeping the raw text of
 the latest version matters: a corrected row that fails to parse moves its
 order to quarantine, and older versions must not come back.
 
 Merges are idempotent: ``latest(latest(A) + B) = latest(A + B)`` because the
 version order is total, so replaying a file or a micro-batch after a lost
-executor or a restart rewrites the same version with the same rows. Each
-version is written with dynamic partition overwrite, so a replay replaces
-only its own version, and the merged frame is checkpointed to the shared
-checkpoint folder first, which cuts the read of the previous version out of
-the lineage before its sibling folder is written.
+executor or a restart gives the same rows under the same version. A version counts
+only once it is listed as finished, so a merge that broke off leaves no trace.
 
 The streaming job reads new files with ``readStream`` and merges each
 micro-batch through ``foreachBatch``; the stream's checkpoint records which
@@ -24,6 +21,9 @@ refreshed only for the months a batch touched.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,35 +32,50 @@ from spanmetrics.plans import orders as od
 from spanmetrics.session import require_checkpoint_location
 from spanmetrics.sources.raw import ORDER_RAW
 
-VERSION = "version"
+#: Tasks that write the orders of one month.
+MONTH_PARTS = 8
+PUBLISHED = "version long, folder string, published_at double"
 MONTH_VOLUME_COLUMNS = ["month", "orders", "gmv_eur", "average_order_value_eur", "accounts_with_orders"]
 
 
-def _read_versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _published(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """One row for each finished version: its number, folder and time, or None before the first."""
     try:
-        return spark.read.option("basePath", table_dir).parquet(table_dir)
+        return spark.read.schema(PUBLISHED).parquet(f"{table_dir}/published")
     except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+        if "PATH_NOT_FOUND" in str(error):
             return None
         raise
 
 
 def latest_version(spark: SparkSession, table_dir: str, below: int | None = None) -> int | None:
-    """Greatest committed version (optionally below ``below``), from partition values only."""
-    stored = _read_versions(spark, table_dir)
-    if stored is None:
+    """Greatest finished version (optionally below ``below``)."""
+    published = _published(spark, table_dir)
+    if published is None:
         return None
-    versions = stored.select(VERSION).distinct()
     if below is not None:
-        versions = versions.where(F.col(VERSION) < below)
-    found = versions.agg(F.max(VERSION)).first()[0]
-    return None if found is None else int(found)
+        published = published.where(F.col("version") < below)
+    return published.agg(F.max("version")).first()[0]
 
 
 def stored_version(spark: SparkSession, table_dir: str, version: int | None) -> DataFrame | None:
+    """The rows of a finished version; of one that was written again, the latest rows."""
     if version is None:
         return None
-    return _read_versions(spark, table_dir).where(F.col(VERSION) == version).drop(VERSION)
+    folder = _published(spark, table_dir).where(F.col("version") == version).agg(F.max_by("folder", "published_at")).first()[0]
+    return spark.read.parquet(f"{table_dir}/{folder}")
+
+
+def publish_version(rows: DataFrame, table_dir: str, version: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``rows`` to a new folder, and name it as ``version`` once all of it is there.
+
+    Readers never see a version that is half-written, whether its writer is still busy or
+    was lost; and a replay does not touch what they read meanwhile.
+    """
+    folder = f"data-{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(f"{table_dir}/{folder}")
+    row = (version, folder, time.time())
+    rows.sparkSession.createDataFrame([row], PUBLISHED).coalesce(1).write.mode("append").parquet(f"{table_dir}/published")
 
 
 def _raw_of_stored(stored: DataFrame) -> DataFrame:
@@ -87,17 +102,6 @@ def quarantine_view(stored: DataFrame) -> DataFrame:
     )
 
 
-def _write_version(merged: DataFrame, table_dir: str, version: int) -> None:
-    (
-        merged.withColumn(VERSION, F.lit(version))
-        .repartition(VERSION, "order_month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(VERSION, "order_month")
-        .parquet(table_dir)
-    )
-
-
 def merge_into(spark: SparkSession, table_dir: str, incoming_raw: DataFrame, version: int | None = None) -> int:
     """Merge raw order rows into the stored table as a new version; return the version.
 
@@ -109,8 +113,10 @@ def merge_into(spark: SparkSession, table_dir: str, incoming_raw: DataFrame, ver
     previous = latest_version(spark, table_dir, below=version)
     if version is None:
         version = 0 if previous is None else previous + 1
-    merged = merge_orders(stored_version(spark, table_dir, previous), incoming_raw).checkpoint(eager=True)
-    _write_version(merged, table_dir, version)
+    merged = merge_orders(stored_version(spark, table_dir, previous), incoming_raw)
+    # A month's orders go to several tasks, so that a busy month is not written by one.
+    spread = merged.repartition("order_month", F.pmod(F.xxhash64("order_id"), F.lit(MONTH_PARTS)))
+    publish_version(spread, table_dir, version, ("order_month",))
     return version
 
 
@@ -154,16 +160,7 @@ def _refresh_monthly_volume(
     previous = latest_version(spark, volume_dir, below=version)
     kept = stored_version(spark, volume_dir, previous)
     result = fresh if kept is None else kept.join(F.broadcast(months), "month", "left_anti").unionByName(fresh)
-    (
-        result.select(*MONTH_VOLUME_COLUMNS)
-        .checkpoint(eager=True)
-        .withColumn(VERSION, F.lit(version))
-        .coalesce(1)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(VERSION)
-        .parquet(volume_dir)
-    )
+    publish_version(result.select(*MONTH_VOLUME_COLUMNS).coalesce(1), volume_dir, version)
 
 
 def start_order_ingest(

@@ -6,7 +6,8 @@ import datetime as dt
 import tempfile
 
 from spanmetrics import jobs, streaming
-from spanmetrics.plans.cleaning import clean_orders
+from spanmetrics.plans.cleaning import clean_orders, flag_orders
+from spanmetrics.sources import sinks
 from spanmetrics.sources.raw import ORDER_RAW
 
 
@@ -67,3 +68,21 @@ def test_file_upsert_over_odd_tables_equals_clean_orders(spark, odd_dir):
     merged = jobs.order_file_upsert(spark, odd_dir)
     batch = jobs.clean_orders(spark, odd_dir)
     assert merged.exceptAll(batch).count() == 0 and batch.exceptAll(merged).count() == 0
+
+
+def test_unfinished_version_is_ignored(spark):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/orders"
+    streaming.merge_into(spark, table, _frame(spark, FIRST))
+    # As if a later merge had been lost after writing only a part of its rows.
+    _frame(spark, FIRST[:1]).write.parquet(f"{table}/data-lost")
+    streaming.merge_into(spark, table, _frame(spark, SECOND))
+    assert _rows(streaming.current_clean_orders(spark, table)) == _rows(clean_orders(_frame(spark, FIRST + SECOND)))
+
+
+def test_rewritten_clean_table_keeps_no_stale_month(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    moved = (1, 10, "2025-03-03", "20.00", "app", "delivery", "completed", "orders_2025-03.csv", _t(2))
+    sinks.write_clean_orders(flag_orders(_frame(spark, FIRST[:1])), folder)
+    written = sinks.write_clean_orders(flag_orders(_frame(spark, [*FIRST[:1], moved])), folder)
+    assert [r.order_id for r in written.collect()] == [1]
+    assert written.columns == clean_orders(_frame(spark, FIRST)).columns

@@ -97,9 +97,14 @@ def _literal(values: np.ndarray) -> Column:
     return F.split(F.lit(",".join(map(str, values.tolist()))), ",").cast("array<bigint>")
 
 
-def merged(word: Column, vocab: Vocabulary) -> Column:
+def merged(words: Column, vocab: Vocabulary) -> Column:
+    """Each of ``words`` with its ranked merges made; the tables stand in the plan only once."""
+    tables = F.array(F.struct(_literal(vocab.offset).alias("offset"), _literal(vocab.table).alias("table")))
+    return F.get(F.transform(tables, lambda t: F.transform(words, lambda word: _merged(word, t["offset"], t["table"]))), 0)
+
+
+def _merged(word: Column, offset: Column, table: Column) -> Column:
     """Fold the ranked merges over ``word``, an array of byte ids between two ``EDGE``s."""
-    offset, table = _literal(vocab.offset), _literal(vocab.table)
     ids = F.lit((1 << ID_BITS) - 1)
 
     def element(left: Column, right: Column, place: Column) -> Column:
@@ -219,7 +224,7 @@ def encode_texts(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
             lambda batches: _distinct_matches(batches, byte_ids),
             "doc_ids array<bigint>, counts array<int>, places binary, words array<array<bigint>>",
         )
-        .withColumn("words", F.transform("words", lambda word: merged(word, vocab)))
+        .withColumn("words", merged(F.col("words"), vocab))
         .mapInArrow(_in_text_order, "doc_id bigint, ids binary")
     )
 

@@ -80,7 +80,7 @@ def bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         for bucket, inside in gram_buckets(data):
             counts += np.bincount(bucket[inside], minlength=1 << BUCKET_BITS).astype(np.int32)
         found = np.flatnonzero(counts)
-        out.append((found, (counts[found] / max(1, counts.sum())).astype(np.float32)))
+        out.append((found.astype(np.int32), (counts[found] / max(1, counts.sum())).astype(np.float32)))
     return out
 
 

@@ -1,18 +1,20 @@
 """Byte-level BPE: encoding whole texts by merge ranks, and decoding ids.
 
-Texts are cut by the vocabulary's split pattern. In slices of several megabytes
-every distinct match becomes one array of byte ids, and Spark's higher-order
-functions fold the ranked merges over that array: each step joins the leftmost
-pair of lowest rank, as looked up in a literal table. The ids of the matches are
-then put back in text order. No text crosses a shuffle.
+Texts are cut by the vocabulary's split pattern. A task turns every distinct match
+into one array of byte ids, and Spark's higher-order functions fold the ranked merges
+over that array: each step joins the leftmost pair of lowest rank, as looked up in a
+literal table. A match is folded when a task first meets it; later slices of the same
+partition refer to it by number. The ids of the matches are then put back in text
+order. No text crosses a shuffle.
 """
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,12 @@ from spanmetrics.llm.words import slices
 
 #: Where a text is cut before its parts are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE_TEXT = 3 << 20
+#: Where a text can be cut first, as no match goes on there.
+BORDER = regex.compile(r" (?=\S)")
+LOOSE_SPACE = regex.compile(r" (?!\S)")
+SLICE_TEXT = 1 << 20
+#: Matches that a task remembers before it starts afresh, and parts between borders.
+MOST_MATCHES, MOST_PARTS = 3 << 17, 1 << 17
 
 #: An element of the folded array packs the rank of the pair that it begins, its first byte's place and its id.
 ID_BITS, PLACE_BITS = 17, 27
@@ -104,7 +111,7 @@ def merged(words: Column, vocab: Vocabulary) -> Column:
 
 
 def _merged(word: Column, offset: Column, table: Column) -> Column:
-    """Fold the ranked merges over ``word``, an array of byte ids between two ``EDGE``s."""
+    """Fold the ranked merges over ``word``, a match's elements between two ``EDGE``s."""
     ids = F.lit((1 << ID_BITS) - 1)
 
     def element(left: Column, right: Column, place: Column) -> Column:
@@ -138,8 +145,15 @@ def _merged(word: Column, offset: Column, table: Column) -> Column:
             0,
         )
 
-    begin = F.transform(word, lambda x, i: element(x, F.coalesce(F.get(word, i + 1), F.lit(EDGE)), i.cast("bigint") * (1 << ID_BITS)))
-    return F.aggregate(word, begin, step)
+    # n bytes between two edges allow n - 1 merges.
+    return F.aggregate(F.slice(word, F.lit(4), F.size(word)), word, step)
+
+
+def _elements(ids: np.ndarray, place: np.ndarray, vocab: Vocabulary) -> np.ndarray:
+    """The array that the merges are folded over, for matches laid end to end."""
+    pair = vocab.table[vocab.offset[ids[:-1]] + ids[1:]] ^ ids[:-1] * NO_RANK
+    rank = np.minimum(np.append(pair, NO_RANK), NO_RANK)
+    return rank << (ID_BITS + PLACE_BITS) | place << ID_BITS | ids
 
 
 class _Numbering(dict):
@@ -150,36 +164,50 @@ class _Numbering(dict):
         return number
 
 
-def _ragged(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat))
+class _Matches:
+    """Numbers of the matches in texts. What stands between two borders is searched once."""
+
+    def __init__(self) -> None:
+        self.pattern = regex.compile(SPLIT_PATTERN)
+        self.numbers = _Numbering()
+        self.known: dict[str, bytes] = {}
 
+    def places(self, text: str) -> bytes:
+        parts = BORDER.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
+        known, numbers = self.known, self.numbers
+        for part in set(parts[1:]).difference(known):
+            known[part] = np.array([numbers[x] for x in self.pattern.findall(" " + part)], np.int32).tobytes()
+        first = np.array([numbers[x] for x in self.pattern.findall(parts[0])], np.int32).tobytes()
+        return first + b"".join(map(known.__getitem__, parts[1:]))
 
-def _distinct_matches(batches: Iterator[pa.RecordBatch], byte_ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each slice of texts: its distinct matches, and where each text uses them."""
-    pattern = regex.compile(SPLIT_PATTERN)
+
+def _new_matches(batches: Iterator[pa.RecordBatch], vocab: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """One row for each slice of texts: matches not met before, and where each text uses which."""
+    matches = _Matches()
     for batch in slices(batches, "text", SLICE_TEXT):
-        numbers = _Numbering()
-        places, counts = [], []
-        for text in batch["text"]:
-            found = pattern.findall(text.as_py() or "")
-            places.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
-            counts.append(len(found))
-        matches = [word.encode() for word in numbers]
-        length = np.fromiter(map(len, matches), np.int64, len(matches)) + 2
+        if len(matches.numbers) > MOST_MATCHES:
+            matches = _Matches()
+        if len(matches.known) > MOST_PARTS:
+            matches.known = {}
+        before = len(matches.numbers)
+        places = [matches.places(text.as_py() or "") for text in batch["text"]]
+        new = [word.encode() for word in islice(matches.numbers, before, None)]
+        length = np.fromiter(map(len, new), np.int64, len(new)) + 2
         bounds = np.concatenate([[0], np.cumsum(length)])
-        flat = np.full(bounds[-1], EDGE, np.int64)
-        inner = np.ones(len(flat), bool)
+        ids = np.full(bounds[-1], EDGE, np.int64)
+        inner = np.ones(len(ids), bool)
         inner[bounds[:-1]] = inner[bounds[1:] - 1] = False
-        flat[inner] = byte_ids[np.frombuffer(b"".join(matches), np.uint8)]
-        words = pa.ListArray.from_arrays(pa.array([0, len(matches)], pa.int32()), _ragged(flat, bounds))
+        ids[inner] = vocab.byte_ids[np.frombuffer(b"".join(new), np.uint8)]
+        flat = _elements(ids, np.arange(len(ids)) - np.repeat(bounds[:-1], length), vocab) if len(ids) else ids
+        words = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat))
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
-                pa.array([counts], pa.list_(pa.int32())),
-                pa.array([np.concatenate(places).tobytes()], pa.binary()),
-                words,
+                pa.array([before]),
+                pa.array([places], pa.list_(pa.binary())),
+                pa.ListArray.from_arrays(pa.array([0, len(new)], pa.int32()), words),
             ],
-            names=["doc_ids", "counts", "places", "words"],
+            names=["doc_ids", "before", "places", "words"],
         )
 
 
@@ -190,25 +218,49 @@ def take_runs(flat: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.nda
 
 
 def _in_text_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ids of every document of a slice as little-endian unsigned 32-bit integers."""
+    """Ids of every document of a slice as little-endian unsigned 32-bit integers.
+
+    Rows arrive as ``_new_matches`` made them in the same task, so the matches that a row
+    refers to stand in it or in rows before it.
+    """
+    ids, start, length = np.zeros(0, np.uint16), np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
         for row in range(batch.num_rows):
+            if not batch["before"][row].as_py():
+                ids, start, length = ids[:0], start[:0], length[:0]
             words = batch["words"].slice(row, 1).flatten()
-            packed = words.flatten().to_numpy()
-            length = words.value_lengths().to_numpy().astype(np.int64)
-            start = np.concatenate([[0], np.cumsum(length)[:-1]]) if len(length) else length
-            ids = (packed & ((1 << ID_BITS) - 1)).astype("<u4")
-            places = np.frombuffer(batch["places"][row].as_py(), np.int32)
-            counts = np.array(batch["counts"][row].as_py(), np.int64)
-            edges = np.concatenate([[0], np.cumsum(counts)])
+            packed = words.flatten().to_numpy() & ((1 << ID_BITS) - 1)
+            held = words.value_lengths().to_numpy().astype(np.int64) - 2
+            ids = np.concatenate([ids, packed[packed != EDGE].astype(np.uint16)])
+            length = np.concatenate([length, held])
+            start = np.cumsum(length) - length
             doc_ids = batch["doc_ids"].slice(row, 1).flatten()
             encoded = []
-            for a, b in zip(edges, edges[1:]):
-                used = places[a:b]
-                encoded.append(take_runs(ids, start[used] + 1, length[used] - 2).tobytes())
+            for places in batch["places"].slice(row, 1).flatten():
+                used = np.frombuffer(places.as_buffer() or b"", np.int32)
+                encoded.append(take_runs(ids, start[used], length[used]).astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays([doc_ids, pa.array(encoded, pa.binary())], names=["doc_id", "ids"])
 
 
+def _folded(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Slices of texts with the merges of their new matches made, for ``_in_text_order``."""
+    shared = docs.sparkSession.sparkContext.broadcast(replace(vocab, pieces=[]))  # merges of at most 65,535 pieces
+    return (
+        docs.select(F.col("doc_id").cast("bigint"), "text")
+        .mapInArrow(
+            lambda batches: _new_matches(batches, shared.value),
+            "doc_ids array<bigint>, before bigint, places array<binary>, words array<array<bigint>>",
+        )
+        .withColumn("words", merged(F.col("words"), vocab))
+    )
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], pieces: list[bytes]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "ids", SLICE_TEXT):
+        texts = [b"".join(map(pieces.__getitem__, np.frombuffer(ids.as_buffer() or b"", "<u4").tolist())) for ids in batch["ids"]]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"])
+
+
 def encode_texts(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
     """``doc_id`` and ``ids`` (binary, unsigned 32-bit, little-endian) of every whole text.
 
@@ -217,35 +269,28 @@ def encode_texts(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
     never made: their names in a text are ordinary text. A single match of many
     thousand letters takes time with the square of its length.
     """
-    byte_ids = vocab.byte_ids
-    return (
-        docs.select(F.col("doc_id").cast("bigint"), "text")
-        .mapInArrow(
-            lambda batches: _distinct_matches(batches, byte_ids),
-            "doc_ids array<bigint>, counts array<int>, places binary, words array<array<bigint>>",
-        )
-        .withColumn("words", merged(F.col("words"), vocab))
-        .mapInArrow(_in_text_order, "doc_id bigint, ids binary")
-    )
+    return _folded(docs, vocab).mapInArrow(_in_text_order, "doc_id bigint, ids binary")
 
 
 def decode_ids(encoded: DataFrame, vocab: Vocabulary) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``decoded``, the bytes that the ids' pieces join to."""
     pieces = encoded.sparkSession.sparkContext.broadcast(vocab.pieces)  # at most 65,535
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _decoded(batches, pieces.value), "doc_id bigint, ids binary, decoded binary"
+    )
 
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = pieces.value.__getitem__
-        for batch in slices(batches, "ids", SLICE_TEXT):
-            texts = [b"".join(map(piece, np.frombuffer(ids.as_buffer() or b"", "<u4").tolist())) for ids in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id bigint, ids binary, decoded binary")
+def encode_and_decode(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """The same as ``decode_ids`` of ``encode_texts``, with one Python worker fewer a task."""
+    pieces = docs.sparkSession.sparkContext.broadcast(vocab.pieces)
+    return _folded(docs, vocab).mapInArrow(
+        lambda batches: _decoded(_in_text_order(batches), pieces.value), "doc_id bigint, ids binary, decoded binary"
+    )
 
 
 def encoded_digests(docs: DataFrame, path: str) -> DataFrame:
     """Encode and decode every text; token count and SHA-256 of ids and decoded bytes."""
-    vocab = read_vocabulary(path)
-    return decode_ids(encode_texts(docs, vocab), vocab).select(
+    return encode_and_decode(docs, read_vocabulary(path)).select(
         "doc_id",
         (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

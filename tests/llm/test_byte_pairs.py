@@ -6,8 +6,10 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from spanmetrics.llm import byte_pairs
 
@@ -36,6 +38,24 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, rank_file):
         assert bytes(found[i].decoded) == (text or "").encode()
 
 
+def test_later_slices_refer_to_earlier_matches(spark, rank_file, monkeypatch):
+    vocab = byte_pairs.read_vocabulary(rank_file)
+    texts = [f"word{i % 7} of {i}  texts\n \nhere " * 3 for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    monkeypatch.setattr(byte_pairs, "SLICE_TEXT", 200)
+    monkeypatch.setattr(byte_pairs, "MOST_MATCHES", 40)
+    batches = list(byte_pairs._new_matches(iter(docs.toArrow().to_batches()), vocab))
+    starts = [b["before"][0].as_py() for b in batches]
+    assert len(batches) > 10 and starts.count(0) > 1 and max(starts) > 0
+    ids = {i: x for b in byte_pairs._in_text_order(_fold_plainly(spark, batches, vocab)) for i, x in zip(*b.to_pydict().values())}
+    assert {i: b"".join(vocab.pieces[k] for k in np.frombuffer(x, "<u4")).decode() for i, x in ids.items()} == dict(enumerate(texts))
+
+
+def _fold_plainly(spark, batches, vocab):
+    rows = spark.createDataFrame(pa.Table.from_batches(batches)).coalesce(1)
+    return iter(rows.withColumn("words", byte_pairs.merged(F.col("words"), vocab)).toArrow().to_batches())
+
+
 def test_digests_and_empty_table(spark, rank_file):
     docs = spark.createDataFrame([(1, None)], "doc_id long, text string")
     row = byte_pairs.encoded_digests(docs, rank_file).first()

@@ -6,7 +6,9 @@ and one document stands for each class. The representatives descend several
 independent random trees: at every node the tree selects minwise tokens, and
 documents that agree on a token go to the same child. Similar documents meet in
 small nodes with high probability, others part within a few levels. Documents of
-a small node are compared exhaustively on their full sets.
+a small node are compared exhaustively on their full sets. A large node that no
+longer parts is a crowd: it is compared in blocks first, and then every two of its
+documents that are not yet in one component.
 
 With similarity ``s`` a pair follows a given branch with probability ``s``, so
 with two branches a node a pair of similarity 0.75 shares a child with
@@ -97,13 +99,13 @@ def _descend(rows: DataFrame, depth: int) -> DataFrame:
     return rows.withColumn("node", F.explode(_children(depth)))
 
 
-def _leaves(sketches: DataFrame) -> DataFrame:
-    """Small nodes as (leaf, doc_id); every node with the same members is kept once."""
+def _leaves(sketches: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Small nodes as (leaf, doc_id), every node with the same members once, and the crowds."""
     rows = sketches.withColumn("node", F.explode(F.array(*(F.lit(k).cast("long") for k in range(TREES)))))
     for depth in range(START_DEPTH):
         rows = _descend(rows, depth)
     rows = rows.withColumn("above", F.lit(None).cast("long"))
-    found = None
+    found = crowds = None
     for depth in range(START_DEPTH, LEVELS + 1):
         rows = stored(rows.select("node", "doc_id", "above", "tokens") if depth > START_DEPTH else rows.select("node", "doc_id", "above"), "nodes")
         sizes = stored(
@@ -125,7 +127,8 @@ def _leaves(sketches: DataFrame) -> DataFrame:
         large = large.withColumn("tight", F.coalesce(tight, F.lit(False)))
         left = large.groupBy().agg(F.count_if("tight"), F.count_if(~F.col("tight"))).first()
         if left[0]:
-            found = found.union(_blocks(rows.join(large.where("tight"), "node")))
+            held = rows.join(large.where("tight"), "node").select("node", "doc_id")
+            crowds = held if crowds is None else crowds.union(held)
         if not left[1]:
             break
         rest = rows.join(large.where(~F.col("tight")), "node").select("node", "doc_id", F.col("size").alias("above"))
@@ -134,11 +137,22 @@ def _leaves(sketches: DataFrame) -> DataFrame:
         else:
             rest = rest.join(rows.select("doc_id", "tokens").dropDuplicates(["doc_id"]), "doc_id")
         rows = _descend(rest, depth)
-    return found
+    return found, None if crowds is None else _united(crowds)
+
+
+def _united(crowds: DataFrame) -> DataFrame:
+    """Crowds as (node, doc_id, size), those that share their lowest hash of an id as one.
+
+    The trees find a group of similar documents again and again with nearly the same
+    members. Such crowds mostly share that hash, and are then compared once.
+    """
+    lowest = crowds.groupBy("node").agg(F.min(F.xxhash64("doc_id")).alias("lowest"))
+    rows = stored(crowds.join(lowest, "node").select(F.col("lowest").alias("node"), "doc_id").distinct(), "crowds")
+    return rows.join(rows.groupBy("node").agg(F.count("*").alias("size")), "node")
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
-    """Large nodes of documents that are all alike, in blocks that share some members.
+    """Crowds in blocks that share some members.
 
     Every block also holds the same few pivots, which tie the blocks together.
     """
@@ -153,6 +167,34 @@ def _blocks(rows: DataFrame) -> DataFrame:
     return rows.select(block.alias("leaf"), "doc_id").union(shared).distinct()
 
 
+def _uncompared(crowds: DataFrame, components: DataFrame) -> DataFrame:
+    """Leaves in which all documents of a crowd meet that are not in one component.
+
+    Blocks of documents outside the crowd's largest component meet every other block;
+    those of the largest component need not meet each other.
+    """
+    labels = components.select(F.col("node").alias("doc_id"), "component")
+    rows = crowds.join(labels, "doc_id", "left").select("node", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    largest = (
+        rows.groupBy("node", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("node")
+        .agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("size"))
+        .where("size > largest.n")
+    )
+    blocks = lambda n: F.ceil(n / (NODE_LIMIT / 2))
+    outside, inside = blocks(F.col("size") - F.col("largest.n")), blocks(F.col("largest.n"))
+    within = F.col("component") == F.col("largest.component")
+    own = F.when(within, outside + F.pmod(F.xxhash64("doc_id"), inside)).otherwise(F.pmod(F.xxhash64("doc_id"), outside))
+    others = F.sequence(F.lit(0).cast("long"), F.when(within, outside).otherwise(outside + inside) - 1)
+    return (
+        rows.join(largest, "node")
+        .select("node", "doc_id", own.alias("own"), F.explode(others).alias("other"))
+        .where("own <> other")
+        .select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("leaf"), "doc_id")
+    )
+
+
 def _sets_by_leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         hashed, bounds = shingle_sets(batch["text"])
@@ -211,6 +253,18 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
 
 
+def _compared(docs: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Links (a, b) that join the similar documents of each leaf."""
+    members = leaves.groupBy("doc_id").agg(F.collect_set("leaf").alias("leaves"))
+    return (
+        docs.join(members, "doc_id")
+        .mapInArrow(_sets_by_leaf, "leaf long, doc_id long, shingles binary")
+        .repartition("leaf")
+        .sortWithinPartitions("leaf", "doc_id")
+        .mapInArrow(_links, "a long, b long")
+    )
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of 0.75 or more.
 
@@ -228,16 +282,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     keys = ["n_shingles", "set_a", "set_b"]
     classes = full.groupBy(*keys).agg(F.min("doc_id").alias("first_id"))
     ones = full.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    leaves = _leaves(ones.select("doc_id", "tokens"))
-    members = leaves.groupBy("doc_id").agg(F.collect_set("leaf").alias("leaves"))
-    links = (
-        docs.join(members, "doc_id")
-        .mapInArrow(_sets_by_leaf, "leaf long, doc_id long, shingles binary")
-        .repartition("leaf")
-        .sortWithinPartitions("leaf", "doc_id")
-        .mapInArrow(_links, "a long, b long")
-    )
-    components = connected_components(links)
+    leaves, crowds = _leaves(ones.select("doc_id", "tokens"))
+    components = connected_components(_compared(docs, leaves if crowds is None else leaves.union(_blocks(crowds))))
+    if crowds is not None:
+        rest = stored(_uncompared(crowds, components), "uncompared")
+        if not rest.isEmpty():
+            components = connected_components(components.union(_compared(docs, rest)))
     labels = classes.join(components, classes.first_id == components.node, "left").select(
         *keys, F.coalesce("component", "first_id").alias("component")
     )

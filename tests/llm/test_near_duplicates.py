@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from spanmetrics.llm import near_duplicates as module
 from spanmetrics.llm.near_duplicates import near_duplicates
 
 
@@ -47,5 +48,23 @@ def test_groups_equal_exhaustive_comparison(spark):
     assert all(r.n_shingles == len(_shingles(texts[i])) and r.kept == (expected[i] == i) for i, r in found.items())
 
 
+def test_copies_that_only_resemble_their_original(spark, monkeypatch):
+    monkeypatch.setattr(module, "NODE_LIMIT", 12)
+    monkeypatch.setattr(module, "LEVELS", module.START_DEPTH)  # nodes that are large at first stay large
+    draw = random.Random(5)
+    original = [f"w{i}" for i in range(400)]
+    texts: dict[int, str | None] = {}
+    for i in range(150):  # made-up copies: each is 0.8 like the original, and about 0.65 like the others
+        copy = list(original)
+        for k in draw.sample(range(0, 395, 5), 8):
+            copy[k + 2] = f"x{i}-{k}"
+        texts[i] = " ".join(copy)
+    texts[1000] = " ".join(original)
+    sets = {i: _shingles(t) for i, t in texts.items()}
+    assert all(len(s & sets[1000]) >= 0.75 * len(s | sets[1000]) for s in sets.values())
+    found = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0} and len(found) == 151
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -113,12 +113,14 @@ def _leaves(sketches: DataFrame) -> tuple[DataFrame, DataFrame | None]:
             .agg(
                 F.count("*").alias("n"),
                 F.min("above").alias("above"),
-                F.sum(F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 40) - 1))).alias("members"),
+                # Different members may agree in one sum, but hardly in two independent ones.
+                F.sum(F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 40) - 1))).alias("members_a"),
+                F.sum(F.xxhash64("doc_id", F.lit(1)).bitwiseAND(F.lit((1 << 40) - 1))).alias("members_b"),
             )
             .where("n > 1"),
             "node-sizes",
         )
-        small = sizes.where(F.col("n") <= NODE_LIMIT).groupBy("n", "members").agg(F.min("node").alias("node"))
+        small = sizes.where(F.col("n") <= NODE_LIMIT).groupBy("n", "members_a", "members_b").agg(F.min("node").alias("node"))
         leaves = rows.join(small, "node").select(F.col("node").alias("leaf"), "doc_id")
         found = leaves if found is None else found.union(leaves)
         large = sizes.where(F.col("n") > NODE_LIMIT).select("node", F.col("n").alias("size"), F.col("above").alias("parent"))

@@ -66,5 +66,14 @@ def test_copies_that_only_resemble_their_original(spark, monkeypatch):
     assert {r.component_id for r in found} == {0} and len(found) == 151
 
 
+def test_pairs_whose_ids_have_equal_hash_sums(spark):
+    rows = []
+    for name, pair in (("a", (1100, 2905)), ("b", (3856, 3939))):  # the sums of the low 40 bits of xxhash64 are equal
+        text = " ".join(f"{name}{i}" for i in range(100))
+        rows += [(pair[0], text), (pair[1], text + " end")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1100: 1100, 2905: 1100, 3856: 3856, 3939: 3856}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -10,9 +10,8 @@ URLs without a rule. All steps are DataFrame functions.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanmetrics.llm.storage import stored
@@ -26,8 +25,8 @@ RULES = (
     ("block", "net", "/fr/"),
 )
 ORDER = 5
-#: Runs of characters share this many counters, so the model's size is fixed.
-SLOTS = 1 << 16
+#: A run is common if it makes up more than this part of all; there are few such runs.
+COMMON = 1 / 4096
 SMOOTHING = 2.0
 ALPHABET = 128.0
 #: Every n-th URL with a rule calibrates the cut instead of being counted.
@@ -51,56 +50,66 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return pick(lambda rule: rule[1] + rule[2]), pick(lambda rule: rule[0])
 
 
-def _slot(text: Column, end: Column, size: int) -> Column:
-    """The counter of the ``size`` characters before and at ``end``; none of them is the total."""
-    return F.pmod(F.xxhash64(F.substring(text, end - size + 1, F.lit(size)), F.lit(size)), F.lit(SLOTS - 1)).cast("int") if size else F.lit(SLOTS - 1)
+def _full_runs(url: Column) -> Column:
+    """The ``ORDER`` characters up to each character of ``url``, with spaces before its start."""
+    text = F.concat(F.lit(" " * (ORDER - 1)), url)
+    return F.transform(F.sequence(F.lit(1), F.length(url)), lambda at: F.substring(text, at, F.lit(ORDER)))
 
 
-def _padded(url: Column) -> Column:
-    return F.concat(F.lit(" " * ORDER), url)
+def _gains(counted: DataFrame) -> DataFrame:
+    """For each full run, what its last character adds to the difference of the log-likelihoods.
 
-
-def _run_counts(urls: DataFrame) -> tuple[list[int], list[int]]:
-    """Occurrences in allowed and in blocked URLs by counter: at most ``SLOTS`` rows."""
-    text = _padded(F.col("url"))
-    ends = F.sequence(F.lit(ORDER + 1), F.length(text))
-    slots = F.flatten(F.transform(ends, lambda end: F.array(*(_slot(text, end, k) for k in range(ORDER + 1)))))
-    counted = (
-        urls.where("length(url) > 0")
-        .select("verdict", F.explode(slots).alias("slot"))
-        .groupBy("slot")
-        .agg(F.count_if(F.col("verdict") == "allow").alias("allow"), F.count_if(F.col("verdict") == "block").alias("block"))
+    ``counted`` holds every full run with its occurrences in allowed and in blocked URLs.
+    Its shorter runs are its ends, so the estimates of all lengths follow from it.
+    """
+    counts = ("allow", "block")
+    size = F.col("size")
+    context = Window.partitionBy("size", F.substring("run", F.lit(1), size - 1))
+    runs = stored(
+        counted.select("*", F.explode(F.sequence(F.lit(1), F.lit(ORDER))).alias("size"))
+        .groupBy("size", F.substring("run", F.lit(ORDER + 1) - size, size).alias("run"))
+        .agg(*(F.sum(x).alias(x) for x in counts))
+        .select("*", *(F.sum(x).over(context).alias(f"{x}_context") for x in counts)),
+        "url-runs",
+    )
+    # Each context length moves the estimate of the shorter one as far as it was seen.
+    mix = lambda x, lower: ((F.col(x) + lower * SMOOTHING) / (F.col(f"{x}_context") + SMOOTHING)).alias(f"{x}_likelihood")
+    found = runs.where("size = 1").select("run", *(mix(x, F.lit(1 / ALPHABET)) for x in counts))
+    for k in range(2, ORDER + 1):
+        # A run ends as many longer ones as there are characters before it, so no key is hot.
+        longer = runs.where(size == k).withColumn("end", F.substring("run", 2, k - 1))
+        found = longer.join(found.withColumnRenamed("run", "end"), "end").select(
+            "run", *(mix(x, F.col(f"{x}_likelihood")) for x in counts)
+        )
+    # Decimals add up to the same sum in any order.
+    return found.select("run", (F.log("allow_likelihood") - F.log("block_likelihood")).cast("decimal(18,12)").alias("gain"))
+
+
+def _differences(urls: DataFrame) -> DataFrame:
+    """Log-likelihood under the allowed model less that under the blocked one, by character.
+
+    URLs with a verdict in ``trains`` are counted; the others are judged, by ``row``.
+    """
+    runs = urls.where("length(url) > 0").select("row", "trains", F.length("url").alias("length"), F.explode(_full_runs(F.col("url"))).alias("run"))
+    counted = stored(
+        runs.groupBy("run").agg(
+            F.count_if(F.col("trains") == "allow").alias("allow"),
+            F.count_if(F.col("trains") == "block").alias("block"),
+            F.count_if(F.col("trains").isNull()).alias("judged"),
+        ),
+        "url-run-counts",
+    )
+    least = (counted.agg(F.sum("judged")).first()[0] or 0) * COMMON
+    gains = stored(_gains(counted).join(counted.where("judged > 0").select("run", (F.col("judged") > least).alias("common")), "run"), "url-gains")
+    common, rare = F.broadcast(gains.where("common")), gains.where("not common")
+    judged = runs.where("trains is null").drop("trains")
+    return (
+        judged.join(common, "run")
+        .union(judged.join(common, "run", "left_anti").join(rare, "run"))
+        .groupBy("row", "length")
+        .agg(F.sum("gain").cast("double").alias("sum"))
+        .select("row", (F.col("sum") / F.col("length")).alias("difference"))
     )
-    allow, block = [0] * SLOTS, [0] * SLOTS
-    for row in counted.collect():
-        allow[row.slot], block[row.slot] = row.allow, row.block
-    return allow, block
-
-
-def _numbers(values: list[int]) -> Column:
-    """A constant array; Spark folds the text into it once, when it plans the query."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<double>")
-
-
-def _difference(url: Column, counts: tuple[list[int], list[int]]) -> Column:
-    """Log-likelihood under the allowed model less that under the blocked one, by character."""
-    text = _padded(url)
-
-    def at(end: Column, tables: Column) -> Column:
-        run = [_slot(text, end, k) for k in range(ORDER + 1)]
-        context = [F.lit(SLOTS - 1), *(_slot(text, end - 1, k) for k in range(1, ORDER))]
-
-        def likelihood(table: Column) -> Column:
-            # Each context length moves the estimate of the shorter one as far as it was seen.
-            mix = lambda lower, k: (F.get(table, run[k]) + lower * SMOOTHING) / (F.get(table, context[k - 1]) + SMOOTHING)
-            return reduce(mix, range(1, ORDER + 1), F.lit(1 / ALPHABET))
-
-        return F.log(likelihood(tables["allow"])) - F.log(likelihood(tables["block"]))
-
-    tables = F.array(F.struct(_numbers(counts[0]).alias("allow"), _numbers(counts[1]).alias("block")))
-    ends = F.sequence(F.lit(ORDER + 1), F.length(text))
-    total = lambda t: F.aggregate(ends, F.lit(0.0), lambda sum_, end: sum_ + at(end, t))
-    return F.when(F.length(url) > 0, F.get(F.transform(tables, total), 0) / F.length(url)).otherwise(0.0)
 
 
 def _cut(known: DataFrame) -> float:
@@ -133,15 +142,18 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     host, path = host_and_path(F.col("url"))
     split = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), host.alias("host"), path.alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    ruled = stored(split.select("*", rule.alias("rule"), verdict.alias("verdict")), "ruled-urls")
-    known = ruled.where("verdict is not null").withColumn("calibrates", F.pmod(F.xxhash64("url"), F.lit(CALIBRATION)) == 0)
+    calibrates = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION)) == 0
+    ruled = stored(
+        split.select(F.monotonically_increasing_id().alias("row"), "*", rule.alias("rule"), verdict.alias("verdict")), "ruled-urls"
+    ).withColumn("trains", F.when(~calibrates, F.col("verdict")))
+    known = ruled.where("verdict is not null")
     allowed, blocked = known.agg(F.count_if(F.col("verdict") == "allow"), F.count_if(F.col("verdict") == "block")).first()
     if not allowed or not blocked:
         default = F.lit("block" if blocked else "allow")
         return ruled.select("page_id", "host", "path", "rule", F.coalesce("verdict", default).alias("verdict"), F.lit(None).cast("double").alias("difference"))
-    difference = _difference(F.col("url"), _run_counts(known.where("not calibrates")))
-    cut = _cut(known.where("calibrates").select("verdict", difference.alias("difference")))
-    judged = ruled.withColumn("difference", F.when(F.col("verdict").isNull(), difference))
+    judged = stored(ruled.join(_differences(ruled), "row", "left"), "judged-urls")
+    cut = _cut(judged.where("verdict is not null and trains is null"))
+    judged = judged.withColumn("difference", F.when(F.col("verdict").isNull(), F.coalesce("difference", F.lit(0.0))))
     return judged.select(
         "page_id", "host", "path", "rule",
         F.coalesce("verdict", F.when(F.col("difference") >= cut, "allow").otherwise("block")).alias("verdict"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from spanmetrics.llm.licenses import TEMPLATES, find_licenses
+from spanmetrics.llm.licenses import HEADERS, TEMPLATES, all_templates, find_licenses
 
 
 def _shingles(text: str) -> set:
@@ -30,3 +30,14 @@ def test_equals_exact_containment(spark):
     found = find_licenses(docs)
     assert {(r.doc_id, r.license) for r in found.collect()} == expected and len(expected) > 60
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def test_headers_and_full_texts_name_their_license_only(spark):
+    known = [*HEADERS, *all_templates()[len(TEMPLATES) + len(HEADERS) :]]
+    texts = [f"Some words before. {text} And some after." for _, text in known]
+    both = " ".join(text for name, text in HEADERS if name in ("GPL-2.0", "GPL-3.0"))
+    docs = spark.createDataFrame(list(enumerate([*texts, both])), "doc_id long, text string")
+    found: dict[int, set] = {}
+    for r in find_licenses(docs).collect():
+        found.setdefault(r.doc_id, set()).add(r.license)
+    assert found == {i: {name} for i, (name, _) in enumerate(known)} | {len(known): {"GPL-2.0", "GPL-3.0"}}

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanmetrics.llm import byte_pairs, licenses, line_rules, mixing, near_duplicates, neighbours, passages, token_files, toxicity, urls
+from spanmetrics.llm import byte_pairs, licenses, line_rules, mixing, near_duplicates, neighbours, passages, token_files, toxicity, urls, word_tokens
 from spanmetrics.llm.storage import read_table
 from spanmetrics.session import shared_run_folder
 
@@ -81,3 +81,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that every document repeats from earlier ones, and the digest of the rest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return passages.remove_repeated_passages(docs).select("row.doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def word_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word-level BPE ids of every document: count, digest, and digest of the decoded text."""
+    with open(_tokenizer_file(WORD_TOKENIZER)) as file:
+        definition = file.read()
+    decoded = word_tokens.decode_words(word_tokens.encode_words(read_table(spark, data_dir, "documents"), definition), definition)
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        digest(F.col("text")).alias("decoded_sha256"),
+    )

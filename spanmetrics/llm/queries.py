@@ -10,7 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanmetrics.llm import byte_pairs, licenses, line_rules, mixing, near_duplicates, neighbours, passages, token_files, toxicity, urls, word_tokens
+from spanmetrics.llm import (
+    byte_pairs, divergence, hard_negatives, licenses, line_rules, mixing, near_duplicates, neighbours, passages,
+    token_files, toxicity, urls, word_tokens,
+)
 from spanmetrics.llm.storage import read_table
 from spanmetrics.session import shared_run_folder
 
@@ -95,3 +98,19 @@ def word_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
         digest(F.col("text")).alias("decoded_sha256"),
     )
+
+
+def source_vocabulary_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that stand out in each."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh row counts under the next label."""
+    rows = read_table(spark, data_dir, "embeddings").where(
+        "label is not null and embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < float('infinity'))"
+    )
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = rows.select("vec_id", label.alias("label"), vector.alias("vector"))
+    return hard_negatives.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))

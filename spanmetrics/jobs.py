@@ -19,6 +19,8 @@ from spanmetrics.plans import orders as od
 from spanmetrics.plans import panel as pn
 from spanmetrics.plans import quality as ql
 from spanmetrics.plans import recurring as rc
+from spanmetrics.plans import restatements as rs
+from spanmetrics.plans import star
 from spanmetrics.plans import statistics as st
 from spanmetrics.plans.tables import Tables
 from spanmetrics.session import shared_run_folder
@@ -106,6 +108,10 @@ def gmv_rolling_3m(spark: SparkSession, data_dir: str) -> DataFrame:
     return od.gmv_rolling_3m(t.completed_orders, t.period)
 
 
+def gmv_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rs.gmv_restatements(Tables(spark, data_dir).raw("order_raw"))
+
+
 # ------------------------------------------------------------------ recurring revenue
 
 
@@ -252,6 +258,32 @@ def quality_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ql.quality_rule_violations(t.raw("restaurant_raw"), t.raw("subscription_raw"), t.raw("order_raw"))
 
 
+def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    names = ("restaurant_raw", "order_raw", "subscription_raw", "assignment_raw", "plan_raw", "campaign_raw")
+    return ql.unmapped_values({name: t.raw(name) for name in names})
+
+
+def star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build and publish the reporting schema, and check the keys between its tables.
+
+    The tables go under ``output_dir`` (default: a new folder under the shared checkpoint
+    folder); ``star.read_star`` reads them from there.
+    """
+    t = Tables(spark, data_dir)
+    tables = {
+        "dim_restaurant": t.restaurants,
+        "dim_plan": t.plans,
+        "dim_campaign": t.campaigns,
+        "dim_date": ql.calendar(spark, t.period),
+        "fact_order": t.orders,
+        "fact_subscription": t.spells,
+        "fact_support_ticket": t.tickets,
+        "fact_campaign_assignment": t.assignments,
+    }
+    return star.check_relationships(star.publish_star(spark, tables, output_dir or shared_run_folder(spark, "star_schema")))
+
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ql.table_profile(

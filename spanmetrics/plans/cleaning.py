@@ -136,41 +136,39 @@ def _first_reason(*checks: tuple[Column, str]) -> Column:
 # ---------------------------------------------------------------- orders
 
 
+def order_columns() -> dict[str, Column]:
+    """The clean columns of an order from its raw row, and why the row is unreadable, if it is."""
+    order_date = tx.parse_iso_date("order_date")
+    value = tx.parse_money("order_value_eur")
+    status = tx.lower_trim("order_status")
+    completed = (status == "completed").cast("int")
+    return {
+        "order_id": F.col("order_id"),
+        "restaurant_id": F.col("restaurant_id"),
+        "order_date": order_date,
+        "order_value_eur": value,
+        "order_channel": tx.lower_trim("order_channel"),
+        "fulfilment_type": tx.lower_trim("fulfilment_type"),
+        "order_status": status,
+        "order_month": month_start(order_date),
+        "is_completed": completed,
+        "net_order_value_eur": F.when(completed == 1, value).otherwise(F.lit(0).cast("decimal(12,2)")),
+        "source_file": F.col("source_file"),
+        "loaded_at": F.col("loaded_at"),
+        REASON_COL: _first_reason((order_date.isNull(), "order_date_unparsed"), (value.isNull(), "order_value_missing")),
+    }
+
+
 def flag_orders(raw: DataFrame) -> Flagged:
     """Latest version of each order (latest loaded_at, then greatest status text), parsed.
 
-    A kept row whose date is not a valid yyyy-MM-dd, or whose value is
-    missing or unreadable, goes to quarantine; its earlier versions do not
-    come back.
+    Rows that are equal in both are copies, so any of them may be kept, and reports read only
+    the columns they need. A kept row whose date is not a valid yyyy-MM-dd, or whose value is
+    missing or unreadable, goes to quarantine; its earlier versions do not come back.
     """
     raw_cols = raw.columns
-    order = [F.col("loaded_at").desc(), F.col("order_status").desc_nulls_last()]
-    order += greatest_first([c for c in raw_cols if c not in ("order_id", "loaded_at", "order_status")])
-    ranked = rank_within_key(raw, ["order_id"], order)
-    order_date = tx.parse_iso_date("order_date")
-    value = tx.parse_money("order_value_eur")
-    status = tx.lower_trim("order_status")
-    completed = (status == "completed").cast("int")
-    rows = ranked.select(
-        *_raw(raw_cols),
-        "order_id",
-        "restaurant_id",
-        order_date.alias("order_date"),
-        value.alias("order_value_eur"),
-        tx.lower_trim("order_channel").alias("order_channel"),
-        tx.lower_trim("fulfilment_type").alias("fulfilment_type"),
-        status.alias("order_status"),
-        month_start(order_date).alias("order_month"),
-        completed.alias("is_completed"),
-        F.when(completed == 1, value).otherwise(F.lit(0).cast("decimal(12,2)")).alias("net_order_value_eur"),
-        "source_file",
-        "loaded_at",
-        F.col(RANK_COL),
-        _first_reason(
-            (order_date.isNull(), "order_date_unparsed"),
-            (value.isNull(), "order_value_missing"),
-        ).alias(REASON_COL),
-    )
+    ranked = rank_within_key(raw, ["order_id"], [F.col("loaded_at").desc(), F.col("order_status").desc_nulls_last()])
+    rows = ranked.select(*_raw(raw_cols), *(c.alias(name) for name, c in order_columns().items()), F.col(RANK_COL))
     return Flagged(rows, raw_cols, CLEAN_ORDER_COLUMNS)
 
 

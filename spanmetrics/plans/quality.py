@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spanmetrics.config import DEFAULT_PERIOD, ORDER_STATUSES, Period
+from spanmetrics.config import DEFAULT_PERIOD, MARKETS, ORDER_STATUSES, Period
 from spanmetrics.functions import text as tx
 from spanmetrics.functions.dates import date_lit, month_start
 from spanmetrics.operators.dedupe import RANK_COL
@@ -94,6 +95,41 @@ def quality_rule_violations(restaurant_raw: DataFrame, subscription_raw: DataFra
     return reduce(DataFrame.unionByName, frames)
 
 
+#: Codes that the mappings know, by raw table and column; they match in any case.
+KNOWN_CODES = {
+    "restaurant_raw": {"market": (*MARKETS, *MARKETS.values())},
+    "order_raw": {"order_status": ORDER_STATUSES, "order_channel": ("app", "web"), "fulfilment_type": ("delivery", "pickup")},
+    "subscription_raw": {"end_type": ("active", "churn", "upgrade", "downgrade")},
+}
+#: Raw reference ids, and the table that lists them; case counts.
+REFERENCES = {"subscription_raw": ("plan_id", "plan_raw"), "assignment_raw": ("campaign_id", "campaign_raw")}
+
+
+def unmapped_values(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Raw category values and reference ids that no known code covers, with the rows that hold each.
+
+    ``raw`` maps table names to raw tables. Each table is read once, whatever the number of its
+    columns. Values are trimmed, null counts as empty, and codes are in lower case.
+    """
+    spark = raw["order_raw"].sparkSession
+    codes = [(table, column, code.lower()) for table, columns in KNOWN_CODES.items() for column, known in columns.items() for code in known]
+    known = spark.createDataFrame(codes, "table_name string, column_name string, value string")
+    found = []
+    for table in dict.fromkeys((*KNOWN_CODES, *REFERENCES)):
+        values = {column: tx.lower_trim(column) for column in KNOWN_CODES.get(table, ())}
+        if table in REFERENCES:
+            column, listed_in = REFERENCES[table]
+            values[column] = F.trim(column)
+            ids = raw[listed_in].select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.trim(column).alias("value"))
+            known = known.unionByName(ids)
+        cells = F.array(*(F.struct(F.lit(name).alias("column_name"), F.coalesce(value, F.lit("")).alias("value")) for name, value in values.items()))
+        found.append(
+            raw[table].select(F.explode(cells).alias("cell")).groupBy("cell.column_name", "cell.value")
+            .agg(F.count("*").alias("rows")).select(F.lit(table).alias("table_name"), "column_name", "value", "rows")
+        )
+    return reduce(DataFrame.unionByName, found).join(known, ["table_name", "column_name", "value"], "left_anti")
+
+
 # ------------------------------------------------------------------ table profile
 
 

@@ -640,8 +640,8 @@ def order_file_upsert(spark: SparkSession, data_dir: str, table_dir: str | None
     """Merge the order extract into a stored clean table one source file at a time.
 
     Files are merged in load order into ``table_dir`` (default: a new folder
-    under the shared checkpoint folder); the result is the stored clean table
-    after the last merge.
+    under the shared checkpoint folder), each rewriting only the months it touches; the result
+    is the stored clean table after the last merge, without channel and fulfilment type.
     """
     from spanmetrics import streaming
 
@@ -649,25 +649,30 @@ def order_file_upsert(spark: SparkSession, data_dir: str, table_dir: str | None
     raw = Tables(spark, data_dir).raw("order_raw")
     for source_file in streaming.files_in_load_order(raw):
         streaming.merge_order_file(spark, table_dir, raw, source_file)
-    return streaming.current_clean_orders(spark, table_dir)
+    return streaming.current_clean_orders(spark, table_dir).drop("order_channel", "fulfilment_type")
 
 
-def ingest_landed_orders(
-    spark: SparkSession, landing_dir: str, work_dir: str | None = None, files_per_batch: int = 1
-) -> tuple[DataFrame, DataFrame]:
-    """Consume every order file in ``landing_dir`` through the stream, then stop.
+def ingest_landed_orders(spark: SparkSession, landing_dir: str, work_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Consume every order file in ``landing_dir`` through the stream, then stop; the clean orders.
 
-    ``work_dir`` holds the stored table, the monthly volume and the stream
-    checkpoint; running again with the same ``work_dir`` resumes from the
-    checkpoint and picks up only files that landed since. Returns the clean
-    order table and the monthly volume.
+    ``work_dir`` holds the stored table and the stream's checkpoint; running again with the
+    same ``work_dir`` resumes from there and picks up only files that landed since.
     """
     from spanmetrics import streaming
 
     work_dir = work_dir or shared_run_folder(spark, "order_stream")
-    table_dir, volume_dir = f"{work_dir}/orders", f"{work_dir}/monthly_volume"
-    query = streaming.start_order_ingest(
-        spark, landing_dir, table_dir, f"{work_dir}/checkpoint", volume_dir, files_per_batch
-    )
-    query.awaitTermination()
-    return streaming.current_clean_orders(spark, table_dir), streaming.current_monthly_volume(spark, volume_dir)
+    streaming.start_order_ingest(spark, landing_dir, f"{work_dir}/orders", f"{work_dir}/checkpoint", files_per_batch).awaitTermination()
+    return streaming.current_clean_orders(spark, f"{work_dir}/orders")
+
+
+def landed_monthly_volume(spark: SparkSession, landing_dir: str, work_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Bring the monthly volume up to date with every order file in ``landing_dir``, then stop.
+
+    ``work_dir`` holds the result, its totals and the stream's checkpoint, as in
+    ``ingest_landed_orders``.
+    """
+    from spanmetrics import streaming
+
+    work_dir = work_dir or shared_run_folder(spark, "volume_stream")
+    streaming.start_monthly_volume(spark, landing_dir, f"{work_dir}/volume", f"{work_dir}/checkpoint", files_per_batch).awaitTermination()
+    return streaming.current_monthly_volume(spark, f"{work_dir}/volume")

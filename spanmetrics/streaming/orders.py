@@ -1,81 +1,54 @@
-"""Keep the clean order table (and monthly volume) current as order files land.
-
-The stored order table holds one Parquet folder for each merge, partitioned by
-``order_month``, and a list of the finished ones. Each merge writes one new version: the
-latest raw row of every order seen so far, parsed and flagged exactly as the batch clean
-layer does (``cleaning.flag_orders``), so after all files are merged the clean rows
-equal the batch ``clean_orders`` over the same rows. Keeping the raw text of
-the latest version matters: a corrected row that fails to parse moves its
-order to quarantine, and older versions must not come back.
-
-Merges are idempotent: ``latest(latest(A) + B) = latest(A + B)`` because the
-version order is total, so replaying a file or a micro-batch after a lost
-executor or a restart gives the same rows under the same version. A version counts
-only once it is listed as finished, so a merge that broke off leaves no trace.
-
-The streaming job reads new files with ``readStream`` and merges each
-micro-batch through ``foreachBatch``; the stream's checkpoint records which
-files were consumed, so a restart resumes where it stopped. Monthly volume is
-refreshed only for the months a batch touched.
+"""Keep the clean order table current as order files land, month by month.
+
+The stored table has a folder for each order month and holds the latest raw row of every
+order seen so far, parsed and flagged exactly as the batch clean layer does
+(``cleaning.flag_orders``). So after all files are merged, the clean rows equal the batch
+``clean_orders`` over the same rows. Keeping the raw text of the latest version matters: a
+corrected row that fails to parse moves its order to quarantine, and older versions must not
+come back.
+
+A merge rewrites the months that the incoming orders are in or were in, and its version
+refers to the folders of all other months as they are. Merges are idempotent:
+``latest(latest(A) + B) = latest(A + B)`` because the version order is total, so replaying a
+file or a micro-batch after a lost executor or a restart gives the same rows. A version
+counts only once it is published, so a merge that broke off leaves no trace.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanmetrics.plans import cleaning as cl
-from spanmetrics.plans import orders as od
 from spanmetrics.session import require_checkpoint_location
 from spanmetrics.sources.raw import ORDER_RAW
+from spanmetrics.sources.versions import new_folder, publish, published_parts
 
 #: Tasks that write the orders of one month.
 MONTH_PARTS = 8
-PUBLISHED = "version long, folder string, published_at double"
-MONTH_VOLUME_COLUMNS = ["month", "orders", "gmv_eur", "average_order_value_eur", "accounts_with_orders"]
-
-
-def _published(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """One row for each finished version: its number, folder and time, or None before the first."""
-    try:
-        return spark.read.schema(PUBLISHED).parquet(f"{table_dir}/published")
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error):
-            return None
-        raise
+#: The part that holds orders without a readable date.
+NO_MONTH = "none"
 
 
-def latest_version(spark: SparkSession, table_dir: str, below: int | None = None) -> int | None:
-    """Greatest finished version (optionally below ``below``)."""
-    published = _published(spark, table_dir)
-    if published is None:
-        return None
-    if below is not None:
-        published = published.where(F.col("version") < below)
-    return published.agg(F.max("version")).first()[0]
+def month_name(month: str) -> F.Column:
+    return F.coalesce(F.date_format(month, "yyyy-MM"), F.lit(NO_MONTH))
 
 
-def stored_version(spark: SparkSession, table_dir: str, version: int | None) -> DataFrame | None:
-    """The rows of a finished version; of one that was written again, the latest rows."""
-    if version is None:
-        return None
-    folder = _published(spark, table_dir).where(F.col("version") == version).agg(F.max_by("folder", "published_at")).first()[0]
-    return spark.read.parquet(f"{table_dir}/{folder}")
+def write_months(rows: DataFrame, root: str, held: dict[str, str], touched: set[str]) -> dict[str, str]:
+    """Write ``rows``, which have a column ``part``, and return the parts of the new version.
 
+    They take the place of the ``touched`` parts of ``held``; a part without rows goes.
+    """
+    folder = f"{root}/{new_folder()}"
+    rows.write.partitionBy("part").parquet(folder)
+    written = rows.sparkSession.read.schema("part string").parquet(folder).distinct().collect()  # one row a month
+    kept = {name: path for name, path in held.items() if name not in touched}
+    return kept | {r["part"]: f"{folder}/part={r['part']}" for r in written}
 
-def publish_version(rows: DataFrame, table_dir: str, version: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write ``rows`` to a new folder, and name it as ``version`` once all of it is there.
 
-    Readers never see a version that is half-written, whether its writer is still busy or
-    was lost; and a replay does not touch what they read meanwhile.
-    """
-    folder = f"data-{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(f"{table_dir}/{folder}")
-    row = (version, folder, time.time())
-    rows.sparkSession.createDataFrame([row], PUBLISHED).coalesce(1).write.mode("append").parquet(f"{table_dir}/published")
+def read_months(spark: SparkSession, parts: dict[str, str], like: DataFrame) -> DataFrame:
+    """The rows of ``parts``, or none in the columns of ``like``."""
+    return spark.read.schema(like.schema).parquet(*parts.values()) if parts else like.limit(0)
 
 
 def _raw_of_stored(stored: DataFrame) -> DataFrame:
@@ -83,15 +56,16 @@ def _raw_of_stored(stored: DataFrame) -> DataFrame:
     return stored.select(*[F.col(f"raw_{f.name}").cast(f.dataType).alias(f.name) for f in ORDER_RAW.fields])
 
 
-def merge_orders(stored: DataFrame | None, incoming_raw: DataFrame) -> DataFrame:
-    """Latest flagged row per order over the stored orders plus incoming raw rows."""
-    raw = incoming_raw.select(*[F.col(f.name).cast(f.dataType) for f in ORDER_RAW.fields])
-    if stored is not None:
-        raw = _raw_of_stored(stored).unionByName(raw)
-    flagged = cl.flag_orders(raw)
+def latest_orders(raw: DataFrame) -> DataFrame:
+    """Latest flagged row of every order, as the stored table holds it."""
+    flagged = cl.flag_orders(raw.select(*[F.col(f.name).cast(f.dataType) for f in ORDER_RAW.fields]))
     return flagged.rows.where(flagged.kept).drop(cl.RANK_COL)
 
 
+def _stored(spark: SparkSession, parts: dict[str, str]) -> DataFrame:
+    return read_months(spark, parts, latest_orders(spark.createDataFrame([], ORDER_RAW)))
+
+
 def clean_view(stored: DataFrame) -> DataFrame:
     return stored.where(F.col(cl.REASON_COL).isNull()).select(*cl.CLEAN_ORDER_COLUMNS)
 
@@ -110,18 +84,30 @@ def merge_into(spark: SparkSession, table_dir: str, incoming_raw: DataFrame, ver
     version below it. Without it, the next number after the current one.
     """
     require_checkpoint_location(spark)
-    previous = latest_version(spark, table_dir, below=version)
-    if version is None:
-        version = 0 if previous is None else previous + 1
-    merged = merge_orders(stored_version(spark, table_dir, previous), incoming_raw)
+    before, held = published_parts(spark, table_dir, below=version) or (-1, {})
+    # Months of the incoming orders, and those in which earlier versions of them are stored.
+    ids = incoming_raw.select("order_id").distinct()
+    months = incoming_raw.select(month_name(cl.order_columns()["order_month"]).alias("part")).union(
+        _stored(spark, held).join(ids, "order_id", "left_semi").select(month_name("order_month"))
+    )
+    touched = {r["part"] for r in months.distinct().collect()}  # one row a month
+    stored = _stored(spark, {name: path for name, path in held.items() if name in touched})
+    merged = latest_orders(_raw_of_stored(stored).unionByName(incoming_raw.select(*ORDER_RAW.names)))
     # A month's orders go to several tasks, so that a busy month is not written by one.
-    spread = merged.repartition("order_month", F.pmod(F.xxhash64("order_id"), F.lit(MONTH_PARTS)))
-    publish_version(spread, table_dir, version, ("order_month",))
+    spread = merged.withColumn("part", month_name("order_month")).repartition("part", F.pmod(F.xxhash64("order_id"), F.lit(MONTH_PARTS)))
+    version = before + 1 if version is None else version
+    publish(spark, table_dir, version, write_months(spread, table_dir, held, touched))
     return version
 
 
-def current_clean_orders(spark: SparkSession, table_dir: str) -> DataFrame:
-    return clean_view(stored_version(spark, table_dir, latest_version(spark, table_dir)))
+def stored_orders(spark: SparkSession, table_dir: str, months: list[str] | None = None) -> DataFrame:
+    """The stored table, or of it only ``months`` (such as ``2025-03``)."""
+    parts = (published_parts(spark, table_dir) or (0, {}))[1]
+    return _stored(spark, {name: path for name, path in parts.items() if months is None or name in months})
+
+
+def current_clean_orders(spark: SparkSession, table_dir: str, months: list[str] | None = None) -> DataFrame:
+    return clean_view(stored_orders(spark, table_dir, months))
 
 
 def merge_order_file(spark: SparkSession, table_dir: str, raw_orders: DataFrame, source_file: str) -> int:
@@ -140,61 +126,27 @@ def files_in_load_order(raw_orders: DataFrame) -> list[str]:
     return [r["source_file"] for r in rows]
 
 
-# ------------------------------------------------------------------ streaming
+def read_order_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    return spark.readStream.schema(ORDER_RAW).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
 
-def _refresh_monthly_volume(
-    spark: SparkSession, volume_dir: str, before: DataFrame | None, after: DataFrame, batch_rows: DataFrame, version: int
-) -> None:
-    """Rewrite monthly volume for the months the batch touched, keep the others."""
-    touched = batch_rows.select("order_id").distinct()
-    months = after.join(touched, "order_id", "left_semi").select("order_month")
-    if before is not None:
-        months = months.unionByName(before.join(touched, "order_id", "left_semi").select("order_month"))
-    months = months.distinct().withColumnRenamed("order_month", "month")
-    fresh = od.monthly_volume(
-        clean_view(after).where(F.col("is_completed") == 1).join(
-            F.broadcast(months.withColumnRenamed("month", "order_month")), "order_month", "left_semi"
-        )
-    )
-    previous = latest_version(spark, volume_dir, below=version)
-    kept = stored_version(spark, volume_dir, previous)
-    result = fresh if kept is None else kept.join(F.broadcast(months), "month", "left_anti").unionByName(fresh)
-    publish_version(result.select(*MONTH_VOLUME_COLUMNS).coalesce(1), volume_dir, version)
+def start_query(rows: DataFrame, take_batch, checkpoint_dir: str, available_now: bool = True):
+    """Hand the changed rows of every micro-batch to ``take_batch``; return the query.
+
+    With ``available_now`` the query consumes every file present and stops; otherwise it keeps
+    picking up new files as they land. The checkpoint records which files were consumed.
+    """
+    writer = rows.writeStream.foreachBatch(take_batch).outputMode("update").option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def start_order_ingest(
-    spark: SparkSession,
-    landing_dir: str,
-    table_dir: str,
-    checkpoint_dir: str,
-    volume_dir: str | None = None,
-    files_per_batch: int = 1,
-    available_now: bool = True,
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 1, available_now: bool = True
 ):
-    """Start the stream from ``landing_dir`` into the stored order table; return the query.
-
-    With ``available_now`` the query consumes every file present and stops;
-    otherwise it keeps picking up new files as they land. ``volume_dir``, when
-    given, receives the monthly volume kept current per batch.
-    """
+    """Start the stream from ``landing_dir`` into the stored order table; return the query."""
     require_checkpoint_location(spark)
-    stream = spark.readStream.schema(ORDER_RAW).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        before = stored_version(session, table_dir, latest_version(session, table_dir, below=batch_id))
-        merge_into(session, table_dir, batch, version=batch_id)
-        if volume_dir is not None:
-            after = stored_version(session, table_dir, batch_id)
-            _refresh_monthly_volume(session, volume_dir, before, after, batch, batch_id)
-
-    writer = stream.writeStream.foreachBatch(merge_batch).outputMode("update").option(
-        "checkpointLocation", checkpoint_dir
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
+        merge_into(batch.sparkSession, table_dir, batch, version=batch_id)
 
-def current_monthly_volume(spark: SparkSession, volume_dir: str) -> DataFrame:
-    return stored_version(spark, volume_dir, latest_version(spark, volume_dir))
+    return start_query(read_order_stream(spark, landing_dir, files_per_batch), merge_batch, checkpoint_dir, available_now)

@@ -66,10 +66,23 @@ def test_replayed_batch_version_is_rewritten_not_added(spark):
 
 def test_file_upsert_over_odd_tables_equals_clean_orders(spark, odd_dir):
     merged = jobs.order_file_upsert(spark, odd_dir)
-    batch = jobs.clean_orders(spark, odd_dir)
+    batch = jobs.clean_orders(spark, odd_dir).drop("order_channel", "fulfilment_type")
     assert merged.exceptAll(batch).count() == 0 and batch.exceptAll(merged).count() == 0
 
 
+def test_merge_leaves_other_months_as_they_are(spark):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/orders"
+    january = (7, 10, "2025-01-03", "20.00", "app", "delivery", "completed", "orders_2025-02.csv", _t(1))
+    streaming.merge_into(spark, table, _frame(spark, [*FIRST, january]))
+    files = lambda: {r[0] for r in streaming.stored_orders(spark, table).select("_metadata.file_path").distinct().collect()}
+    before = files()
+    moved = (1, 10, "2025-04-03", "20.00", "app", "delivery", "completed", "orders_2025-04.csv", _t(4))
+    streaming.merge_into(spark, table, _frame(spark, [moved]))
+    assert len(before & files()) == 1  # January's; order 1 left February
+    assert _rows(streaming.current_clean_orders(spark, table)) == _rows(clean_orders(_frame(spark, [*FIRST, january, moved])))
+    assert [r.order_id for r in streaming.current_clean_orders(spark, table, ["2025-04"]).collect()] == [1]
+
+
 def test_unfinished_version_is_ignored(spark):
     table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/orders"
     streaming.merge_into(spark, table, _frame(spark, FIRST))

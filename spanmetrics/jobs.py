@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spanmetrics.plans import accounts as ac
 from spanmetrics.plans import cohorts as co
 from spanmetrics.plans import experiment as ex
+from spanmetrics.plans import fits
 from spanmetrics.plans import measures as ms
 from spanmetrics.plans import models as ml
 from spanmetrics.plans import orders as od
@@ -23,7 +24,7 @@ from spanmetrics.plans import restatements as rs
 from spanmetrics.plans import star
 from spanmetrics.plans import statistics as st
 from spanmetrics.plans.tables import Tables
-from spanmetrics.session import shared_run_folder
+from spanmetrics.session import materialise, shared_run_folder
 from spanmetrics.sources import sinks
 
 
@@ -554,6 +555,18 @@ def gmv_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.forecast_report(rows, ml.gmv_forecast(rows))
 
 
+def gmv_outlook(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit the forecast on all months with a known outcome, save it, and apply the saved model to the last month.
+
+    The model goes to ``output_dir`` (default: a new folder under the shared checkpoint folder).
+    """
+    t = Tables(spark, data_dir)
+    features = materialise(_features(t))
+    path = f"{output_dir or shared_run_folder(spark, 'models')}/gmv_outlook_model"
+    fits.fit_linear(ml.regression_rows(features, t.restaurants), ml.LINEAR_NUMBERS, ml.LINEAR_CATEGORIES).save(spark, path)
+    return ml.gmv_outlook(fits.load_model(spark, path), features, t.restaurants, t.period)
+
+
 def time_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.time_cv(_regression_rows(Tables(spark, data_dir)))
 
@@ -562,6 +575,10 @@ def churn_model(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return ml.churn_model(_churn_rows(Tables(spark, data_dir)), output_dir)
 
 
+def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.churn_backtest(_churn_rows(Tables(spark, data_dir)))
+
+
 def churn_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.churn_cv_auc(_churn_rows(Tables(spark, data_dir)))
 

@@ -1,8 +1,8 @@
 """Models on the feature panel: GMV forecast, churn classifier, ranking metrics, segments.
 
-Training and scoring run in Spark ML (distributed fits and predictions).
-Category levels, fold months and cluster counts are small, bounded sets; the
-driver only loops over those (a handful of fits), never over data rows.
+The churn classifiers are trained by Spark ML, all other fits from sums over the rows
+(``fits`` and ``segments``). Category levels, months and cluster counts are small, bounded
+sets; the driver only handles those, never data rows.
 """
 
 from __future__ import annotations
@@ -13,17 +13,15 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanmetrics.config import DEFAULT_PERIOD, Period
 from spanmetrics.functions.dates import date_lit
 from spanmetrics.operators.ranking import global_positions
+from spanmetrics.plans import fits, segments
 from spanmetrics.plans.orders import MONEY, ratio
 from spanmetrics.plans.recurring import one_row
 from spanmetrics.session import materialise
@@ -145,25 +143,27 @@ def _feature_pipeline(num_names, dummy_names, estimator) -> Pipeline:
 # ------------------------------------------------------------------ GMV forecast
 
 
-def fit_gmv_forecast(rows: DataFrame):
-    train = rows.where(F.col("is_train"))
-    levels = _levels(train, (*CATEGORICAL_FEATURES, "calendar_month"))
-    numeric = (*NUMERIC_FEATURES, "is_chain")
-    designed, num_names, dummy_names = _design(rows, numeric, levels)
-    lr = LinearRegression(featuresCol="features", labelCol="label_d", predictionCol="prediction",
-                          regParam=0.0, solver="normal")
-    designed = designed.withColumn("label_d", F.col("label").cast("double"))
-    model = _feature_pipeline(num_names, dummy_names, lr).fit(designed.where(F.col("is_train")))
-    return model, designed
+LINEAR_NUMBERS, LINEAR_CATEGORIES = (*NUMERIC_FEATURES, "is_chain"), (*CATEGORICAL_FEATURES, "calendar_month")
 
 
 def gmv_forecast(rows: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Test-row predictions of a least-squares GMV model trained before the split month."""
-    model, designed = fit_gmv_forecast(rows)
+    model = fits.fit_linear(rows.where("is_train"), LINEAR_NUMBERS, LINEAR_CATEGORIES)
     if output_dir:
-        model.write().overwrite().save(os.path.join(output_dir, "gmv_forecast_model"))
-    scored = model.transform(designed.where(~F.col("is_train")))
-    return scored.select("restaurant_id", "month", F.col("label").cast(MONEY).alias("actual"), "prediction")
+        model.save(rows.sparkSession, os.path.join(output_dir, "gmv_forecast_model"))
+    return rows.where("not is_train").select("restaurant_id", "month", F.col("label").cast(MONEY).alias("actual"), model.prediction.alias("prediction"))
+
+
+def gmv_outlook(model: fits.LinearModel, features: DataFrame, accounts: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """GMV that ``model`` expects next month from every account active in the last month.
+
+    Accounts too young for a three-month mean of orders are listed without a forecast.
+    """
+    current = features.where((F.col("month") == date_lit(period.last_month)) & (F.col("is_active") == 1))
+    rows = _model_rows(current, accounts, SPLIT_MONTH, drop_missing_rolling=False)
+    return rows.select(
+        "restaurant_id", "market", "gmv_eur", F.when(F.col("rolling_3m_orders").isNotNull(), model.prediction).alias("forecast_gmv_eur")
+    )
 
 
 def forecast_report(rows: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -179,19 +179,9 @@ def forecast_report(rows: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def time_cv(rows: DataFrame, folds: int = 5) -> DataFrame:
-    """Expanding-window validation: for each of the last ``folds`` training months, fit on earlier months."""
-    spark = rows.sparkSession
-    months = [r["month"] for r in rows.where(F.col("is_train")).select("month").distinct().orderBy(F.col("month").desc()).limit(folds).collect()]
-    results = []
-    for fold, month in enumerate(sorted(months), start=1):
-        sub = rows.where(F.col("month") <= date_lit(month)).withColumn("is_train", F.col("month") < date_lit(month))
-        if sub.where(F.col("is_train")).limit(1).count() == 0:
-            continue
-        model, designed = fit_gmv_forecast(sub)
-        pred = model.transform(designed.where(~F.col("is_train")))
-        score = _regression_scores(pred, F.col("prediction")).collect()[0]
-        results.append((fold, month, score["rows"], score["r2"]))
-    frame = spark.createDataFrame(results, "fold int, test_month date, test_rows bigint, r2 double")
+    """Expanding-window validation: each of the last ``folds`` training months, fitted on all earlier ones."""
+    results = fits.expanding_r_squared(rows.where("is_train"), LINEAR_NUMBERS, LINEAR_CATEGORIES, folds)
+    frame = rows.sparkSession.createDataFrame(results, "fold int, test_month date, test_rows bigint, r2 double")
     # Bounded by the number of folds.
     everything = Window.partitionBy()
     return frame.select("*", F.avg("r2").over(everything).alias("r2_mean"), F.stddev_samp("r2").over(everything).alias("r2_sd"))
@@ -281,6 +271,26 @@ def churn_cv_auc(rows: DataFrame, folds: int = 5) -> DataFrame:
     return frame.select("*", F.avg("auc").over(everything).alias("auc_mean"), F.stddev_samp("auc").over(everything).alias("auc_sd"))
 
 
+def churn_backtest(rows: DataFrame, c: float = 0.5) -> DataFrame:
+    """How well the churn model, fitted on all earlier months, would have ranked the accounts of each month.
+
+    ``captured`` are the churns among the tenth of the month's accounts with the highest scores.
+    """
+    months, scored = fits.backtest_scores(rows, (*NUMERIC_FEATURES, "is_chain"), CATEGORICAL_FEATURES, penalty=1 / c)
+    counts = rows.sparkSession.createDataFrame(months, "month date, train_rows long, train_churns long, accounts long, churns long")
+    scored = materialise(scored)
+    label = F.col("label")
+    values = scored.groupBy("month", "score").agg(F.count_if(label == 1).alias("pos"), F.count_if(label == 0).alias("neg"))
+    ranked = global_positions(values, [F.col("score").desc()], group_cols=["month"], sum_cols=["pos", "neg"])
+    won = F.col("pos") * (F.col("total_neg") - F.col("before_neg") - F.col("neg") / 2)
+    auc = ranked.groupBy("month").agg(F.try_divide(F.sum(won), F.max(F.col("total_pos") * F.col("total_neg"))).alias("auc"))
+    placed = global_positions(scored, [F.col("score").desc(), F.col("restaurant_id").asc()], group_cols=["month"], size_col="rows")
+    top = placed.groupBy("month").agg(F.count_if((F.col("position") * 10 < F.col("rows")) & (label == 1)).alias("captured"))
+    return counts.join(auc, "month", "left").join(top, "month", "left").select(
+        *counts.columns, "auc", "captured", (100 * ratio("captured", "churns")).alias("capture_pct")
+    )
+
+
 def tree_churn(rows: DataFrame) -> DataFrame:
     """Gradient-boosted trees on the churn rows, compared with the logistic model by test AUC."""
     gbt = GBTClassifier(featuresCol="features", labelCol="label_d", weightCol="weight", maxIter=50, maxDepth=4, seed=7)
@@ -402,36 +412,33 @@ def segment_features(features: DataFrame, completed: DataFrame, min_months: int
     )
 
 
-def fit_segments(segments: DataFrame, k: int = 4, seeds: int = 10):
-    assembled = VectorAssembler(inputCols=[f"z_{c}" for c in SEGMENT_FEATURES], outputCol="features").transform(
-        materialise(segments)
-    )
-    best = None
-    for seed in range(seeds):
-        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=100).fit(assembled)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    return best[1], assembled
+SEGMENT_COLUMNS = tuple(f"z_{c}" for c in SEGMENT_FEATURES)
 
 
-def kmeans_segments(segments: DataFrame, k: int = 4, seeds: int = 10, output_dir: str | None = None) -> DataFrame:
-    model, assembled = fit_segments(segments, k, seeds)
+def kmeans_segments(profiles: DataFrame, k: int = 4, starts: int = 10, output_dir: str | None = None) -> DataFrame:
+    """The segment of every account, the best of ``starts`` runs; centres and silhouettes go to ``output_dir``."""
+    rows = materialise(profiles)
+    found = segments.fit_centres(rows, SEGMENT_COLUMNS, range(2, 7) if output_dir else [k], starts)
     if output_dir:
-        model.write().overwrite().save(os.path.join(output_dir, "segment_model"))
-    return model.transform(assembled).select("restaurant_id", F.col("segment").cast("int").alias("segment"))
+        spark = rows.sparkSession
+        centres = [(i, *map(float, centre)) for i, centre in enumerate(found.get(k, ()))]
+        tables = {
+            "segment_centres": spark.createDataFrame(centres, "segment int, " + ", ".join(f"{c} double" for c in SEGMENT_COLUMNS)),
+            "segment_silhouettes": _silhouette_table(rows, found),
+        }
+        for name, table in tables.items():
+            table.coalesce(1).write.mode("overwrite").parquet(os.path.join(output_dir, name))
+    return segments.assign(rows, SEGMENT_COLUMNS, found[k]) if found else rows.select("restaurant_id", F.lit(0).alias("segment"))
 
 
-def silhouette_by_k(segments: DataFrame, ks=range(2, 7), seed: int = 0) -> DataFrame:
-    assembled = VectorAssembler(inputCols=[f"z_{c}" for c in SEGMENT_FEATURES], outputCol="features").transform(
-        materialise(segments)
-    )
-    evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="segment")
-    rows = []
-    for k in ks:
-        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(assembled)
-        rows.append((k, float(evaluator.evaluate(model.transform(assembled)))))
-    return segments.sparkSession.createDataFrame(rows, "k int, silhouette double")
+def _silhouette_table(rows: DataFrame, centres: dict) -> DataFrame:
+    return rows.sparkSession.createDataFrame(segments.silhouettes(rows, SEGMENT_COLUMNS, centres), "k int, silhouette double")
+
+
+def silhouette_by_k(profiles: DataFrame, ks=range(2, 7), starts: int = 10) -> DataFrame:
+    """Mean silhouette of the best clustering for every k."""
+    rows = materialise(profiles)
+    return _silhouette_table(rows, segments.fit_centres(rows, SEGMENT_COLUMNS, ks, starts))
 
 
 # Segment names given greedily, in this order, to the segment leading on the measure.
@@ -439,11 +446,11 @@ SEGMENT_NAMES = (("High-volume", "monthly_orders"), ("Volatile", "volatility"),
 LAST_SEGMENT_NAME = "Steady"
 
 
-def segment_profile(segments: DataFrame, assignment: DataFrame, features: DataFrame) -> DataFrame:
+def segment_profile(profiles: DataFrame, assignment: DataFrame, features: DataFrame) -> DataFrame:
     churned = features.groupBy("restaurant_id").agg(
         F.max(F.coalesce(F.col("next_month_churn"), F.lit(0))).alias("ever_churned")
     )
-    rows = segments.join(assignment, "restaurant_id").join(churned, "restaurant_id", "left")
+    rows = profiles.join(assignment, "restaurant_id").join(churned, "restaurant_id", "left")
     profile = rows.groupBy("segment").agg(
         F.count(F.lit(1)).alias("accounts"),
         *[F.avg(c).alias(c) for c in SEGMENT_FEATURES],

@@ -1,19 +1,24 @@
 """Report jobs: each takes a Spark session and a folder of raw Parquet tables.
 
-Every job reads the raw extracts of ``data_dir`` (``<name>.parquet``),
-cleans them through ``Tables`` and returns the report as a lazy DataFrame;
-nothing is collected to the driver. Jobs that also write (clean tables,
-the feature panel, exports) take an optional output folder.
+Every job reads the raw extracts of ``data_dir`` (``<name>.parquet``) and cleans them through
+``Tables``, or reads the clean layer that ``cleaning_report`` stored there. It returns the
+report as a DataFrame; no rows are collected to the driver. Jobs that also write (clean
+tables, the feature panel, models, exports) take an optional output folder.
 """
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spanmetrics.plans import accounts as ac
+from spanmetrics.plans import cleaning as cl
 from spanmetrics.plans import cohorts as co
 from spanmetrics.plans import experiment as ex
-from spanmetrics.plans import fits
+from spanmetrics.plans import fits, layer
 from spanmetrics.plans import measures as ms
 from spanmetrics.plans import models as ml
 from spanmetrics.plans import orders as od
@@ -26,6 +31,7 @@ from spanmetrics.plans import statistics as st
 from spanmetrics.plans.tables import Tables
 from spanmetrics.session import materialise, shared_run_folder
 from spanmetrics.sources import sinks
+from spanmetrics.sources.raw import read_order_files
 
 
 # ------------------------------------------------------------------ order exploration
@@ -210,48 +216,50 @@ def retention_measure(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ clean layer and quality
 
 
-def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    t = Tables(spark, data_dir)
-    if output_dir:
-        return sinks.write_clean_orders(t.flagged_orders, output_dir)
-    return t.orders
+def _folder(spark: SparkSession, output_dir: str | None) -> str:
+    """``output_dir``, or without one a new folder under the shared checkpoint folder."""
+    return output_dir or shared_run_folder(spark, "tables")
+
+
+def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None, order_files: str | None = None) -> DataFrame:
+    """Store clean orders by month, with unreadable ones beside them, and return them as stored.
+
+    With ``order_files``, a folder of monthly CSV files as exported, those are read instead of
+    the raw extract.
+    """
+    root = f"{_folder(spark, output_dir)}/orders"
+    flagged = cl.flag_orders(read_order_files(spark, order_files)) if order_files else Tables(spark, data_dir).flagged_orders
+    return sinks.store_flagged(flagged, root, ("order_month",))
 
 
 def clean_restaurants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    t = Tables(spark, data_dir)
-    if output_dir:
-        return sinks.write_flagged(t.flagged_restaurants, output_dir, "restaurants")
-    return t.restaurants
+    """Store clean accounts, and ``unmapped_markets``: raw market texts that no mapping covers."""
+    t, root = Tables(spark, data_dir), _folder(spark, output_dir)
+    sinks.store_table(cl.unmapped_market_values(t.raw("restaurant_raw")), f"{root}/unmapped_markets")
+    return sinks.store_flagged(t.flagged_restaurants, f"{root}/restaurants")
 
 
 def clean_subscriptions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    t = Tables(spark, data_dir)
-    if output_dir:
-        return sinks.write_flagged(t.flagged_subscriptions, output_dir, "subscriptions")
-    return t.spells
+    return sinks.store_flagged(Tables(spark, data_dir).flagged_subscriptions, f"{_folder(spark, output_dir)}/subscriptions")
 
 
 def clean_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    t = Tables(spark, data_dir)
-    if output_dir:
-        return sinks.write_flagged(t.flagged_tickets, output_dir, "tickets")
-    return t.tickets
+    return sinks.store_flagged(Tables(spark, data_dir).flagged_tickets, f"{_folder(spark, output_dir)}/tickets")
 
 
 def clean_campaigns_and_assignments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    t = Tables(spark, data_dir)
-    if output_dir:
-        sinks.write_table(t.campaigns, output_dir, "campaigns")
-        sinks.write_table(t.plans, output_dir, "plans")
-        return sinks.write_flagged(t.flagged_assignments, output_dir, "assignments")
-    return t.assignments
+    t, root = Tables(spark, data_dir), _folder(spark, output_dir)
+    sinks.store_table(t.campaigns, f"{root}/campaigns")
+    sinks.store_table(t.plans, f"{root}/plans")
+    return sinks.store_flagged(t.flagged_assignments, f"{root}/assignments")
 
 
-def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return ql.cleaning_report(
-        t.flagged_restaurants, t.flagged_subscriptions, t.flagged_orders, t.flagged_tickets, t.flagged_assignments
-    )
+def cleaning_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the whole clean layer and report what happened to the raw rows on the way.
+
+    Every report takes the layer's folder as its ``data_dir``.
+    """
+    return layer.build_clean_layer(spark, data_dir, _folder(spark, output_dir))
 
 
 def quality_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,9 +374,7 @@ def churn_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     features = pn.feature_panel(t.panel, t.restaurants, t.orders, t.tickets)
-    if output_dir:
-        return sinks.write_keyed(features, output_dir, "feature_panel", ["restaurant_id"], ["restaurant_id", "month"])
-    return features
+    return sinks.store_keyed(features, f"{_folder(spark, output_dir)}/feature_panel", ["restaurant_id"], ["restaurant_id", "month"])
 
 
 def _features(t: Tables) -> DataFrame:
@@ -401,10 +407,7 @@ def group_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    exp = _experiment(Tables(spark, data_dir))
-    if output_dir:
-        return sinks.write_table(exp, output_dir, "experiment")
-    return exp
+    return sinks.store_table(_experiment(Tables(spark, data_dir)), f"{_folder(spark, output_dir)}/experiment")
 
 
 def primary_result(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,6 +427,11 @@ def targeting_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.targeting_rules(t.restaurants, t.spells, t.campaigns)
 
 
+def campaign_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return st.campaign_effect(ex.targeting_rules(t.restaurants, t.spells, t.campaigns), t.assignments, t.spells, t.campaigns)
+
+
 def experiment_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.experiment_measures(_experiment(Tables(spark, data_dir)))
 
@@ -547,7 +555,7 @@ def naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gmv_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return ml.gmv_forecast(_regression_rows(Tables(spark, data_dir)), output_dir)
+    return ml.gmv_forecast(_regression_rows(Tables(spark, data_dir)), _folder(spark, output_dir))
 
 
 def gmv_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -562,7 +570,7 @@ def gmv_outlook(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     t = Tables(spark, data_dir)
     features = materialise(_features(t))
-    path = f"{output_dir or shared_run_folder(spark, 'models')}/gmv_outlook_model"
+    path = f"{_folder(spark, output_dir)}/gmv_outlook_model"
     fits.fit_linear(ml.regression_rows(features, t.restaurants), ml.LINEAR_NUMBERS, ml.LINEAR_CATEGORIES).save(spark, path)
     return ml.gmv_outlook(fits.load_model(spark, path), features, t.restaurants, t.period)
 
@@ -572,7 +580,7 @@ def time_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return ml.churn_model(_churn_rows(Tables(spark, data_dir)), output_dir)
+    return ml.churn_model(_churn_rows(Tables(spark, data_dir)), _folder(spark, output_dir))
 
 
 def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -601,7 +609,7 @@ def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return ml.kmeans_segments(segment_features(spark, data_dir), output_dir=output_dir)
+    return ml.kmeans_segments(segment_features(spark, data_dir), output_dir=_folder(spark, output_dir))
 
 
 def segment_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -624,29 +632,22 @@ def at_risk_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ exports
 
 
-#: The result tables that reporting tools read, from data checks to the experiment.
-EXPORTED = (
-    overlapping_spell_months, table_profile, quality_rule_violations,
-    order_value_bands, market_and_channel, monthly_volume, order_quality, top_accounts, weekday_effect, weekday_by_market,
-    campaign_coverage, churn_reasons, customer_profile, inactive_customers, support_and_churn, churn_by_plan,
-    first_order_by_market, market_ranking, monthly_growth, pareto_concentration, account_trend, top_share,
-    gmv_ytd, gmv_prior_year, gmv_rolling_3m,
-    churn_and_nrr, executive_summary, metrics_by_plan, monthly_mrr_and_customers, mrr_movement, total_revenue, key_metrics,
-    long_term_retention, retention_matrix, survival_by_market,
-    day_90_retention, difference_and_uplift, group_balance, primary_result, targeting_rules, experiment_report,
-)
+def named_results() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every report of this module: all jobs that need nothing but a session and a data folder."""
+    jobs = {name: job for name, job in globals().items() if inspect.isfunction(job) and job.__module__ == __name__}
+    return {name: job for name, job in jobs.items() if name[0] != "_" and list(inspect.signature(job).parameters) == ["spark", "data_dir"]}
 
 
-def export_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every table of ``EXPORTED`` to CSV and JSON under ``output_dir``.
+def export_results(spark: SparkSession, data_dir: str, output_dir: str | None = None, names: Sequence[str] | None = None) -> DataFrame:
+    """Write all ``named_results``, or those in ``names``, to CSV and JSON in a new folder ``output_dir``.
 
-    Without ``output_dir`` the files go to a new ``exports/<run id>`` folder
-    under the session's shared checkpoint folder (``spark.checkpoint.dir``),
-    so every executor writes to storage the whole cluster sees.
+    Without ``output_dir`` it is made under the session's shared checkpoint folder, so every
+    executor writes to storage the whole cluster sees. The raw rows are cleaned once for all.
     """
-    if output_dir is None:
-        output_dir = shared_run_folder(spark, "exports")
-    reports = {report.__name__: report(spark, data_dir) for report in EXPORTED}
+    output_dir = output_dir or shared_run_folder(spark, "exports")
+    clean_dir = f"{output_dir}/clean"
+    layer.build_clean_layer(spark, data_dir, clean_dir)
+    reports = {name: partial(job, spark, clean_dir) for name, job in named_results().items() if names is None or name in names}
     return sinks.export_results(reports, output_dir)
 
 

@@ -122,6 +122,24 @@ class Flagged:
         )
 
 
+def cleaning_counts(flagged: Flagged) -> list[Column]:
+    """Aggregates over all raw rows: read, dropped as duplicates and quarantined.
+
+    For orders also the completed ones among the clean, and the distinct raw status texts, which
+    are a few codes in a few spellings.
+    """
+    bad = F.col(REASON_COL).isNotNull()
+    counts = [
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count_if(~flagged.kept).alias("rows_duplicate"),
+        F.count_if(flagged.kept & bad).alias("rows_quarantined"),
+    ]
+    if "is_completed" in flagged.clean_columns:
+        counts.append(F.count_if(flagged.kept & ~bad & (F.col("is_completed") == 1)).alias("completed"))
+        counts.append(F.collect_set("raw_order_status").alias("statuses"))
+    return counts
+
+
 def _raw(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).alias(f"raw_{c}") for c in columns]
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spanmetrics.functions.dates import date_lit
 from spanmetrics.operators.sums import array_sum, matrix
+from spanmetrics.sources.sinks import read_stored, store_table
 
 #: Directions in which the training rows vary less than this take no part in a fit.
 SMALLEST = 1e-10
@@ -130,14 +131,14 @@ class LinearModel:
         return F.aggregate(weighted, F.lit(self.intercept), lambda total, x: total + x)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a table with one row a term; a model saved there before is replaced."""
+        """Store the model under ``path`` as a table with one row a term; ``load_model`` reads the last one."""
         rows = [(i, t.column, t.level, t.mean, t.scale, c) for i, (t, c) in enumerate(zip(self.terms, self.coefficients))]
         table = spark.createDataFrame([*rows, (-1, "intercept", None, 0.0, 1.0, self.intercept)], "place int, column string, level string, mean double, scale double, coefficient double")
-        table.coalesce(1).write.mode("overwrite").parquet(path)
+        store_table(table.coalesce(1), path)
 
 
 def load_model(spark: SparkSession, path: str) -> LinearModel:
-    first, *rows = spark.read.parquet(path).orderBy("place").collect()  # one row a term
+    first, *rows = read_stored(spark, path).orderBy("place").collect()  # one row a term
     return LinearModel(first["coefficient"], tuple(Term(r["column"], r["level"], r["mean"], r["scale"]) for r in rows), tuple(r["coefficient"] for r in rows))
 
 

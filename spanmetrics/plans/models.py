@@ -8,7 +8,6 @@ sets; the driver only handles those, never data rows.
 from __future__ import annotations
 
 import math
-import os
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,6 +24,8 @@ from spanmetrics.plans import fits, segments
 from spanmetrics.plans.orders import MONEY, ratio
 from spanmetrics.plans.recurring import one_row
 from spanmetrics.session import materialise
+from spanmetrics.sources.sinks import store_table
+from spanmetrics.sources.versions import new_folder, publish_next
 
 SPLIT_MONTH = date(2026, 5, 1)
 FILLED_RATIOS = ("activity_ratio", "orders_vs_peak", "trend_3m")
@@ -150,7 +151,7 @@ def gmv_forecast(rows: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Test-row predictions of a least-squares GMV model trained before the split month."""
     model = fits.fit_linear(rows.where("is_train"), LINEAR_NUMBERS, LINEAR_CATEGORIES)
     if output_dir:
-        model.save(rows.sparkSession, os.path.join(output_dir, "gmv_forecast_model"))
+        model.save(rows.sparkSession, f"{output_dir}/gmv_forecast_model")
     return rows.where("not is_train").select("restaurant_id", "month", F.col("label").cast(MONEY).alias("actual"), model.prediction.alias("prediction"))
 
 
@@ -225,7 +226,10 @@ def _scores(model: PipelineModel, designed: DataFrame) -> DataFrame:
 def churn_model(rows: DataFrame, output_dir: str | None = None) -> DataFrame:
     model, designed, _, _ = fit_churn_model(rows)
     if output_dir:
-        model.write().overwrite().save(os.path.join(output_dir, "churn_model"))
+        root = f"{output_dir}/churn_model"
+        path = f"{root}/{new_folder()}"
+        model.save(path)
+        publish_next(rows.sparkSession, root, {"model": path})
     return _scores(model, designed.where(~F.col("is_train"))).select("restaurant_id", "month", "label", "score")
 
 
@@ -427,7 +431,7 @@ def kmeans_segments(profiles: DataFrame, k: int = 4, starts: int = 10, output_di
             "segment_silhouettes": _silhouette_table(rows, found),
         }
         for name, table in tables.items():
-            table.coalesce(1).write.mode("overwrite").parquet(os.path.join(output_dir, name))
+            store_table(table.coalesce(1), f"{output_dir}/{name}")
     return segments.assign(rows, SEGMENT_COLUMNS, found[k]) if found else rows.select("restaurant_id", F.lit(0).alias("segment"))
 
 

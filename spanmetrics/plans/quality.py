@@ -11,59 +11,9 @@ from pyspark.sql import functions as F
 from spanmetrics.config import DEFAULT_PERIOD, MARKETS, ORDER_STATUSES, Period
 from spanmetrics.functions import text as tx
 from spanmetrics.functions.dates import date_lit, month_start
-from spanmetrics.operators.dedupe import RANK_COL
-from spanmetrics.plans import cleaning as cl
-from spanmetrics.plans.orders import ratio
 from spanmetrics.plans.recurring import one_row
 
 
-# ------------------------------------------------------------------ cleaning report
-
-
-def _report_row(name: str, flagged: cl.Flagged, extra=()) -> DataFrame:
-    kept = F.col(RANK_COL) == 1
-    bad = F.col(cl.REASON_COL).isNotNull()
-    counts = flagged.rows.agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(~kept).alias("rows_duplicate"),
-        F.count_if(kept & bad).alias("rows_quarantined"),
-        *extra,
-    )
-    return counts.select(
-        F.lit(name).alias("table_name"),
-        "rows_in",
-        "rows_duplicate",
-        "rows_quarantined",
-        (F.col("rows_in") - F.col("rows_duplicate") - F.col("rows_quarantined")).alias("rows_out"),
-        *(
-            [ratio("completed_kept", "clean_kept").alias("completed_share"), "distinct_statuses"]
-            if extra
-            else [F.lit(None).cast("double").alias("completed_share"), F.lit(None).cast("bigint").alias("distinct_statuses")]
-        ),
-    )
-
-
-def cleaning_report(
-    restaurants: cl.Flagged, subscriptions: cl.Flagged, orders: cl.Flagged,
-    tickets: cl.Flagged, assignments: cl.Flagged,
-) -> DataFrame:
-    """Rows read, dropped as duplicates, quarantined and kept, per cleaned table."""
-    clean = (F.col(RANK_COL) == 1) & F.col(cl.REASON_COL).isNull()
-    order_extra = (
-        F.count_if(clean & (F.col("is_completed") == 1)).alias("completed_kept"),
-        F.count_if(clean).alias("clean_kept"),
-        F.countDistinct("raw_order_status").alias("distinct_statuses"),
-    )
-    rows = [
-        _report_row("restaurants", restaurants),
-        _report_row("subscriptions", subscriptions),
-        _report_row("orders", orders, order_extra),
-        _report_row("tickets", tickets),
-        _report_row("assignments", assignments),
-    ]
-    return reduce(DataFrame.unionByName, rows)
-
-
 # ------------------------------------------------------------------ rule violations
 
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanmetrics.sources.versions import new_folder, publish, published_parts
+from spanmetrics.sources.versions import new_folder, publish_next, published_parts
 
 #: Fact table, its column, dimension table, and the column that holds the key there.
 RELATIONSHIPS = (
@@ -30,8 +30,7 @@ def publish_star(spark: SparkSession, tables: Mapping[str, DataFrame], root: str
     for name, table in tables.items():
         writer = table.write.partitionBy("order_month") if name == "fact_order" else table.write
         writer.parquet(f"{root}/{folder}/{name}")
-    last = published_parts(spark, root)
-    publish(spark, root, last[0] + 1 if last else 0, {name: f"{root}/{folder}/{name}" for name in tables})
+    publish_next(spark, root, {name: f"{root}/{folder}/{name}" for name in tables})
     return read_star(spark, root)
 
 

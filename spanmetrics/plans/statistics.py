@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanmetrics.functions import distributions as dist
@@ -204,16 +204,41 @@ def proportion_ztest(exp: DataFrame) -> DataFrame:
             ).select(F.lit(flag).alias("flag"), "*")
         )
     counts = reduce(DataFrame.unionByName, rows)
-    rc = F.try_divide(F.col("successes_control").cast("double"), F.col("n_control"))
-    rt = F.try_divide(F.col("successes_treatment").cast("double"), F.col("n_treatment"))
-    p0 = F.try_divide(
-        (F.col("successes_control") + F.col("successes_treatment")).cast("double"),
-        F.col("n_control") + F.col("n_treatment"),
+    difference, z = _two_proportions("successes_treatment", "n_treatment", "successes_control", "n_control")
+    return counts.select("*", difference.alias("diff_pp"), z.alias("z")).withColumn("p", dist.normal_p(F.col("z")))
+
+
+def _two_proportions(successes: str, size: str, other_successes: str, other_size: str) -> tuple[Column, Column]:
+    """Percentage points between two rates, and their pooled z; null where a group is empty or all are alike."""
+    k, n, m, o = map(F.col, (successes, size, other_successes, other_size))
+    rate, other = F.try_divide(k.cast("double"), n), F.try_divide(m.cast("double"), o)
+    pooled = F.try_divide((k + m).cast("double"), n + o)
+    apart = (n > 0) & (o > 0) & (pooled > 0) & (pooled < 1)
+    z = F.when(apart, (rate - other) / F.sqrt(pooled * (1 - pooled) * (1.0 / n + 1.0 / o)))
+    return F.lit(100.0) * (rate - other), z
+
+
+def campaign_effect(eligible: DataFrame, assignments: DataFrame, spells: DataFrame, campaigns: DataFrame, days: int = 90) -> DataFrame:
+    """Accounts on a plan ``days`` after a campaign's end: those it targeted against eligible ones left out.
+
+    Assigned accounts that are not eligible play no part, nor do campaigns without a readable end.
+    """
+    ends = campaigns.where(F.col("end_date").isNotNull()).select("campaign_id", F.date_add("end_date", days).alias("check_day"))
+    targeted = assignments.select("campaign_id", "restaurant_id").distinct().withColumn("targeted", F.lit(True))
+    accounts = eligible.select("campaign_id", "restaurant_id").distinct().join(ends, "campaign_id").join(targeted, ["campaign_id", "restaurant_id"], "left")
+    active = (
+        accounts.select("campaign_id", "restaurant_id", "check_day").join(spells.select("restaurant_id", "start_date", "end_date"), "restaurant_id")
+        .where("start_date <= check_day and (end_date is null or end_date >= check_day)")
+        .select("campaign_id", "restaurant_id").distinct().withColumn("active", F.lit(True))
     )
-    ok = (F.col("n_control") > 0) & (F.col("n_treatment") > 0) & (p0 > 0) & (p0 < 1)
-    z = F.when(ok, (rt - rc) / F.sqrt(p0 * (1 - p0) * (1.0 / F.col("n_treatment") + 1.0 / F.col("n_control"))))
-    out = counts.select("*", (F.lit(100.0) * (rt - rc)).alias("diff_pp"), z.alias("z"))
-    return out.withColumn("p", dist.normal_p(F.col("z")))
+    counts = accounts.join(active, ["campaign_id", "restaurant_id"], "left").groupBy("campaign_id").agg(
+        F.count("targeted").alias("targeted_accounts"),
+        F.count_if(F.expr("targeted and active")).alias("targeted_active"),
+        F.count_if(F.expr("targeted is null")).alias("held_out_accounts"),
+        F.count_if(F.expr("targeted is null and active")).alias("held_out_active"),
+    )
+    difference, z = _two_proportions("targeted_active", "targeted_accounts", "held_out_active", "held_out_accounts")
+    return counts.select("*", difference.alias("diff_pp"), z.alias("z")).withColumn("p", dist.normal_p(F.col("z"))).drop("z")
 
 
 def ols_unadjusted(exp: DataFrame, metric: str = "orders_30d") -> DataFrame:

@@ -1,6 +1,7 @@
 """The clean tables of one data folder, built lazily from its raw extracts.
 
-``Tables(spark, data_dir)`` is what every report job starts from. Each
+``Tables(spark, data_dir)`` is what every report job starts from; ``data_dir`` holds the raw
+extracts, or a clean layer that was stored from them (``layer``). Each
 property is a lazy DataFrame; nothing runs until a report acts on it, and a
 report that touches only orders never scans spells. Within one report the
 same property returns the same DataFrame object, so Spark reuses its
@@ -17,17 +18,34 @@ from pyspark.sql import functions as F
 from spanmetrics.config import DEFAULT_PERIOD, Period
 from spanmetrics.operators import spells as sp
 from spanmetrics.plans import cleaning as cl
+from spanmetrics.sources import sinks
 from spanmetrics.sources.raw import read_raw
+from spanmetrics.sources.versions import published_parts
 
 
 class Tables:
     def __init__(self, spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD):
         self.spark = spark
-        self.data_dir = data_dir
+        self.stored = (published_parts(spark, data_dir) or (0, {}))[1]
+        self.raw_dir = self.stored.get("raw", data_dir)
         self.period = period
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.data_dir, name)
+        return read_raw(self.spark, self.raw_dir, name)
+
+    def flagged(self) -> dict[str, cl.Flagged]:
+        """All cleaned tables by the names under which a clean layer holds them."""
+        return {
+            "restaurants": self.flagged_restaurants,
+            "subscriptions": self.flagged_subscriptions,
+            "orders": self.flagged_orders,
+            "tickets": self.flagged_tickets,
+            "assignments": self.flagged_assignments,
+        }
+
+    def _clean(self, name: str) -> DataFrame:
+        flagged = self.flagged()[name]
+        return sinks.read_clean(flagged, self.stored[name]) if name in self.stored else flagged.clean
 
     # flagged (all raw rows, ranked and checked)
     @cached_property
@@ -53,7 +71,7 @@ class Tables:
     # clean tables
     @cached_property
     def orders(self) -> DataFrame:
-        return self.flagged_orders.clean
+        return self._clean("orders")
 
     @cached_property
     def completed_orders(self) -> DataFrame:
@@ -61,19 +79,19 @@ class Tables:
 
     @cached_property
     def restaurants(self) -> DataFrame:
-        return self.flagged_restaurants.clean
+        return self._clean("restaurants")
 
     @cached_property
     def spells(self) -> DataFrame:
-        return self.flagged_subscriptions.clean
+        return self._clean("subscriptions")
 
     @cached_property
     def tickets(self) -> DataFrame:
-        return self.flagged_tickets.clean
+        return self._clean("tickets")
 
     @cached_property
     def assignments(self) -> DataFrame:
-        return self.flagged_assignments.clean
+        return self._clean("assignments")
 
     @cached_property
     def plans(self) -> DataFrame:

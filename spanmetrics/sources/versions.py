@@ -28,19 +28,24 @@ def published_parts(spark: SparkSession, root: str, below: int | None = None) ->
 
     Of a version that was published again, as after a replay, the last one counts.
     """
-    try:
-        published = spark.read.schema(PUBLISHED).parquet(f"{root}/published")
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error):
-            return None
-        raise
+    listed = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/published")
+    if not listed.getFileSystem(spark._jsc.hadoopConfiguration()).exists(listed):
+        return None
+    published = spark.read.schema(PUBLISHED).parquet(f"{root}/published")
     if below is not None:
         published = published.where(F.col("version") < below)
     found = published.orderBy(F.desc("version"), F.desc("published_at")).first()
-    return found and (found["version"], {name: f"{root}/{folder}" for name, folder in found["parts"].items()})
+    here = lambda folder: folder if folder.startswith("/") or "://" in folder else f"{root}/{folder}"
+    return found and (found["version"], {name: here(folder) for name, folder in found["parts"].items()})
 
 
 def publish(spark: SparkSession, root: str, version: int, parts: dict[str, str]) -> None:
-    """List ``parts`` (name and path under ``root``) as ``version``, in one small file."""
+    """List ``parts`` (name and path, under ``root`` or elsewhere) as ``version``, in one small file."""
     row = (version, {name: path.removeprefix(f"{root}/") for name, path in parts.items()}, time.time())
     spark.createDataFrame([row], PUBLISHED).coalesce(1).write.mode("append").parquet(f"{root}/published")
+
+
+def publish_next(spark: SparkSession, root: str, parts: dict[str, str]) -> None:
+    """List ``parts`` as the version after the last one."""
+    last = published_parts(spark, root)
+    publish(spark, root, last[0] + 1 if last else 0, parts)

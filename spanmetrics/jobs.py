@@ -119,6 +119,16 @@ def gmv_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.gmv_restatements(Tables(spark, data_dir).raw("order_raw"))
 
 
+def gmv_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return od.gmv_drivers(t.completed_orders, t.restaurants)
+
+
+def account_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return rs.account_invoices(t.raw("order_raw"), t.spell_months, t.plans, t.period)
+
+
 # ------------------------------------------------------------------ recurring revenue
 
 
@@ -448,6 +458,11 @@ def welch_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.welch_test(_experiment(Tables(spark, data_dir)))
 
 
+def uplift_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return st.uplift_over_time(_experiment(t), t.completed_orders, t.period)
+
+
 def mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.mann_whitney(_experiment(Tables(spark, data_dir)))
 

@@ -83,7 +83,7 @@ def products_by_month(rows: DataFrame, terms: Sequence[Term], months: Sequence[d
     return array_sum(_with_features(rows, terms, months), work, shape)
 
 
-def _free(history: np.ndarray, terms: Sequence[Term]) -> np.ndarray:
+def takes_part(history: np.ndarray, terms: Sequence[Term]) -> np.ndarray:
     """Which of 1 and the terms take part in a fit on ``history``: all but each category's first level seen there."""
     out, known = np.ones(len(terms) + 1, bool), set()
     for i, term in enumerate(terms, start=1):
@@ -102,7 +102,7 @@ def solve(products: np.ndarray, terms: Sequence[Term]) -> np.ndarray:
 
     The first level of every category, and levels that the training rows lack, get 0.
     """
-    free = _free(products, terms)
+    free = takes_part(products, terms)
     out = np.zeros(len(free))
     out[free] = np.linalg.lstsq(products[:-1, :-1][np.ix_(free, free)], products[:-1, -1][free], rcond=SMALLEST)[0]
     return out
@@ -170,7 +170,7 @@ def _own_scale(history: np.ndarray, terms: Sequence[Term]) -> np.ndarray:
     Numbers get the history's mean and deviation, and categories the levels that take part.
     """
     count = history[0, 0]
-    out = np.diag(_free(history, terms).astype(float))
+    out = np.diag(takes_part(history, terms).astype(float))
     for i, term in enumerate(terms, start=1):
         if term.level is None:
             mean = history[0, i] / count

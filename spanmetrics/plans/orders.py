@@ -57,6 +57,41 @@ def completed_by_account_month(completed: DataFrame) -> DataFrame:
     )
 
 
+def gmv_drivers(completed: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each month's change in GMV by market, split by what caused it.
+
+    Accounts with orders in this month and the one before change it by their number of orders, at
+    the earlier mean value, and by their mean order value. All others are new, returned or lost.
+    Months without completed orders count as 0, and accounts without a row have an UNKNOWN market.
+    """
+    monthly = completed_by_account_month(completed)
+    first = monthly.groupBy("restaurant_id").agg(F.min("month").alias("first_month"))
+    last = monthly.agg(F.max("month").alias("last_month"), F.lit(1).alias("one"))
+    none, money = F.lit(None), lambda x: F.coalesce(F.sum(x), F.lit(0)).cast(MONEY)
+    months = (
+        monthly.select("restaurant_id", "month", "orders", "gmv_eur", none.alias("before"), none.alias("gmv_before"))
+        .union(monthly.select("restaurant_id", F.add_months("month", 1), none, none, "orders", "gmv_eur"))
+        .groupBy("restaurant_id", "month")
+        .agg(*(F.max(c).alias(c) for c in ("orders", "gmv_eur", "before", "gmv_before")))
+        .withColumn("one", F.lit(1)).join(F.broadcast(last), "one").where("month <= last_month")  # one row
+        .join(first, "restaurant_id")
+        .join(accounts.select("restaurant_id", "market"), "restaurant_id", "left")
+    )
+    both = F.col("orders").isNotNull() & F.col("before").isNotNull()
+    mean_before = F.col("gmv_before").cast("double") / F.col("before")
+    is_new = F.col("month") == F.col("first_month")
+    total = lambda x: F.coalesce(F.sum(F.when(both, x)), F.lit(0.0))
+    return months.groupBy("month", F.coalesce("market", F.lit("UNKNOWN")).alias("market")).agg(
+        money("gmv_eur").alias("gmv_eur"),
+        (money("gmv_eur") - money("gmv_before")).cast(MONEY).alias("change_eur"),
+        money(F.when(is_new, F.col("gmv_eur"))).alias("new_eur"),
+        money(F.when(~is_new & F.col("before").isNull(), F.col("gmv_eur"))).alias("returned_eur"),
+        (-money(F.when(F.col("orders").isNull(), F.col("gmv_before")))).cast(MONEY).alias("lost_eur"),
+        total((F.col("orders") - F.col("before")) * mean_before).alias("volume_eur"),
+        total(F.col("gmv_eur").cast("double") - F.col("orders") * mean_before).alias("order_value_eur"),
+    )
+
+
 # ------------------------------------------------------------------ exploration
 
 

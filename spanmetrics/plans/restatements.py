@@ -10,10 +10,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanmetrics.config import DEFAULT_PERIOD, Period
+from spanmetrics.functions.dates import date_lit
+from spanmetrics.operators.spells import account_month_spells
 from spanmetrics.plans.cleaning import REASON_COL, order_columns
 from spanmetrics.plans.orders import MONEY
 
 
+def signed_versions(raw: DataFrame) -> DataFrame:
+    """Every readable order version that outlives its ``as_of``, once with sign 1 and once with -1.
+
+    ``raw`` holds raw order rows with ``as_of``, the first time at which a row is known. The
+    version counts from there, and no longer from the ``as_of`` of the one that replaces it.
+    ``value`` carries the sign, and is 0 for orders that are not completed.
+    """
+    parsed = order_columns()
+    history = Window.partitionBy("order_id").orderBy("loaded_at", F.col("status_text").asc_nulls_first())
+    lasting = (
+        raw.select(
+            "order_id", "loaded_at", "as_of", "restaurant_id", F.col("order_status").alias("status_text"),
+            parsed["order_month"].alias("month"),
+            parsed[REASON_COL].isNull().alias("readable"),
+            F.coalesce(parsed["is_completed"], F.lit(0)).alias("completed"),
+            parsed["net_order_value_eur"].alias("value"),
+        )
+        .withColumn("until", F.lead("as_of").over(history))
+        .where("readable and (until is null or until > as_of)")
+    )
+    event = lambda time, sign: F.struct(F.col(time).alias("as_of"), F.lit(sign).alias("sign"))
+    changes = lasting.withColumn("event", F.explode(F.array(event("as_of", 1), event("until", -1))))
+    signed = F.when(F.col("event.sign") > 0, F.col("value")).otherwise(-F.col("value"))
+    return changes.where("event.as_of is not null").select(
+        "month", "restaurant_id", F.col("event.as_of").alias("as_of"), (F.col("event.sign") * F.col("completed")).alias("orders"), signed.alias("value")
+    )
+
+
 def gmv_restatements(raw: DataFrame) -> DataFrame:
     """Completed orders and GMV of each order month as known after every load.
 
@@ -21,38 +52,15 @@ def gmv_restatements(raw: DataFrame) -> DataFrame:
     after which it has a readable order, of any status; ``restated_eur`` is the change of its
     GMV since the load before.
     """
-    finished = raw.groupBy("source_file").agg(F.max("loaded_at").alias("as_of"))
+    finished = raw.groupBy("source_file").agg(F.max("loaded_at").alias("finished"))
     # One row that holds one time for each source file.
-    loads = finished.agg(F.sort_array(F.collect_set("as_of")).alias("loads"), F.lit(1).alias("one"))
-
-    parsed = order_columns()
-    versions = raw.select(
-        "order_id", "loaded_at", F.col("order_status").alias("status_text"),
-        parsed["order_month"].alias("month"),
-        parsed[REASON_COL].isNull().alias("readable"),
-        parsed["is_completed"].alias("completed"),
-        parsed["net_order_value_eur"].alias("value"),
-        F.lit(1).alias("one"),
-    )
-    as_of = F.expr("filter(loads, x -> x >= loaded_at)[0]")
-    timed = versions.join(F.broadcast(loads), "one").withColumn("as_of", as_of).drop("loads", "one")
-    history = Window.partitionBy("order_id").orderBy("loaded_at", F.col("status_text").asc_nulls_first())
-    lasting = timed.withColumn("until", F.lead("as_of").over(history)).where("readable and (until is null or until > as_of)")
-
-    event = lambda time, sign: F.struct(F.col(time).alias("as_of"), F.lit(sign).alias("sign"))
-    changes = (
-        lasting.select("month", "completed", "value", F.explode(F.array(event("as_of", 1), event("until", -1))).alias("event"))
-        .where("event.as_of is not null")
-        .groupBy("month", "event.as_of")
-        .agg(
-            F.sum(F.col("event.sign") * F.coalesce("completed", F.lit(0))).alias("orders"),
-            F.sum(F.when(F.col("event.sign") > 0, F.col("value")).otherwise(-F.col("value"))).alias("value"),
-        )
-    )
+    loads = F.broadcast(finished.agg(F.sort_array(F.collect_set("finished")).alias("loads"), F.lit(1).alias("one")))
+    timed = raw.withColumn("one", F.lit(1)).join(loads, "one").withColumn("as_of", F.expr("filter(loads, x -> x >= loaded_at)[0]"))
+    changes = signed_versions(timed).groupBy("month", "as_of").agg(F.sum("orders").alias("orders"), F.sum("value").alias("value"))
     # From here on there is one row for each month and load at most. A month's first change is its first order.
     listed = (
         changes.groupBy("month").agg(F.min("as_of").alias("first"), F.lit(1).alias("one"))
-        .join(F.broadcast(loads), "one")
+        .join(loads, "one")
         .select("month", F.explode(F.expr("filter(loads, x -> x >= first)")).alias("as_of"))
     )
     so_far = Window.partitionBy("month").orderBy("as_of").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -66,6 +74,41 @@ def gmv_restatements(raw: DataFrame) -> DataFrame:
     )
 
 
+def account_invoices(raw: DataFrame, active: DataFrame, plans: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Monthly bills: subscription, commission on the month's orders, and corrections of earlier bills.
+
+    A month is billed at the start of the 2nd of the next one, from the orders loaded before. An
+    order that is late, refunded or cancelled changes the value of a month already billed; the
+    next bill corrects the commission on it, at that month's rate. ``active`` are spell-months;
+    orders of months without one are not billed.
+    """
+    billed_with = F.trunc(F.col("loaded_at") - F.expr("interval 1 day"), "month")
+    rates = plans.select("plan_id", F.col("commission_rate").alias("rate")).dropDuplicates(["plan_id"])
+    billable = account_month_spells(active).join(rates, "plan_id", "left").select(
+        "restaurant_id", "month", "mrr_eur", F.coalesce("rate", F.lit(0.0)).alias("rate")
+    )
+    changes = (
+        signed_versions(raw.withColumn("as_of", billed_with))
+        .groupBy("restaurant_id", "month", F.greatest("as_of", "month").alias("bill"))
+        .agg(F.sum("value").alias("value"))
+        .where((F.col("value") != 0) & (F.col("bill") <= date_lit(period.last_month)))
+        .join(billable.select("restaurant_id", "month", "rate"), ["restaurant_id", "month"])
+    )
+    amount, own = F.col("rate") * F.col("value").cast("double"), F.col("month") == F.col("bill")
+    zero = F.lit(0.0)
+    commissions = changes.select(
+        F.col("bill").alias("month"), "restaurant_id", F.lit(0).cast(MONEY).alias("subscription_eur"),
+        F.when(own, amount).otherwise(zero).alias("commission_eur"), F.when(own, zero).otherwise(amount).alias("corrections_eur"),
+    )
+    subscriptions = billable.select("month", "restaurant_id", F.col("mrr_eur").cast(MONEY).alias("subscription_eur"), zero.alias("commission_eur"), zero.alias("corrections_eur"))
+    parts = ("subscription_eur", "commission_eur", "corrections_eur")
+    bills = subscriptions.unionByName(commissions).groupBy("month", "restaurant_id").agg(*(F.sum(p).alias(p) for p in parts))
+    return bills.select(
+        "month", "restaurant_id", F.coalesce("subscription_eur", F.lit(0)).cast(MONEY).alias("subscription_eur"), "commission_eur", "corrections_eur",
+        (F.coalesce("subscription_eur", F.lit(0)).cast("double") + F.col("commission_eur") + F.col("corrections_eur")).alias("total_eur"),
+    )
+
+
 # DuckDB statement of the same report: for every load, clean the orders loaded until then.
 GMV_RESTATEMENTS_SQL = """
 WITH loads AS (

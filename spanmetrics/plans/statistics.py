@@ -13,9 +13,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanmetrics.config import DEFAULT_PERIOD, Period
 from spanmetrics.functions import distributions as dist
+from spanmetrics.functions.dates import date_lit
 from spanmetrics.operators.ranking import global_positions
+from spanmetrics.operators.sums import array_sum, matrix
 from spanmetrics.plans.experiment import ARMS
+from spanmetrics.plans.fits import Term, find_terms, takes_part
 
 METRICS = ("orders_30d", "gmv_30d", "tickets_30d")
 Z_975 = 1.959964
@@ -105,9 +109,9 @@ def covariate_balance(
     )
 
 
-def welch_test(exp: DataFrame, metrics=METRICS, segments: bool = True) -> DataFrame:
-    long = _long(_complete(exp), metrics, segments)
-    agg = long.groupBy("segment", "metric").agg(
+def _welch(long: DataFrame, *groups: str) -> DataFrame:
+    """Welch statistics of ``value`` between the arms in every group; null where an arm is too small."""
+    agg = long.groupBy(*groups).agg(
         F.count(F.when(F.col("arm") == ARMS[0], 1)).alias("n_control"),
         F.count(F.when(F.col("arm") == ARMS[1], 1)).alias("n_treatment"),
         _by_arm(F.avg, ARMS[0]).alias("mean_control"),
@@ -131,7 +135,7 @@ def welch_test(exp: DataFrame, metrics=METRICS, segments: bool = True) -> DataFr
     )
     crit = dist.t_quantile_col(0.975, F.col("df"))
     return stats.select(
-        "segment", "metric", "n_control", "n_treatment", "mean_control", "mean_treatment", "sd_control",
+        *groups, "n_control", "n_treatment", "mean_control", "mean_treatment", "sd_control",
         "sd_treatment", "diff", "uplift_pct", "se", "t", "df",
         (F.col("diff") - crit * F.col("se")).alias("ci_low"),
         (F.col("diff") + crit * F.col("se")).alias("ci_high"),
@@ -139,6 +143,33 @@ def welch_test(exp: DataFrame, metrics=METRICS, segments: bool = True) -> DataFr
     )
 
 
+def welch_test(exp: DataFrame, metrics=METRICS, segments: bool = True) -> DataFrame:
+    return _welch(_long(_complete(exp), metrics, segments), "segment", "metric")
+
+
+def uplift_over_time(exp: DataFrame, completed: DataFrame, period: Period = DEFAULT_PERIOD, days: int = 30) -> DataFrame:
+    """Orders of both arms in every stretch of ``days`` since signup that ends by the cutoff.
+
+    An account counts in all of its stretches, with 0 orders where it has none.
+    """
+    arms = exp.select("restaurant_id", F.col("assignment_group").alias("arm"), "signup_date")
+    last = F.floor((F.datediff(date_lit(period.cutoff), "signup_date") + 1) / days).cast("int") - 1
+    stretches = arms.where(last >= 0).select("restaurant_id", "arm", F.explode(F.sequence(F.lit(0), last)).alias("period"))
+    ordered = (
+        completed.groupBy("restaurant_id", "order_date").agg(F.count("*").alias("n"))
+        .join(arms, "restaurant_id").where("order_date >= signup_date")
+        .groupBy("restaurant_id", F.floor(F.datediff("order_date", "signup_date") / days).cast("int").alias("period"))
+        .agg(F.sum("n").alias("orders"))
+    )
+    value = F.coalesce("orders", F.lit(0)).cast("double").alias("value")
+    tested = _welch(stretches.join(ordered, ["restaurant_id", "period"], "left").select("period", "arm", value), "period")
+    diff = F.col("mean_treatment") - F.col("mean_control")
+    return tested.select(
+        "period", "n_control", "n_treatment", "mean_control", "mean_treatment", diff.alias("diff"),
+        (100 * F.try_divide(diff, F.col("mean_control"))).alias("uplift_pct"), "ci_low", "ci_high", "p",
+    )
+
+
 def mann_whitney(exp: DataFrame, metric: str = "orders_30d") -> DataFrame:
     """Rank-sum test with mid-ranks for ties, from a table of distinct values."""
     values = (
@@ -281,70 +312,47 @@ def ols_adjusted(
 ) -> DataFrame:
     """OLS with dummies and an HC3 interval for the treatment effect, in two passes.
 
-    Pass 1 aggregates the Gram matrix X'X and X'y; the k x k solve runs on
-    the driver (k is bounded by the number of category levels). Pass 2
-    aggregates the HC3 sandwich term for the treatment coefficient and the
-    residual sum of squares with the inverse as literals.
+    The first pass sums the products of all columns, the second the squared residuals and the
+    HC3 term of the treatment. Where the columns use up all rows there is no interval.
     """
-    spark = exp.sparkSession
-    rows = _complete(exp).select(
-        F.log1p(F.col(metric).cast("double")).alias("y"),
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in numeric],
-        *[F.coalesce(F.col(c).cast("string"), F.lit("null")).alias(c) for c in categorical],
-    )
-    level_rows = rows.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).alias("level")) for c in categorical])).alias("v")
-    ).select("v.*").distinct().collect()
-    names = ["intercept", *numeric]
-    exprs = [F.lit(1.0), *[F.col(c) for c in numeric]]
-    for c in categorical:
-        levels = sorted(r["level"] for r in level_rows if r["variable"] == c)
-        for level in levels[1:]:
-            names.append(f"{c}={level}")
-            exprs.append((F.col(c) == level).cast("double"))
-    x = rows.select("y", *[e.alias(f"x{i}") for i, e in enumerate(exprs)])
-    k = len(names)
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    gram_row = x.agg(
-        *[F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"g{i}_{j}") for i, j in pairs],
-        *[F.sum(F.col(f"x{i}") * F.col("y")).alias(f"b{i}") for i in range(k)],
-        F.sum("y").alias("sy"), F.sum(F.col("y") ** 2).alias("syy"), F.count(F.lit(1)).alias("n"),
-    ).collect()[0]
-    schema = "term string, coef double, se double, effect_pct double, ci_low double, ci_high double, p double, r2 double"
-    n = gram_row["n"]
-    if not n:
-        return spark.createDataFrame([("treat", None, None, None, None, None, None, None)], schema)
-    g = np.zeros((k, k))
-    for i, j in pairs:
-        g[i, j] = g[j, i] = gram_row[f"g{i}_{j}"] or 0.0
-    b = np.array([gram_row[f"b{i}"] or 0.0 for i in range(k)])
-    keep = _independent_columns(g)
-    gk = g[np.ix_(keep, keep)]
-    inv = np.linalg.inv(gk)
-    beta = inv @ b[keep]
-    t_idx = keep.index(1) if 1 in keep else None
-    xs = [F.col(f"x{i}") for i in keep]
-    fitted = reduce(lambda a, c: a + c, [F.lit(float(beta[a])) * xs[a] for a in range(len(keep))])
-    resid = F.col("y") - fitted
-    z = [reduce(lambda a, c: a + c, [F.lit(float(inv[r, s])) * xs[s] for s in range(len(keep))]) for r in range(len(keep))]
-    h = reduce(lambda a, c: a + c, [xs[r] * z[r] for r in range(len(keep))])
-    terms = [F.sum(resid**2).alias("sse")]
-    if t_idx is not None:
-        terms.append(F.sum(F.coalesce(F.try_divide(z[t_idx] ** 2 * resid**2, (1 - h) ** 2), F.lit(0.0))).alias("meat"))
-    second = x.agg(*terms).collect()[0]
-    sst = gram_row["syy"] - gram_row["sy"] ** 2 / n
-    r2 = 1.0 - second["sse"] / sst if sst > 0 else None
-    if t_idx is None:
-        return spark.createDataFrame([("treat", None, None, None, None, None, None, r2)], schema)
-    coef = float(beta[t_idx])
-    se = float(np.sqrt(second["meat"]))
-    zstat = coef / se if se > 0 else None
-    result = [(
-        "treat", coef, se, 100.0 * (np.exp(coef) - 1), 100.0 * (np.exp(coef - Z_975 * se) - 1),
-        100.0 * (np.exp(coef + Z_975 * se) - 1),
-        dist.normal_two_sided_p(zstat) if zstat is not None else None, r2,
-    )]
-    return spark.createDataFrame([tuple(None if v is None else float(v) if i else v for i, v in enumerate(result[0]))], schema)
+    base = _complete(exp)
+    terms = [Term(c) for c in numeric] + [t for t in find_terms(base, (), categorical)]
+    x = F.array(F.lit(1.0), *(t.value for t in terms), F.log1p(F.col(metric).cast("double"))).alias("x")
+    rows = base.select(x)
+
+    def products(batch) -> np.ndarray:
+        values = matrix(batch, "x")
+        return values.T @ values
+
+    gram = array_sum(rows, products, (len(terms) + 2, len(terms) + 2))
+    n = gram[0, 0]
+    free = np.flatnonzero(takes_part(gram, terms)) if n else []
+    keep = [free[i] for i in _independent_columns(gram[np.ix_(free, free)])] if n else []
+    sst = gram[-1, -1] - gram[0, -1] ** 2 / n if n else 0.0
+    result = dict.fromkeys(("coef", "se", "effect_pct", "ci_low", "ci_high", "p", "r2"))
+    if n:
+        inverse = np.linalg.inv(gram[np.ix_(keep, keep)])
+        beta = inverse @ gram[keep, -1]
+        at = keep.index(1) if 1 in keep else None
+
+        def errors(batch) -> np.ndarray:
+            values = matrix(batch, "x")
+            own, z = values[:, keep], values[:, keep] @ inverse
+            residual, room = values[:, -1] - own @ beta, 1 - (own * z).sum(axis=1)
+            # A row that alone decides a coefficient has no residual and adds nothing.
+            meat = np.where(room > 1e-9, z[:, at or 0] * residual / np.maximum(room, 1e-9), 0) ** 2
+            return np.array([(residual**2).sum(), meat.sum()])
+
+        sse, meat = array_sum(rows, errors, (2,))
+        result["r2"] = 1 - sse / sst if sst > 0 else None
+        if at is not None:
+            coef, se = beta[at], np.sqrt(meat)
+            result |= {"coef": coef, "effect_pct": 100 * np.expm1(coef)}
+            if n > len(keep):
+                ends = (100 * np.expm1(coef + side * Z_975 * se) for side in (-1, 1))
+                result |= {"se": se, "p": dist.normal_two_sided_p(coef / se) if se > 0 else None} | dict(zip(("ci_low", "ci_high"), ends))
+    values = (None if v is None else float(v) for v in result.values())
+    return exp.sparkSession.createDataFrame([("treat", *values)], "term string, " + ", ".join(f"{name} double" for name in result))
 
 
 def _independent_columns(gram: np.ndarray, tol: float = 1e-9) -> list[int]:
@@ -356,7 +364,7 @@ def _independent_columns(gram: np.ndarray, tol: float = 1e-9) -> list[int]:
         if keep:
             s = gram[np.ix_(keep, keep)]
             c = gram[np.ix_(keep, [j])]
-            resid = gram[j, j] - float(c.T @ np.linalg.solve(s, c))
+            resid = gram[j, j] - (c.T @ np.linalg.solve(s, c)).item()
         else:
             resid = gram[j, j]
         if resid > tol * max(gram[j, j], 1.0):

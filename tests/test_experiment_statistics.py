@@ -6,9 +6,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spanmetrics import jobs
 from spanmetrics.functions import distributions as dist
+from spanmetrics.plans import statistics
 
 METRICS = ["orders_30d", "gmv_30d", "tickets_30d"]
 
@@ -49,3 +51,32 @@ def test_tail_functions_known_values():
     assert math.isclose(dist.t_quantile(0.975, 10), 2.228138852, rel_tol=1e-6)
     assert math.isclose(dist.chi2_sf_1df(3.841458821), 0.05, rel_tol=1e-6)
     assert np.isfinite(dist.t_two_sided_p(0.0, 3.5))
+
+
+def _adjusted(spark, rows):
+    columns = "treat int, is_chain int, market string, orders_30d long, complete_30d int"
+    table = spark.createDataFrame([(*row, 1) for row in rows], columns).withColumn("city_size", F.lit("metro"))
+    return statistics.ols_adjusted(table, categorical=("market", "city_size")).first()
+
+
+def test_adjusted_effect_equals_numpy(spark):
+    draw = np.random.default_rng(9)
+    rows = [(int(t), int(c), str(m), int(n)) for t, c, m, n in zip(draw.integers(2, size=80), draw.integers(2, size=80), draw.choice(["DK", "SE", "UK"], 80), draw.poisson(20, 80))]
+    found = _adjusted(spark, [*rows, (1, 0, "alone", 50)])
+    rows.append((1, 0, "alone", 50))
+    x = np.array([[1, t, c, m == "SE", m == "UK", m == "alone"] for t, c, m, _ in rows], float)
+    y = np.log1p([r[3] for r in rows])
+    inverse = np.linalg.inv(x.T @ x)
+    residual = y - x @ inverse @ x.T @ y
+    room = 1 - np.einsum("ij,jk,ik->i", x, inverse, x)
+    z = (x @ inverse)[:-1, 1]  # the last row alone decides its market's coefficient
+    assert found.coef == pytest.approx((inverse @ x.T @ y)[1])
+    assert found.se == pytest.approx(np.sqrt(((z * residual[:-1] / room[:-1]) ** 2).sum()))
+    assert found.r2 == pytest.approx(1 - (residual**2).sum() / ((y - y.mean()) ** 2).sum())
+
+
+def test_no_interval_without_spare_rows(spark):
+    found = _adjusted(spark, [(0, 0, "DK", 3), (1, 0, "DK", 9), (1, 1, "SE", 4)])
+    assert found.coef == pytest.approx(np.log(10 / 4))
+    assert (found.se, found.ci_low, found.ci_high, found.p) == (None,) * 4
+    assert _adjusted(spark, [])[1:] == (None,) * 7

@@ -205,26 +205,16 @@ def targeting_rules(
     """Accounts eligible for the targeted campaigns, all of them (no sampling)."""
     ref_id, ref_from, ref_to = referral
     win_id, win_market, win_from, win_to = winback
-    referral_rows = accounts.where(
-        (F.col("signup_date") >= date_lit(ref_from)) & (F.col("signup_date") <= date_lit(ref_to))
-    ).select(F.lit(ref_id).alias("campaign_id"), "restaurant_id")
     latest_spell = spells.groupBy("restaurant_id").agg(
         F.max_by(F.struct("end_type", "end_date"), F.struct("start_date", "subscription_id")).alias("latest")
     )
-    winback_rows = (
-        accounts.where(F.col("market") == win_market)
-        .join(latest_spell, "restaurant_id")
-        .where(
-            (F.col("latest.end_type") == "churn")
-            & (F.col("latest.end_date") >= date_lit(win_from))
-            & (F.col("latest.end_date") <= date_lit(win_to))
-        )
-        .select(F.lit(win_id).alias("campaign_id"), "restaurant_id")
-    )
-    starts = campaigns.select("campaign_id", F.col("start_date").alias("eligible_from"))
+    signed_up = F.col("signup_date").between(date_lit(ref_from), date_lit(ref_to))
+    churned = (F.col("latest.end_type") == "churn") & F.col("latest.end_date").between(date_lit(win_from), date_lit(win_to))
+    eligible = F.array(F.when(signed_up, ref_id), F.when((F.col("market") == win_market) & churned, win_id))
     return (
-        referral_rows.unionByName(winback_rows)
-        .join(F.broadcast(starts), "campaign_id", "left")
+        accounts.join(latest_spell, "restaurant_id", "left")
+        .select("restaurant_id", F.explode(F.array_compact(eligible)).alias("campaign_id"))
+        .join(campaigns.select("campaign_id", F.col("start_date").alias("eligible_from")), "campaign_id", "left")
         .select("campaign_id", "restaurant_id", F.lit("targeted").alias("assignment_group"), "eligible_from")
     )
 

@@ -12,6 +12,8 @@ from spanmetrics.plans.tables import Tables
 from spanmetrics.sources import sinks
 from spanmetrics.sources.versions import new_folder, publish_next
 
+#: Settings of the caller's session that the writing session takes over.
+TAKEN_OVER = ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions")
 REPORT = "table_name string, rows_in long, rows_duplicate long, rows_quarantined long, rows_out long, completed_share double, distinct_statuses long"
 
 
@@ -20,7 +22,11 @@ def build_clean_layer(spark: SparkSession, data_dir: str, root: str) -> DataFram
 
     The report's counts are observed while the tables are written.
     """
-    t, folder = Tables(spark, data_dir), f"{root}/{new_folder()}"
+    # A session that has observed anything can't be sent to executors, which Spark's fitted models need.
+    writing = spark.newSession()
+    for name in TAKEN_OVER:
+        writing.conf.set(name, spark.conf.get(name))
+    t, folder = Tables(writing, data_dir), f"{root}/{new_folder()}"
     parts, report = {"raw": t.raw_dir}, []
     for name, flagged in t.flagged().items():
         counts, parts[name] = Observation(), f"{folder}/{name}"

@@ -186,7 +186,7 @@ def take_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     same = F.lit(True)
     for key in keys:
         same = same & F.col(f"d.{key}").eqNullSafe(F.col(f"m.{key}"))
-    sized = docs.withColumn("size", _size())
-    names = [F.col(f"d.`{x}`") for x in docs.columns]
-    found = sized.alias("d").join(taken.alias("m"), same).select(*names, F.explode(F.sequence(F.lit(1), F.col("m.copies").cast("int"))).alias("copy"))
-    return found.drop("copy")
+    # The rows travel whole, so their columns may have any names.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), "source", _size())
+    times = F.explode(F.sequence(F.lit(1), F.col("m.copies").cast("int"))).alias("time")
+    return rows.alias("d").join(taken.alias("m"), same).select("d.row", times).select("row.*")

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from spanmetrics.llm.mixing import mix_sources
+from spanmetrics.llm.mixing import mix_sources, take_mix
 
 
 def _targets(sizes: dict, weights=(3, 1, 2)) -> dict:
@@ -44,5 +44,15 @@ def test_mix_meets_targets(spark):
         assert abs(taken[source] - target) <= longest[source]
 
 
+def test_taken_rows_keep_all_columns(spark):
+    rows = [(i, "ab"[i % 2], "word " * (i % 7), 100 + i, f"copy {i}", i / 2, "x") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, size int, copy string, copies double, `a.b` string")
+    mixed = mix_sources(docs)
+    copies = {r.doc_id: r.copies for r in mixed.collect()}
+    taken = take_mix(docs, mixed)
+    assert taken.dtypes == docs.dtypes
+    assert sorted(map(tuple, taken.collect())) == sorted(row for row in rows for _ in range(copies[row[0]]))
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, source string, text string")).count() == 0

@@ -48,7 +48,7 @@ def experiment_assignments(assignments: DataFrame, campaigns: DataFrame, campaig
     if campaign_id:
         exp = exp.where(F.col("campaign_id") == campaign_id)
     # The campaign list is a fixed table of a few rows.
-    return assignments.join(F.broadcast(exp.select("campaign_id")), "campaign_id", "left_semi")
+    return assignments.join(exp.select("campaign_id"), "campaign_id", "left_semi")
 
 
 def group_balance(assignments: DataFrame, campaigns: DataFrame, accounts: DataFrame) -> DataFrame:

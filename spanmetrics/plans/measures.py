@@ -64,7 +64,7 @@ def order_measures_cube(orders: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def subscription_measures_cube(active: DataFrame, accounts: DataFrame, plans: DataFrame) -> DataFrame:
     rows = _with_market(active, accounts).join(
-        F.broadcast(plans.select("plan_id", "plan_name")), "plan_id", "left"
+        plans.select("plan_id", "plan_name"), "plan_id", "left"
     ).withColumn("plan_name", F.coalesce("plan_name", "plan_id"))
     sets = [["month", "market", "plan_name"], ["month", "market"], ["month", "plan_name"], ["month"]]
     agg = rows.groupingSets(sets, "month", "market", "plan_name").agg(

@@ -137,7 +137,7 @@ def orphan_orders(orders: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def orphan_spells(spells: DataFrame, plans: DataFrame, accounts: DataFrame) -> DataFrame:
-    unknown_plan = spells.join(F.broadcast(plans.select("plan_id")), "plan_id", "left_anti").agg(
+    unknown_plan = spells.join(plans.select("plan_id"), "plan_id", "left_anti").agg(
         F.count(F.lit(1)).alias("unknown_plan_rows")
     )
     unknown_account = spells.join(accounts.select("restaurant_id"), "restaurant_id", "left_anti").agg(

@@ -239,14 +239,11 @@ def reconcile_mrr_bridges(
 
 
 def total_revenue(active: DataFrame, plans: DataFrame, completed: DataFrame) -> DataFrame:
-    """MRR plus commission on completed GMV at each active account's plan rate.
-
-    The price list is a fixed table of a handful of rows, so it is broadcast.
-    """
+    """MRR plus commission on completed GMV at each active account's plan rate."""
     from spanmetrics.plans.orders import completed_by_account_month
 
     per_account = account_month_spells(active).join(
-        F.broadcast(plans.select("plan_id", "commission_rate")), "plan_id", "left"
+        plans.select("plan_id", "commission_rate"), "plan_id", "left"
     )
     gmv = completed_by_account_month(completed).select("restaurant_id", "month", F.col("gmv_eur").alias("gmv"))
     joined = per_account.join(gmv, ["restaurant_id", "month"], "left")

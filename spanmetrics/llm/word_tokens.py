@@ -25,7 +25,7 @@ from spanmetrics.llm.words import slices
 #: Words of up to this many symbols are merged together.
 SHORT = 63
 #: Bytes of words, and their number, that a task remembers with their ids.
-MOST_BYTES, MOST_WORDS = 16 << 20, 1 << 19
+MOST_BYTES, MOST_WORDS = 8 << 20, 1 << 18
 NO_RANK = np.int64(1) << 40
 BLANK = -1
 

@@ -38,6 +38,8 @@ LEVELS, TOKENS_A_LEVEL = 8, 8
 START_DEPTH = 2
 NODE_LIMIT = 400
 PIVOTS = 8
+#: Bytes of sets that a task copies to leaves at a time.
+COPIED_BYTES = 4 << 20
 _SEEDS = mix(powers(np.uint64(0xD1342543DE82EF95), LEVELS * TOKENS_A_LEVEL)) | np.uint64(1)
 
 
@@ -205,10 +207,13 @@ def _sets_by_leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         row = np.repeat(np.arange(batch.num_rows), n)
         raw = hashed.tobytes()
         own = [raw[8 * a : 8 * b] for a, b in zip(bounds, bounds[1:])]
-        for a in range(0, len(row), 2000):
-            part = row[a : a + 2000]
+        # A long document in many leaves is copied for each, so the bytes of a batch are bounded, not its rows.
+        piece = np.cumsum(8 * np.diff(bounds)[row]) // COPIED_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(row)]
+        for a, b in zip(cuts, cuts[1:]):
+            part = row[a:b]
             yield pa.RecordBatch.from_arrays(
-                [leaves.flatten()[a : a + 2000], batch["doc_id"].take(pa.array(part)), pa.array([own[i] for i in part], pa.binary())],
+                [leaves.flatten()[a:b], batch["doc_id"].take(pa.array(part)), pa.array([own[i] for i in part], pa.binary())],
                 names=["leaf", "doc_id", "shingles"],
             )
 

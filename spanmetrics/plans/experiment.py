@@ -88,9 +88,8 @@ def experiment_dataset(
 ) -> DataFrame:
     """One row per experiment account with its early outcomes and covariates.
 
-    Orders and tickets are first aggregated per (account, day), which
-    collapses a hot account before any join, and each source is joined to
-    the units separately so nothing fans out.
+    Only the experiment's accounts are read on from the orders. Orders and tickets are aggregated
+    per (account, day), and each source is joined to the units separately so nothing fans out.
     """
     cutoff = date_lit(period.cutoff)
     units = (
@@ -100,7 +99,8 @@ def experiment_dataset(
         .join(accounts, "restaurant_id")
     )
     keys = units.select("restaurant_id", "signup_date")
-    daily_orders = completed.groupBy("restaurant_id", "order_date").agg(
+    own_orders = completed.join(keys, "restaurant_id", "left_semi")
+    daily_orders = own_orders.groupBy("restaurant_id", "order_date").agg(
         F.count(F.lit(1)).alias("n"), F.sum("order_value_eur").alias("v")
     )
     age = F.datediff("order_date", "signup_date")

@@ -156,7 +156,7 @@ def uplift_over_time(exp: DataFrame, completed: DataFrame, period: Period = DEFA
     last = F.floor((F.datediff(date_lit(period.cutoff), "signup_date") + 1) / days).cast("int") - 1
     stretches = arms.where(last >= 0).select("restaurant_id", "arm", F.explode(F.sequence(F.lit(0), last)).alias("period"))
     ordered = (
-        completed.groupBy("restaurant_id", "order_date").agg(F.count("*").alias("n"))
+        completed.join(arms, "restaurant_id", "left_semi").groupBy("restaurant_id", "order_date").agg(F.count("*").alias("n"))
         .join(arms, "restaurant_id").where("order_date >= signup_date")
         .groupBy("restaurant_id", F.floor(F.datediff("order_date", "signup_date") / days).cast("int").alias("period"))
         .agg(F.sum("n").alias("orders"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from spanmetrics import jobs, streaming
 from spanmetrics.plans.cleaning import clean_orders
 from spanmetrics.plans.orders import monthly_volume
@@ -40,7 +42,7 @@ def test_replayed_batch_counts_once(spark):
     from spanmetrics.streaming import volume
 
     folder = shared_run_folder(spark, "volume")
-    change = spark.createDataFrame([(dt.date(2025, 1, 1), 10, 2, 9)], "month date, restaurant_id long, orders long, gmv_eur int").withColumn("gmv_eur", volume.F.col("gmv_eur").cast(volume.MONEY))
+    change = spark.createDataFrame([(dt.date(2025, 1, 1), 10, 2, 9)], "month date, restaurant_id long, orders long, gmv_eur int").withColumn("gmv_eur", F.col("gmv_eur").cast(volume.MONEY))
     for version in (0, 1, 1):
         volume._add_changes(spark, folder, change, version)
     assert [(r.orders, float(r.gmv_eur), r.accounts_with_orders) for r in streaming.current_monthly_volume(spark, folder).collect()] == [(4, 18.0, 1)]

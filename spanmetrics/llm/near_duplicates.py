@@ -6,9 +6,12 @@ and one document stands for each class. The representatives descend several
 independent random trees: at every node the tree selects minwise tokens, and
 documents that agree on a token go to the same child. Similar documents meet in
 small nodes with high probability, others part within a few levels. Documents of
-a small node are compared exhaustively on their full sets. A large node that no
-longer parts is a crowd: it is compared in blocks first, and then every two of its
-documents that are not yet in one component.
+a small node are compared exhaustively on their full sets. In a large node, documents
+meet the one at its centre first. Those linked with it, which may be thousands of copies
+of an original, are then compared only with documents at least half like the centre, as
+no others can be similar to them, and leave the node. The rest descends further. A node
+that stays large all the same is a crowd: it is compared in blocks first, and then every
+two of its documents that are not yet in one component.
 
 With similarity ``s`` a pair follows a given branch with probability ``s``, so
 with two branches a node a pair of similarity 0.75 shares a child with
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanmetrics.llm.components import connected_components
@@ -38,6 +41,8 @@ LEVELS, TOKENS_A_LEVEL = 8, 8
 START_DEPTH = 2
 NODE_LIMIT = 400
 PIVOTS = 8
+#: Tokens by which the centre of a large node is chosen.
+CENTRE_TOKENS = range(0, LEVELS * TOKENS_A_LEVEL, 4)
 #: Bytes of sets that a task copies to leaves at a time.
 COPIED_BYTES = 4 << 20
 _SEEDS = mix(powers(np.uint64(0xD1342543DE82EF95), LEVELS * TOKENS_A_LEVEL)) | np.uint64(1)
@@ -101,29 +106,106 @@ def _descend(rows: DataFrame, depth: int) -> DataFrame:
     return rows.withColumn("node", F.explode(_children(depth)))
 
 
-def _leaves(sketches: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Small nodes as (leaf, doc_id), every node with the same members once, and the crowds."""
+def _start_nodes(sketches: DataFrame) -> DataFrame:
+    """Every document's nodes at ``START_DEPTH``: node, doc_id."""
     rows = sketches.withColumn("node", F.explode(F.array(*(F.lit(k).cast("long") for k in range(TREES)))))
     for depth in range(START_DEPTH):
         rows = _descend(rows, depth)
-    rows = rows.withColumn("above", F.lit(None).cast("long"))
+    return stored(rows.select("node", "doc_id"), "nodes")
+
+
+def _sizes(rows: DataFrame, *more: Column) -> DataFrame:
+    """Nodes of several documents with their number and two sums that tell their members."""
+    sizes = rows.groupBy("node").agg(
+        F.count("*").alias("n"),
+        # Different members may agree in one sum, but hardly in two independent ones.
+        F.sum(F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 40) - 1))).alias("members_a"),
+        F.sum(F.xxhash64("doc_id", F.lit(1)).bitwiseAND(F.lit((1 << 40) - 1))).alias("members_b"),
+        *more,
+    )
+    return stored(sizes.where("n > 1"), "node-sizes")
+
+
+def _small(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Nodes to compare as they are (leaf, doc_id), every one with the same members once."""
+    small = sizes.where(F.col("n") <= NODE_LIMIT).groupBy("n", "members_a", "members_b").agg(F.min("node").alias("node"))
+    return rows.join(small, "node").select(F.col("node").alias("leaf"), "doc_id")
+
+
+def _centres(rows: DataFrame) -> DataFrame:
+    """The centre of each large node (node, doc_id, tokens): node, centre.
+
+    Where many documents vary one original, most of them have its tokens, so the median of
+    each token is the original's. The centre is the document that agrees with the medians
+    most; all nodes of such a group find the same one.
+    """
+    medians = rows.groupBy("node").agg(*(F.percentile_approx(F.get("tokens", F.lit(k)), 0.5, 200).alias(f"m{k}") for k in CENTRE_TOKENS))
+    apart = sum((F.get("tokens", F.lit(k)) != F.col(f"m{k}")).cast("int") for k in CENTRE_TOKENS)
+    return rows.join(medians, "node").groupBy("node").agg(F.min_by("doc_id", F.struct(apart.alias("apart"), "doc_id")).alias("centre"))
+
+
+def _nearness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents at least half like the centre of their leaf, and whether the two are linked."""
+    for leaf in runs(batches, "leaf"):
+        ids, centre = leaf["doc_id"].to_numpy(), leaf["centre"][0].as_py()
+        sets = leaf["shingles"].combine_chunks()
+        middle = np.frombuffer(sets[int(np.flatnonzero(ids == centre)[0])].as_py(), np.uint64)
+        common, size = np.zeros((2, len(ids)), np.int64)
+        for i, held in enumerate(sets):
+            own = np.frombuffer(held.as_buffer(), np.uint64)
+            place = np.minimum(np.searchsorted(middle, own), len(middle) - 1)
+            common[i], size[i] = (middle[place] == own).sum(), len(own)
+        union = size + len(middle) - common
+        near = np.flatnonzero(2 * common >= union)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(near), centre)), pa.array(ids[near]), pa.array((100 * common >= PERCENT * union)[near])],
+            names=["centre", "doc_id", "linked"],
+        )
+
+
+def _around_centres(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Compare ``members`` (centre, doc_id) with their centres: centre, doc_id, linked."""
+    blocks = members.groupBy("centre").agg(F.ceil(F.count("*") / NODE_LIMIT).alias("blocks"))
+    leaf = lambda block: F.xxhash64("centre", block)
+    others = members.where("doc_id <> centre").join(blocks, "centre").select("centre", leaf(F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).alias("leaf"), "doc_id")
+    own = blocks.select("centre", F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), leaf)).alias("leaf"))
+    leaves = others.union(own.select("centre", "leaf", F.col("centre").alias("doc_id")))
+    return stored(
+        _sets(docs, leaves.select("leaf", "doc_id"))
+        .join(own, "leaf")
+        .repartition("leaf")
+        .sortWithinPartitions("leaf")
+        .mapInArrow(_nearness, "centre long, doc_id long, linked boolean"),
+        "around-centres",
+    )
+
+
+def _borders(near: DataFrame) -> DataFrame:
+    """Leaves in which the documents linked with a centre meet those that are only half like it.
+
+    By the triangle inequality of the Jaccard distance, no other document can be similar
+    to one that is linked with the centre.
+    """
+    parts = near.groupBy("centre").agg(
+        F.ceil(F.count_if("linked") * 2 / NODE_LIMIT).alias("inside"), F.ceil(F.count_if(~F.col("linked")) * 2 / NODE_LIMIT).alias("outside")
+    )
+    block = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
+    places = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    leaves = F.when(F.col("linked"), F.transform(places("outside"), lambda k: F.xxhash64("centre", block("inside"), k))).otherwise(
+        F.transform(places("inside"), lambda k: F.xxhash64("centre", k, block("outside")))
+    )
+    return near.join(parts.where("outside > 0"), "centre").select(F.explode(leaves).alias("leaf"), "doc_id")
+
+
+def _parted(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Nodes (node, doc_id, above, tokens) taken down their trees until they are small: leaves and crowds."""
     found = crowds = None
     for depth in range(START_DEPTH, LEVELS + 1):
-        rows = stored(rows.select("node", "doc_id", "above", "tokens") if depth > START_DEPTH else rows.select("node", "doc_id", "above"), "nodes")
-        sizes = stored(
-            rows.groupBy("node")
-            .agg(
-                F.count("*").alias("n"),
-                F.min("above").alias("above"),
-                # Different members may agree in one sum, but hardly in two independent ones.
-                F.sum(F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 40) - 1))).alias("members_a"),
-                F.sum(F.xxhash64("doc_id", F.lit(1)).bitwiseAND(F.lit((1 << 40) - 1))).alias("members_b"),
-            )
-            .where("n > 1"),
-            "node-sizes",
-        )
-        small = sizes.where(F.col("n") <= NODE_LIMIT).groupBy("n", "members_a", "members_b").agg(F.min("node").alias("node"))
-        leaves = rows.join(small, "node").select(F.col("node").alias("leaf"), "doc_id")
+        if depth > START_DEPTH:
+            rows = _descend(rows, depth - 1)
+        rows = stored(rows, "nodes")
+        sizes = _sizes(rows, F.min("above").alias("above"))
+        leaves = _small(rows, sizes)
         found = leaves if found is None else found.union(leaves)
         large = sizes.where(F.col("n") > NODE_LIMIT).select("node", F.col("n").alias("size"), F.col("above").alias("parent"))
         # Members that agree on nearly every token are all alike: no further token parts them.
@@ -135,12 +217,7 @@ def _leaves(sketches: DataFrame) -> tuple[DataFrame, DataFrame | None]:
             crowds = held if crowds is None else crowds.union(held)
         if not left[1]:
             break
-        rest = rows.join(large.where(~F.col("tight")), "node").select("node", "doc_id", F.col("size").alias("above"))
-        if depth == START_DEPTH:
-            rest = rest.join(sketches.select("doc_id", "tokens"), "doc_id")
-        else:
-            rest = rest.join(rows.select("doc_id", "tokens").dropDuplicates(["doc_id"]), "doc_id")
-        rows = _descend(rest, depth)
+        rows = rows.join(large.where(~F.col("tight")), "node").select("node", "doc_id", F.col("size").alias("above"), "tokens")
     return found, None if crowds is None else _united(crowds)
 
 
@@ -260,16 +337,15 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
 
 
+def _sets(docs: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The shingle set of each document in every leaf that it is in."""
+    members = leaves.groupBy("doc_id").agg(F.collect_set("leaf").alias("leaves"))
+    return docs.join(members, "doc_id").mapInArrow(_sets_by_leaf, "leaf long, doc_id long, shingles binary")
+
+
 def _compared(docs: DataFrame, leaves: DataFrame) -> DataFrame:
     """Links (a, b) that join the similar documents of each leaf."""
-    members = leaves.groupBy("doc_id").agg(F.collect_set("leaf").alias("leaves"))
-    return (
-        docs.join(members, "doc_id")
-        .mapInArrow(_sets_by_leaf, "leaf long, doc_id long, shingles binary")
-        .repartition("leaf")
-        .sortWithinPartitions("leaf", "doc_id")
-        .mapInArrow(_links, "a long, b long")
-    )
+    return _sets(docs, leaves).repartition("leaf").sortWithinPartitions("leaf", "doc_id").mapInArrow(_links, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -289,8 +365,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     keys = ["n_shingles", "set_a", "set_b"]
     classes = full.groupBy(*keys).agg(F.min("doc_id").alias("first_id"))
     ones = full.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    leaves, crowds = _leaves(ones.select("doc_id", "tokens"))
-    components = connected_components(_compared(docs, leaves if crowds is None else leaves.union(_blocks(crowds))))
+    rows = _start_nodes(ones)
+    sizes = _sizes(rows)
+    leaves, crowds, links = _small(rows, sizes), None, None
+    large = sizes.where(F.col("n") > NODE_LIMIT).select("node")
+    if not large.isEmpty():
+        held = stored(rows.join(large, "node", "left_semi").join(ones.select("doc_id", "tokens"), "doc_id"), "large-nodes")
+        centres = stored(_centres(held), "centres")
+        near = _around_centres(docs, held.join(centres, "node").select("centre", "doc_id").distinct())
+        links = near.where("linked").select("doc_id", "centre")
+        # What is linked with the centre has met all it can be similar to, and leaves the node.
+        rest = held.join(centres, "node").join(links, ["centre", "doc_id"], "left_anti")
+        parted, crowds = _parted(rest.select("node", "doc_id", F.lit(None).cast("long").alias("above"), "tokens"))
+        leaves = leaves.union(_borders(near)).union(parted)
+        if crowds is not None:
+            leaves = leaves.union(_blocks(crowds))
+    found = _compared(docs, leaves)
+    components = connected_components(found if links is None else found.union(links))
     if crowds is not None:
         rest = stored(_uncompared(crowds, components), "uncompared")
         if not rest.isEmpty():

@@ -66,6 +66,26 @@ def test_copies_that_only_resemble_their_original(spark, monkeypatch):
     assert {r.component_id for r in found} == {0} and len(found) == 151
 
 
+def test_documents_linked_with_a_large_group_at_its_border_only(spark, monkeypatch):
+    monkeypatch.setattr(module, "NODE_LIMIT", 12)
+    draw = random.Random(8)
+    original = [f"w{i}" for i in range(400)]
+    changed = lambda words, places, mark: [f"{mark}-{i}" if i in places else x for i, x in enumerate(words)]
+    texts: dict[int, str | None] = {1: " ".join(original)}
+    for i in range(40):  # made-up copies of one original, each with a further copy that only resembles the first
+        places = draw.sample(range(2, 400, 5), 16)
+        near = changed(original, places[:8], f"a{i}")
+        texts[100 + i] = " ".join(near)
+        if i % 4 == 0:
+            texts[200 + i] = " ".join(changed(near, places[8:], f"b{i}"))
+    for i in range(20):  # half of the original: like no other document
+        texts[300 + i] = " ".join(changed(original, draw.sample(range(2, 400, 5), 24), f"c{i}"))
+    expected = _brute_force(texts)
+    assert expected[200] == 1 and expected[300] == 300
+    found = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected
+
+
 def test_pairs_whose_ids_have_equal_hash_sums(spark):
     rows = []
     for name, pair in (("a", (1100, 2905)), ("b", (3856, 3939))):  # the sums of the low 40 bits of xxhash64 are equal

@@ -371,11 +371,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     large = sizes.where(F.col("n") > NODE_LIMIT).select("node")
     if not large.isEmpty():
         held = stored(rows.join(large, "node", "left_semi").join(ones.select("doc_id", "tokens"), "doc_id"), "large-nodes")
-        centres = stored(_centres(held), "centres")
-        near = _around_centres(docs, held.join(centres, "node").select("centre", "doc_id").distinct())
+        held = stored(held.join(_centres(held), "node"), "centres")
+        near = _around_centres(docs, held.select("centre", "doc_id").distinct())
         links = near.where("linked").select("doc_id", "centre")
         # What is linked with the centre has met all it can be similar to, and leaves the node.
-        rest = held.join(centres, "node").join(links, ["centre", "doc_id"], "left_anti")
+        rest = held.join(links, ["centre", "doc_id"], "left_anti")
         parted, crowds = _parted(rest.select("node", "doc_id", F.lit(None).cast("long").alias("above"), "tokens"))
         leaves = leaves.union(_borders(near)).union(parted)
         if crowds is not None:

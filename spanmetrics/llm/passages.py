@@ -8,8 +8,9 @@ suffix automaton grows from document to document: a document is first streamed t
 it, which gives for each word the longest run ending there that an earlier document has,
 and then added. Runs of ``WINDOW`` words or more are removed.
 
-An anchor that very many documents share is not gathered in one place. Its windows go
-by their own hash instead, for which the smallest id is enough.
+An anchor that very many documents share is not gathered in one place. Of its equal
+surroundings only those of the smallest id are kept, and their windows go by their own
+hash, for which the smallest id is enough.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanmetrics.llm.storage import stored
-from spanmetrics.llm.words import runs, slices, split_words, windows
+from spanmetrics.llm.words import SLICE_BYTES, runs, slices, split_words, windows
 
 WINDOW = 50
 ANCHOR = WINDOW // 2
@@ -130,7 +131,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What lies within a window's reach of each shared anchor: as words, or by window for hot ones."""
+    """The words that lie within a window's reach of each shared anchor."""
     around = WINDOW - ANCHOR
     for batch in slices(batches, "text"):
         words = split_words(batch["text"])
@@ -140,14 +141,25 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             a, b = words.bounds[row], words.bounds[row + 1]
             for x in found:
                 first, last = max(0, x["place"] - around), min(b - a, x["place"] + WINDOW)
-                if x["hot"]:
-                    whole = windows(words.hash[a + first : a + last], WINDOW).view(np.int64).tolist()
-                    out += [(key, doc_id, text_key, first + i, None) for i, key in enumerate(whole)]
-                else:
-                    out.append((x["anchor"], doc_id, text_key, first, short[a + first : a + last].tobytes()))
-        columns = list(zip(*out)) or [()] * 5
-        types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], names=["key", "doc_id", "text_key", "start", "words"])
+                out.append((x["anchor"], doc_id, text_key, first, short[a + first : a + last].tobytes(), x["hot"]))
+        columns = list(zip(*out)) or [()] * 6
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.bool_())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x, t) for x, t in zip(columns, types)], names=["key", "doc_id", "text_key", "start", "words", "hot"]
+        )
+
+
+def _by_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of some surroundings under its own hash."""
+    for batch in slices(batches, "words", SLICE_BYTES // 8):
+        flat = [windows(np.frombuffer(x.as_buffer(), np.uint32).astype(np.uint64), WINDOW) for x in batch["words"]]
+        n = np.array([len(x) for x in flat])
+        row = np.repeat(np.arange(len(n)), n)
+        start = batch["start"].to_numpy()[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(flat).view(np.int64)), *(batch[x].take(pa.array(row)) for x in ("doc_id", "text_key")), pa.array(start.astype(np.int32))],
+            names=["key", "doc_id", "text_key", "start"],
+        )
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,15 +204,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     listed = found.join(shared, "anchor").groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("place", "anchor", "hot")).alias("anchors"))
     around = stored(
         texts.join(listed, ["doc_id", "text_key"]).mapInArrow(
-            _surroundings, "key long, doc_id long, text_key long, start int, words binary"
+            _surroundings, "key long, doc_id long, text_key long, start int, words binary, hot boolean"
         ),
         "surroundings",
     )
-    gathered = around.where("words is not null").repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_repeats, _SPANS)
-    hot = around.where("words is null").drop("words")
-    first = hot.groupBy("key").agg(F.min("doc_id").alias("first"))
-    by_hash = hot.join(first, "key").where("doc_id > first").select("doc_id", "text_key", "start", (F.col("start") + WINDOW).alias("stop"))
-    return gathered.union(by_hash)
+    gathered = around.where("not hot").drop("hot").repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_repeats, _SPANS)
+    # Of equal surroundings, those of the smallest id stand for all; the others are repeats as a whole.
+    hot = around.where("hot")
+    equal = hot.groupBy("words").agg(F.min("doc_id").alias("first"))
+    hot = stored(hot.join(equal, "words").select("doc_id", "text_key", "start", "words", "first"), "equal-surroundings")
+    whole = hot.where("doc_id > first").select("doc_id", "text_key", "start", (F.col("start") + F.length("words") / 4).cast("int").alias("stop"))
+    keyed = hot.where("doc_id = first").drop("first").mapInArrow(_by_window, "key long, doc_id long, text_key long, start int")
+    first = keyed.groupBy("key").agg(F.min("doc_id").alias("first"))
+    by_hash = keyed.join(first, "key").where("doc_id > first").select("doc_id", "text_key", "start", (F.col("start") + WINDOW).alias("stop"))
+    return gathered.union(whole).union(by_hash)
 
 
 def _without(text: bytes, kept: list[bool]) -> bytes:

@@ -1,14 +1,15 @@
 """Keep the clean order table current as order files land, month by month.
 
 The stored table has a folder for each order month and holds the latest raw row of every
-order seen so far, parsed and flagged exactly as the batch clean layer does
+order seen so far. Readers parse and flag it exactly as the batch clean layer does
 (``cleaning.flag_orders``). So after all files are merged, the clean rows equal the batch
 ``clean_orders`` over the same rows. Keeping the raw text of the latest version matters: a
 corrected row that fails to parse moves its order to quarantine, and older versions must not
 come back.
 
 A merge rewrites the months that the incoming orders are in or were in, and its version
-refers to the folders of all other months as they are. Merges are idempotent:
+refers to the folders of all other months as they are. Of the stored orders it shuffles only
+those that the file may name again (``operators.marks``). Merges are idempotent:
 ``latest(latest(A) + B) = latest(A + B)`` because the version order is total, so replaying a
 file or a micro-batch after a lost executor or a restart gives the same rows. A version
 counts only once it is published, so a merge that broke off leaves no trace.
@@ -18,14 +19,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from spanmetrics.operators.dedupe import keep_first
+from spanmetrics.operators.marks import MARKED, key_marks, with_marks
 from spanmetrics.plans import cleaning as cl
 from spanmetrics.session import require_checkpoint_location
 from spanmetrics.sources.raw import ORDER_RAW
 from spanmetrics.sources.versions import new_folder, publish, published_parts
 
-#: Tasks that write the orders of one month.
-MONTH_PARTS = 8
 #: The part that holds orders without a readable date.
 NO_MONTH = "none"
 
@@ -41,9 +43,10 @@ def write_months(rows: DataFrame, root: str, held: dict[str, str], touched: set[
     """
     folder = f"{root}/{new_folder()}"
     rows.write.partitionBy("part").parquet(folder)
-    written = rows.sparkSession.read.schema("part string").parquet(folder).distinct().collect()  # one row a month
+    files = rows.sparkSession.read.schema("part string").parquet(folder).inputFiles()
+    written = {path.split("/")[-2].removeprefix("part=") for path in files}
     kept = {name: path for name, path in held.items() if name not in touched}
-    return kept | {r["part"]: f"{folder}/part={r['part']}" for r in written}
+    return kept | {name: f"{folder}/part={name}" for name in written}
 
 
 def read_months(spark: SparkSession, parts: dict[str, str], like: DataFrame) -> DataFrame:
@@ -51,19 +54,14 @@ def read_months(spark: SparkSession, parts: dict[str, str], like: DataFrame) ->
     return spark.read.schema(like.schema).parquet(*parts.values()) if parts else like.limit(0)
 
 
-def _raw_of_stored(stored: DataFrame) -> DataFrame:
-    """The raw row behind each stored order, in the raw extract's schema."""
-    return stored.select(*[F.col(f"raw_{f.name}").cast(f.dataType).alias(f.name) for f in ORDER_RAW.fields])
-
-
-def latest_orders(raw: DataFrame) -> DataFrame:
-    """Latest flagged row of every order, as the stored table holds it."""
-    flagged = cl.flag_orders(raw.select(*[F.col(f.name).cast(f.dataType) for f in ORDER_RAW.fields]))
-    return flagged.rows.where(flagged.kept).drop(cl.RANK_COL)
+def _raw_rows(spark: SparkSession, parts: dict[str, str]) -> DataFrame:
+    """The stored raw row of every order in ``parts``; files name its columns ``raw_<name>``."""
+    stored = T.StructType([T.StructField(f"raw_{f.name}", f.dataType) for f in ORDER_RAW.fields])
+    return read_months(spark, parts, spark.createDataFrame([], stored)).toDF(*ORDER_RAW.names)
 
 
 def _stored(spark: SparkSession, parts: dict[str, str]) -> DataFrame:
-    return read_months(spark, parts, latest_orders(spark.createDataFrame([], ORDER_RAW)))
+    return _raw_rows(spark, parts).select(*cl.parsed_order_columns(ORDER_RAW.names))
 
 
 def clean_view(stored: DataFrame) -> DataFrame:
@@ -85,18 +83,19 @@ def merge_into(spark: SparkSession, table_dir: str, incoming_raw: DataFrame, ver
     """
     require_checkpoint_location(spark)
     before, held = published_parts(spark, table_dir, below=version) or (-1, {})
+    incoming = incoming_raw.select(*[F.col(f.name).cast(f.dataType) for f in ORDER_RAW.fields])
+    marks = key_marks(incoming, "order_id")
+    month = month_name(cl.order_columns()["order_month"]).alias("part")
     # Months of the incoming orders, and those in which earlier versions of them are stored.
-    ids = incoming_raw.select("order_id").distinct()
-    months = incoming_raw.select(month_name(cl.order_columns()["order_month"]).alias("part")).union(
-        _stored(spark, held).join(ids, "order_id", "left_semi").select(month_name("order_month"))
-    )
-    touched = {r["part"] for r in months.distinct().collect()}  # one row a month
-    stored = _stored(spark, {name: path for name, path in held.items() if name in touched})
-    merged = latest_orders(_raw_of_stored(stored).unionByName(incoming_raw.select(*ORDER_RAW.names)))
-    # A month's orders go to several tasks, so that a busy month is not written by one.
-    spread = merged.withColumn("part", month_name("order_month")).repartition("part", F.pmod(F.xxhash64("order_id"), F.lit(MONTH_PARTS)))
+    earlier = with_marks(_raw_rows(spark, held), "order_id", marks).where(MARKED).join(incoming.select("order_id"), "order_id", "left_semi")
+    touched = {r["part"] for r in incoming.select(month).union(earlier.select(month)).distinct().collect()}  # one row a month
+    stored = with_marks(_raw_rows(spark, {name: path for name, path in held.items() if name in touched}), "order_id", marks)
+    # Stored orders that the file doesn't name are copied as they stand; only the others meet its rows.
+    met = stored.where(MARKED).drop(MARKED).unionByName(incoming)
+    rows = stored.where(~F.col(MARKED)).drop(MARKED).unionByName(keep_first(met, ["order_id"], cl.latest_version_first()))
+    merged = rows.select(*[F.col(name).alias(f"raw_{name}") for name in ORDER_RAW.names], month)
     version = before + 1 if version is None else version
-    publish(spark, table_dir, version, write_months(spread, table_dir, held, touched))
+    publish(spark, table_dir, version, write_months(merged, table_dir, held, touched))
     return version
 
 

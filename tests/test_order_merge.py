@@ -89,3 +89,15 @@ def test_unfinished_version_is_ignored(spark):
     _frame(spark, FIRST[:1]).write.parquet(f"{table}/data-lost")
     streaming.merge_into(spark, table, _frame(spark, SECOND))
     assert _rows(streaming.current_clean_orders(spark, table)) == _rows(clean_orders(_frame(spark, FIRST + SECOND)))
+
+
+def test_merge_shuffles_no_stored_order_that_the_file_does_not_name(spark, monkeypatch):
+    from spanmetrics.streaming import orders
+
+    compared = []
+    latest = orders.keep_first
+    monkeypatch.setattr(orders, "keep_first", lambda rows, *by: compared.append(rows.count()) or latest(rows, *by))
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/orders"
+    streaming.merge_into(spark, table, _frame(spark, FIRST))
+    streaming.merge_into(spark, table, _frame(spark, SECOND[:1]))
+    assert compared == [3, 2]  # both versions of order 1

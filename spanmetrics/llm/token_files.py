@@ -1,7 +1,8 @@
 """Token files: ids of whole texts in id order, compressed by a grammar for random access.
 
 Every file row is a shard of neighbouring documents. Its ids form one sequence in which
-frequent pairs are replaced by new symbols, round after round (Re-Pair). The row keeps
+pairs are replaced by new symbols, frequent ones first, until no pair occurs twice
+(Re-Pair). The row keeps
 the pair behind every symbol, how many ids the symbol expands to, and the remaining
 sequence. Sums of those lengths lead to any span of ids, and only the symbols that
 cover it are expanded.
@@ -24,8 +25,7 @@ from spanmetrics.llm.words import slices
 
 END_ID = 2
 SHARD_TEXT = 2 << 20
-ROUNDS = 5
-#: A pair is frequent if it makes up more than this part of the sequence.
+#: The first round replaces pairs that make up more than this part of the sequence.
 FREQUENT = 1 / 4096
 #: Ids from here on are symbols of the grammar.
 FIRST_SYMBOL = 1 << 20
@@ -45,13 +45,15 @@ FILE_SCHEMA = (
 
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs behind the symbols, their expansion lengths, and the remaining sequence."""
+    """Pairs behind the symbols, their expansion lengths, and the remaining sequence.
+
+    Every round takes pairs half as frequent as the one before, down to those that occur twice.
+    """
     now = ids.astype(np.int64)
     pairs, lengths = np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
-    for _ in range(ROUNDS):
-        if len(now) < 4:
-            break
-        least = max(3, int(len(now) * FREQUENT))
+    least = 2 * max(2, int(len(now) * FREQUENT))
+    while len(now) > 2:
+        last, least = least == 2, max(2, least // 2)
         pair = now[:-1] << 32 | now[1:]
         bucket = ((pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).view(np.int64)
         place = np.flatnonzero(np.bincount(bucket, minlength=1 << 20)[bucket] >= least)
@@ -59,7 +61,9 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         often = count[which] >= least
         place, which = place[often], which[often]
         if not len(place):
-            break
+            if last:
+                break
+            continue
         # Where frequent pairs overlap, every other one of the run is replaced.
         begins = np.ones(len(place), bool)
         begins[1:] = np.diff(place) > 1

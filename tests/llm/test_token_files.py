@@ -54,3 +54,14 @@ def test_empty_table(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
         token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), file.read(), path)
     assert token_files.document_checksums(token_files.read_token_files(spark, path)).count() == 0
+
+
+def test_rare_repeats_are_compressed_too():
+    draw = np.random.default_rng(3)
+    passage = draw.integers(0, 40_000, 5_000)
+    ids = np.concatenate([x for _ in range(6) for x in (draw.integers(0, 40_000, 20_000), passage)]).astype(np.int32)
+    pairs, lengths, sequence = token_files.compress(ids)
+    left = sequence[:-1].astype(np.int64) << 32 | sequence[1:]
+    assert len(np.unique(left)) == len(left) and len(sequence) < 121_000
+    assert (token_files.expand(pairs, sequence) == ids).all()
+    assert (token_files.ids_between(pairs, lengths, sequence, 24_000, 46_000) == ids[24_000:46_000]).all()

@@ -7,9 +7,11 @@ order seen so far. Readers parse and flag it exactly as the batch clean layer do
 corrected row that fails to parse moves its order to quarantine, and older versions must not
 come back.
 
-A merge rewrites the months that the incoming orders are in or were in, and its version
-refers to the folders of all other months as they are. Of the stored orders it shuffles only
-those that the file may name again (``operators.marks``). Merges are idempotent:
+A merge adds the incoming orders that count to the folders of their months, and lists the stored
+rows that they replace; readers leave these out. A month is written anew only once ``WORN`` of its
+rows are replaced, so a file with a few corrections of earlier months costs little more than its
+own rows. Of the stored orders a merge shuffles only those that the file may name again
+(``operators.marks``). Merges are idempotent:
 ``latest(latest(A) + B) = latest(A + B)`` because the version order is total, so replaying a
 file or a micro-batch after a lost executor or a restart gives the same rows. A version
 counts only once it is published, so a merge that broke off leaves no trace.
@@ -17,7 +19,9 @@ counts only once it is published, so a merge that broke off leaves no trace.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +34,13 @@ from spanmetrics.sources.versions import new_folder, publish, published_parts
 
 #: The part that holds orders without a readable date.
 NO_MONTH = "none"
+#: Share of replaced rows from which a month is written anew.
+WORN = 0.1
+#: The merge that stored a row. With the order id it names one stored row.
+MERGE = "merge"
+#: Begins the names of the parts that list replaced rows.
+REPLACED = "replaced"
+REPLACED_ROWS = f"order_id long, {MERGE} long, part string"
 
 
 def month_name(month: str) -> F.Column:
@@ -54,14 +65,35 @@ def read_months(spark: SparkSession, parts: dict[str, str], like: DataFrame) ->
     return spark.read.schema(like.schema).parquet(*parts.values()) if parts else like.limit(0)
 
 
+def _of_months(parts: dict[str, str], months: Collection[str] | None = None) -> dict[str, str]:
+    """The parts with rows of ``months``, or of all months; each merge has its own part of a month."""
+    found = {name: name.split("/")[0] for name in parts}
+    return {name: parts[name] for name, month in found.items() if month != REPLACED and (months is None or month in months)}
+
+
 def _raw_rows(spark: SparkSession, parts: dict[str, str]) -> DataFrame:
-    """The stored raw row of every order in ``parts``; files name its columns ``raw_<name>``."""
-    stored = T.StructType([T.StructField(f"raw_{f.name}", f.dataType) for f in ORDER_RAW.fields])
-    return read_months(spark, parts, spark.createDataFrame([], stored)).toDF(*ORDER_RAW.names)
+    """The raw rows stored in ``parts``, replaced ones too; files name their columns ``raw_<name>``."""
+    stored = T.StructType([*(T.StructField(f"raw_{f.name}", f.dataType) for f in ORDER_RAW.fields), T.StructField(MERGE, T.LongType())])
+    return read_months(spark, parts, spark.createDataFrame([], stored)).toDF(*ORDER_RAW.names, MERGE)
+
+
+def _replaced(spark: SparkSession, parts: dict[str, str]) -> DataFrame:
+    listed = {name: path for name, path in parts.items() if name.startswith(REPLACED)}
+    return read_months(spark, listed, spark.createDataFrame([], REPLACED_ROWS))
+
+
+def _current_rows(spark: SparkSession, parts: dict[str, str], months: Collection[str] | None = None) -> DataFrame:
+    """The raw row that counts of every order in ``months``."""
+    rows, gone = _raw_rows(spark, _of_months(parts, months)), _replaced(spark, parts)
+    return rows.join(gone, rows.order_id.eqNullSafe(gone.order_id) & (rows[MERGE] == gone[MERGE]), "left_anti")
 
 
-def _stored(spark: SparkSession, parts: dict[str, str]) -> DataFrame:
-    return _raw_rows(spark, parts).select(*cl.parsed_order_columns(ORDER_RAW.names))
+def _worn_months(spark: SparkSession, parts: dict[str, str]) -> set[str]:
+    files = _raw_rows(spark, _of_months(parts)).groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("rows"))
+    rows = files.select(F.regexp_extract("file", "part=([^/]*)/", 1).alias("part"), "rows", F.lit(0).alias("gone"))
+    both = rows.unionByName(_replaced(spark, parts).select("part", F.lit(0).alias("rows"), F.lit(1).alias("gone")))
+    counts = both.groupBy("part").agg(F.sum("gone").alias("gone"), F.sum("rows").alias("rows"))
+    return {r["part"] for r in counts.where(F.col("gone") > WORN * F.col("rows")).collect()}  # one row a month
 
 
 def clean_view(stored: DataFrame) -> DataFrame:
@@ -82,27 +114,48 @@ def merge_into(spark: SparkSession, table_dir: str, incoming_raw: DataFrame, ver
     version below it. Without it, the next number after the current one.
     """
     require_checkpoint_location(spark)
-    before, held = published_parts(spark, table_dir, below=version) or (-1, {})
+    before, parts = published_parts(spark, table_dir, below=version) or (-1, {})
+    version = before + 1 if version is None else version
     incoming = incoming_raw.select(*[F.col(f.name).cast(f.dataType) for f in ORDER_RAW.fields])
-    marks = key_marks(incoming, "order_id")
     month = month_name(cl.order_columns()["order_month"]).alias("part")
-    # Months of the incoming orders, and those in which earlier versions of them are stored.
-    earlier = with_marks(_raw_rows(spark, held), "order_id", marks).where(MARKED).join(incoming.select("order_id"), "order_id", "left_semi")
-    touched = {r["part"] for r in incoming.select(month).union(earlier.select(month)).distinct().collect()}  # one row a month
-    stored = with_marks(_raw_rows(spark, {name: path for name, path in held.items() if name in touched}), "order_id", marks)
-    # Stored orders that the file doesn't name are copied as they stand; only the others meet its rows.
-    met = stored.where(MARKED).drop(MARKED).unionByName(incoming)
-    rows = stored.where(~F.col(MARKED)).drop(MARKED).unionByName(keep_first(met, ["order_id"], cl.latest_version_first()))
-    merged = rows.select(*[F.col(name).alias(f"raw_{name}") for name in ORDER_RAW.names], month)
-    version = before + 1 if version is None else version
-    publish(spark, table_dir, version, write_months(merged, table_dir, held, touched))
+    compared = _raw_rows(spark, _of_months(parts)).select("order_id", "order_date", "loaded_at", "order_status", MERGE)
+    earlier = with_marks(compared, "order_id", key_marks(incoming, "order_id")).where(MARKED).drop(MARKED)
+    met = incoming.withColumn(MERGE, F.lit(None).cast("long")).unionByName(earlier, allowMissingColumns=True)
+    # Of the stored rows of an order the one merged last counts until now.
+    until_now = F.max(F.struct(MERGE, month)).over(Window.partitionBy("order_id"))
+    latest = keep_first(met.withColumn("until_now", until_now), ["order_id"], [*cl.latest_version_first(), F.col(MERGE).desc_nulls_last()])
+    added = latest.where(F.col(MERGE).isNull()).select(
+        *[F.col(name).alias(f"raw_{name}") for name in ORDER_RAW.names], F.lit(version).cast("long").alias(MERGE), "until_now", month
+    )
+    written = write_months(added, table_dir, {}, set())
+    parts = parts | {f"{name}/{version}": path for name, path in written.items()}
+    replaced = f"{table_dir}/{new_folder()}"
+    read_months(spark, written, added.drop("part")).where(f"until_now.{MERGE} is not null").select(
+        F.col("raw_order_id").alias("order_id"), "until_now.*"
+    ).write.parquet(replaced)
+    parts[f"{REPLACED}/{version}"] = replaced
+    publish(spark, table_dir, version, _renewed(spark, table_dir, parts, version))
     return version
 
 
+def _renewed(spark: SparkSession, table_dir: str, parts: dict[str, str], version: int) -> dict[str, str]:
+    """``parts`` with worn months written anew, without their replaced rows."""
+    worn = _worn_months(spark, parts)
+    if not worn:
+        return parts
+    old, rows = _of_months(parts, worn), _current_rows(spark, parts, worn)
+    month = month_name(cl.order_columns()["order_month"]).alias("part")
+    renewed = write_months(rows.select(*[F.col(name).alias(f"raw_{name}") for name in ORDER_RAW.names], MERGE, month), table_dir, {}, set())
+    gone = f"{table_dir}/{new_folder()}"
+    _replaced(spark, parts).where(~F.col("part").isin(*worn)).write.parquet(gone)
+    kept = {name: path for name, path in _of_months(parts).items() if name not in old}
+    return kept | {f"{name}/{version}": path for name, path in renewed.items()} | {f"{REPLACED}/{version}": gone}
+
+
 def stored_orders(spark: SparkSession, table_dir: str, months: list[str] | None = None) -> DataFrame:
     """The stored table, or of it only ``months`` (such as ``2025-03``)."""
     parts = (published_parts(spark, table_dir) or (0, {}))[1]
-    return _stored(spark, {name: path for name, path in parts.items() if months is None or name in months})
+    return _current_rows(spark, parts, months).select(*cl.parsed_order_columns(ORDER_RAW.names))
 
 
 def current_clean_orders(spark: SparkSession, table_dir: str, months: list[str] | None = None) -> DataFrame:

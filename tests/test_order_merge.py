@@ -101,3 +101,18 @@ def test_merge_shuffles_no_stored_order_that_the_file_does_not_name(spark, monke
     streaming.merge_into(spark, table, _frame(spark, FIRST))
     streaming.merge_into(spark, table, _frame(spark, SECOND[:1]))
     assert compared == [3, 2]  # both versions of order 1
+
+
+def test_a_few_corrections_leave_a_stored_month_as_it_is(spark):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/orders"
+    # Orders made up for the test: one of twenty is corrected, and corrected again.
+    row = lambda i, status, day: (i, 10, "2025-02-03", "20.00", "app", "delivery", status, "orders.csv", _t(day))
+    first, second, third = [row(i, "completed", 1) for i in range(20)], [row(5, "refunded", 2), row(20, "completed", 2)], [row(5, "cancelled", 3)]
+    streaming.merge_into(spark, table, _frame(spark, first))
+    files = lambda: {r[0] for r in streaming.stored_orders(spark, table).select("_metadata.file_path").distinct().collect()}
+    before = files()
+    streaming.merge_into(spark, table, _frame(spark, second))
+    assert before < files()
+    for rows in (third, second, third):  # the last two come again
+        streaming.merge_into(spark, table, _frame(spark, rows))
+        assert _rows(streaming.current_clean_orders(spark, table)) == _rows(clean_orders(_frame(spark, first + second + third)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -102,14 +103,19 @@ def calendar(spark: SparkSession, period: Period = DEFAULT_PERIOD, weekend_days=
     )
 
 
-def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Columns, rows and NULL cells of each table, one aggregate pass per table."""
+def table_profile(tables: dict[str, DataFrame], counted: Mapping[str, DataFrame] = MappingProxyType({})) -> DataFrame:
+    """Columns, rows and NULL cells of each table, one aggregate pass per table.
+
+    ``counted`` may hold, in place of a table's rows, the number of NULL cells in each of them.
+    """
     rows = []
     for name, df in tables.items():
         nulls = [F.count_if(F.col(c).isNull()) for c in df.columns]
         total = reduce(lambda a, b: a + b, nulls) if nulls else F.lit(0)
+        if name in counted:
+            total = F.coalesce(F.sum("null_cells"), F.lit(0))
         rows.append(
-            df.agg(F.count(F.lit(1)).alias("n_rows"), total.alias("n_null_cells")).select(
+            counted.get(name, df).agg(F.count(F.lit(1)).alias("n_rows"), total.alias("n_null_cells")).select(
                 F.lit(name).alias("table_name"),
                 F.lit(len(df.columns)).alias("n_columns"),
                 "n_rows",

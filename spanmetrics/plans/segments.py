@@ -58,21 +58,23 @@ def fit_centres(rows: DataFrame, columns: Sequence[str], ks: Sequence[int], star
     if not len(sample):
         return {}
     runs = [(k, _start(sample, k, seed)) for k in ks for seed in range(starts)]
-    edges = np.cumsum([0, *(k for k, _ in runs)])
 
     def sums_of(centres: list[np.ndarray]) -> np.ndarray:
         work = lambda batch: np.concatenate([_cluster_sums(matrix(batch, "x"), c) for c in centres])
-        return array_sum(featured, work, (edges[-1], len(columns) + 2))
+        return array_sum(featured, work, (sum(map(len, centres)), len(columns) + 2))
 
-    centres = [c for _, c in runs]
+    centres, costs, moving = [c for _, c in runs], [0.0] * len(runs), list(range(len(runs)))
     for _ in range(PASSES):
-        sums = sums_of(centres)
-        moved = [_moved(c, sums[a:b]) for c, a, b in zip(centres, edges, edges[1:])]
-        gap = max(np.abs(a - b).max() for a, b in zip(moved, centres))
-        # Sum of squares around the means of the clusters, which the centres are once they rest.
-        costs = [(sums[a:b, 1] - (sums[a:b, 2:] ** 2).sum(axis=1) / np.maximum(sums[a:b, 0], 1)).sum() for a, b in zip(edges, edges[1:])]
-        centres = moved
-        if gap < CLOSE:
+        sums, edges, still = sums_of([centres[i] for i in moving]), np.cumsum([0, *(len(centres[i]) for i in moving)]), []
+        for i, a, b in zip(moving, edges, edges[1:]):
+            before, own = centres[i], sums[a:b]
+            centres[i] = _moved(before, own)
+            # Sum of squares around the means of the clusters, which the centres are once they rest.
+            costs[i] = (own[:, 1] - (own[:, 2:] ** 2).sum(axis=1) / np.maximum(own[:, 0], 1)).sum()
+            if np.abs(centres[i] - before).max() >= CLOSE:
+                still.append(i)
+        moving = still
+        if not moving:
             break
     best: dict[int, tuple[float, np.ndarray]] = {}
     for (k, _), cost, found in zip(runs, costs, centres):

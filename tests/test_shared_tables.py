@@ -5,35 +5,48 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from test_report_values import TABLES
 
 from spanmetrics import jobs
 from spanmetrics.plans import cleaning as cl
 from spanmetrics.plans import layer, models, segments
 from spanmetrics.plans.tables import Tables
+from spanmetrics.sources.raw import RAW_SCHEMAS
+
+
+@pytest.fixture(scope="module")
+def business(spark) -> str:
+    """The made-up business of the report tests, with an order of unknown channel and an unreadable one."""
+    folder, loaded = tempfile.mkdtemp(prefix="run-", dir="/tmp"), dt.datetime(2025, 4, 1)
+    more = [(id, 1, "2025-03-05", value, None, "delivery", "completed", "orders_2025-03.csv", loaded) for id, value in ((20, "12"), (21, "?"))]
+    for name, rows in (TABLES | {"order_raw": TABLES["order_raw"] + more}).items():
+        spark.createDataFrame(rows, RAW_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return folder
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().analyzed().toString()
 
 
-def test_segment_inputs_do_not_clean_the_orders_again(spark, sf001):
-    t = Tables(spark, sf001)
+def test_segment_inputs_do_not_clean_the_orders_again(spark, business):
+    t = Tables(spark, business)
     found = jobs._segment_features(t)
     assert not any("order_raw" in file for df in (found, t.features) for file in df.inputFiles())
 
 
-def test_shares_by_account_count_only_completed_orders_with_a_known_channel(spark, odd_dir):
-    t = Tables(spark, odd_dir)
+def test_shares_by_account_count_only_completed_orders_with_a_known_channel(spark, business):
+    t = Tables(spark, business)
     share = lambda column, value: F.coalesce(F.avg((F.col(column) == value).cast("double")), F.lit(0.0))
     expected = t.completed_orders.groupBy("restaurant_id").agg(share("order_channel", "app").alias("app"), share("fulfilment_type", "delivery").alias("delivery"))
-    both = jobs.segment_features(spark, odd_dir).join(expected, "restaurant_id", "left").na.fill(0.0, ["app", "delivery"])
-    assert both.where((F.col("pct_app") != F.col("app")) | (F.col("pct_delivery") != F.col("delivery"))).count() == 0
+    found = jobs.segment_features(spark, business).join(expected, "restaurant_id").collect()
+    assert found and all((r.pct_app, r.pct_delivery) == (r.app, r.delivery) for r in found)
 
 
-def test_layer_hands_out_its_shared_tables(spark, odd_dir):
+def test_layer_hands_out_its_shared_tables(spark, business):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/clean"
-    layer.build_clean_layer(spark, odd_dir, root)
+    layer.build_clean_layer(spark, business, root)
     derived = Tables(spark, root).features
     layer.add_shared_tables(spark, root)
     t = Tables(spark, root)
@@ -42,8 +55,8 @@ def test_layer_hands_out_its_shared_tables(spark, odd_dir):
     assert t.features.count() == derived.count() and t.features.exceptAll(derived).count() == 0
 
 
-def test_null_cells_of_orders_are_counted_before_the_shuffle(spark, odd_dir):
-    raw = Tables(spark, odd_dir).raw("order_raw")
+def test_null_cells_of_orders_are_counted_before_the_shuffle(spark, business):
+    raw = Tables(spark, business).raw("order_raw")
     nulls = sum((F.col(c).isNull().cast("int") for c in cl.CLEAN_ORDER_COLUMNS), F.lit(0))
     totals = lambda df, cells: df.agg(F.count("*"), F.sum(cells)).first()
     assert totals(cl.order_null_cells(raw), F.col("null_cells")) == totals(cl.clean_orders(raw), nulls)

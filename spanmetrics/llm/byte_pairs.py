@@ -3,7 +3,7 @@
 Texts are cut by the vocabulary's split pattern. A task turns every distinct match
 into one array of byte ids, and Spark's higher-order functions fold the ranked merges
 over that array: each step joins the leftmost pair of lowest rank, as looked up in a
-literal table. A match is folded when a task first meets it; later slices of the same
+table. A match is folded when a task first meets it; later slices of the same
 partition refer to it by number. The ids of the matches are then put back in text
 order. No text crosses a shuffle.
 """
@@ -99,15 +99,16 @@ def vocabulary(ranks: dict[bytes, int]) -> Vocabulary:
     return Vocabulary(pieces, np.array([ranks[bytes([b])] for b in range(256)], np.int32), offset, table[: used + NO_RANK])
 
 
-def _literal(values: np.ndarray) -> Column:
-    """A constant array; Spark folds the text into it once, when it plans the query."""
-    return F.split(F.lit(",".join(map(str, values.tolist()))), ",").cast("array<bigint>")
+def merged(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """``rows`` with the ranked merges made in each of their ``words``.
 
-
-def merged(words: Column, vocab: Vocabulary) -> Column:
-    """Each of ``words`` with its ranked merges made; the tables stand in the plan only once."""
-    tables = F.array(F.struct(_literal(vocab.offset).alias("offset"), _literal(vocab.table).alias("table")))
-    return F.get(F.transform(tables, lambda t: F.transform(words, lambda word: _merged(word, t["offset"], t["table"]))), 0)
+    The tables are the one row of a subquery. As constants they would be written out in
+    every description of the plan, which takes much memory of the driver.
+    """
+    tables = pa.table({name: pa.array([getattr(vocab, name)], pa.list_(pa.int64())) for name in ("offset", "table")})
+    one = rows.sparkSession.createDataFrame(tables).select(F.struct("offset", "table")).scalar()
+    words = F.transform(F.array("tables"), lambda t: F.transform("words", lambda word: _merged(word, t["offset"], t["table"])))
+    return rows.withColumn("tables", one).withColumn("words", F.get(words, 0)).drop("tables")
 
 
 def _merged(word: Column, offset: Column, table: Column) -> Column:
@@ -245,14 +246,11 @@ def _in_text_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _folded(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Slices of texts with the merges of their new matches made, for ``_in_text_order``."""
     shared = docs.sparkSession.sparkContext.broadcast(replace(vocab, pieces=[]))  # merges of at most 65,535 pieces
-    return (
-        docs.select(F.col("doc_id").cast("bigint"), "text")
-        .mapInArrow(
-            lambda batches: _new_matches(batches, shared.value),
-            "doc_ids array<bigint>, before bigint, places array<binary>, words array<array<bigint>>",
-        )
-        .withColumn("words", merged(F.col("words"), vocab))
+    new = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        lambda batches: _new_matches(batches, shared.value),
+        "doc_ids array<bigint>, before bigint, places array<binary>, words array<array<bigint>>",
     )
+    return merged(new, vocab)
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], pieces: list[bytes]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,15 +73,23 @@ def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Buckets of each text with their share of its n-grams."""
-    out = []
+    """Buckets of each text with their share of its n-grams.
+
+    All are parts of two long arrays, whose memory is given back at once when they are done with.
+    """
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    most = int(np.minimum(len(GRAMS) * (sizes + 2), 1 << BUCKET_BITS).sum())
+    buckets, shares = np.empty(most, np.int32), np.empty(most, np.float32)
+    out, end = [], 0
     for k in range(len(texts)):
         data, _ = _folded(texts.slice(k, 1))
         counts = np.zeros(1 << BUCKET_BITS, np.int32)
         for bucket, inside in gram_buckets(data):
             counts += np.bincount(bucket[inside], minlength=1 << BUCKET_BITS).astype(np.int32)
         found = np.flatnonzero(counts)
-        out.append((found.astype(np.int32), (counts[found] / max(1, counts.sum())).astype(np.float32)))
+        start, end = end, end + len(found)
+        buckets[start:end], shares[start:end] = found, counts[found] / max(1, counts.sum())
+        out.append((buckets[start:end], shares[start:end]))
     return out
 
 

@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 
 from spanmetrics.llm import byte_pairs
 
@@ -53,7 +52,7 @@ def test_later_slices_refer_to_earlier_matches(spark, rank_file, monkeypatch):
 
 def _fold_plainly(spark, batches, vocab):
     rows = spark.createDataFrame(pa.Table.from_batches(batches)).coalesce(1)
-    return iter(rows.withColumn("words", byte_pairs.merged(F.col("words"), vocab)).toArrow().to_batches())
+    return iter(byte_pairs.merged(rows, vocab).toArrow().to_batches())
 
 
 def test_digests_and_empty_table(spark, rank_file):
@@ -62,3 +61,8 @@ def test_digests_and_empty_table(spark, rank_file):
     empty = hashlib.sha256(b"").hexdigest()
     assert (row.n_tokens, row.ids_sha256, row.decoded_sha256) == (0, empty, empty)
     assert byte_pairs.encoded_digests(docs.limit(0), rank_file).count() == 0
+
+
+def test_the_plan_does_not_spell_out_the_merge_tables(spark, rank_file):
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    assert len(byte_pairs.encoded_digests(docs, rank_file)._jdf.queryExecution().toString()) < 100_000

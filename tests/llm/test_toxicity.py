@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from spanmetrics.llm.toxicity import fit_toxicity, score_toxicity
+import pyarrow as pa
+
+from spanmetrics.llm.toxicity import bags, fit_toxicity, score_toxicity
 
 
 def test_unseen_misspellings_score_like_known_words(spark):
@@ -32,3 +34,9 @@ def test_no_labels_and_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert score_toxicity(docs, fit_toxicity(docs, none)).count() == 1
     assert score_toxicity(docs.limit(0), fit_toxicity(docs.limit(0), none)).count() == 0
+
+
+def test_training_bags_share_two_arrays():
+    bagged = bags(pa.array(["some words here", None, "", "other words"]))
+    assert all(len(found) == len(part) for found, part in bagged) and abs(bagged[0][1].sum() - 1) < 1e-6
+    assert len({id(x.base) for x, _ in bagged}) == len({id(x.base) for _, x in bagged}) == 1

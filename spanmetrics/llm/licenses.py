@@ -91,13 +91,14 @@ def _windows(text: Column, size: int) -> Column:
     return F.inline(bound(bound(hashed, shingles), cut))
 
 
-def _minwise(band: int) -> Column:
-    """The shingle of the window that is lowest in the order that the band's mask gives.
+def _minwise() -> Column:
+    """The shingle of the window that is lowest in the order of each band, which the band's mask gives.
 
     The masks begin with all patterns of five bits, so that each order of the highest bits occurs.
+    Written out for every band, the expression would be too long for the JVM to compile.
     """
-    mask = (band << 59 | 0x9E3779B97F4A7C15 * (band + 1) % (1 << 59)) - (1 << 63)
-    return F.least(*(F.col(f"s{k}").bitwiseXOR(F.lit(mask)) for k in range(IN_WINDOW))).bitwiseXOR(F.lit(mask))
+    masks = F.lit([(band << 59 | 0x9E3779B97F4A7C15 * (band + 1) % (1 << 59)) - (1 << 63) for band in range(BANDS)])
+    return F.transform(masks, lambda mask: F.least(*(F.col(f"s{k}").bitwiseXOR(mask) for k in range(IN_WINDOW))).bitwiseXOR(mask))
 
 
 def _template_table(spark: SparkSession, templates: tuple[tuple[str, str], ...]) -> DataFrame:
@@ -120,7 +121,7 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] | None
     # A template's window has one shingle, which is its minwise value in every band.
     windows = (
         docs.select("doc_id", _windows(F.col("text"), IN_WINDOW))
-        .select("*", F.explode(F.array_distinct(F.array(*(_minwise(b) for b in range(BANDS))))).alias("lowest"))
+        .select("*", F.explode(F.array_distinct(_minwise())).alias("lowest"))
         .join(F.broadcast(wanted.select(F.col("shingle").alias("lowest")).distinct()), "lowest", "left_semi")
     )
     found = (

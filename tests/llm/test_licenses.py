@@ -41,3 +41,14 @@ def test_headers_and_full_texts_name_their_license_only(spark):
     for r in find_licenses(docs).collect():
         found.setdefault(r.doc_id, set()).add(r.license)
     assert found == {i: {name} for i, (name, _) in enumerate(known)} | {len(known): {"GPL-2.0", "GPL-3.0"}}
+
+
+def test_generated_code_is_short_enough_to_be_compiled(spark):
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parts = find_licenses(docs)._jdf.queryExecution().debug().codegenToSeq()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # The JVM leaves methods of over 8,000 bytes to its interpreter.
+    assert parts.size() and max(parts.apply(k)._3().maxMethodCodeSize() for k in range(parts.size())) < 8000

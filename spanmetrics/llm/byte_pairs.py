@@ -1,11 +1,10 @@
 """Byte-level BPE: encoding whole texts by merge ranks, and decoding ids.
 
-Texts are cut by the vocabulary's split pattern. A task turns every distinct match
-into one array of byte ids, and Spark's higher-order functions fold the ranked merges
-over that array: each step joins the leftmost pair of lowest rank, as looked up in a
-table. A match is folded when a task first meets it; later slices of the same
-partition refer to it by number. The ids of the matches are then put back in text
-order. No text crosses a shuffle.
+Texts are cut by the vocabulary's split pattern. A task merges every distinct match when
+it first meets it, many matches at a time: each step joins the leftmost pair of lowest
+rank in all of them, as looked up in a table. Later slices of the same partition refer
+to a match by number. The ids of the matches are then put back in text order. No text
+crosses a shuffle.
 """
 
 from __future__ import annotations
@@ -13,16 +12,17 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanmetrics.llm.words import slices
+from spanmetrics.llm.word_tokens import NO_RANK, merge_all
+from spanmetrics.llm.words import slices, take_runs
 
 #: Where a text is cut before its parts are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,11 +33,9 @@ SLICE_TEXT = 1 << 20
 #: Matches that a task remembers before it starts afresh, and parts between borders.
 MOST_MATCHES, MOST_PARTS = 3 << 17, 1 << 17
 
-#: An element of the folded array packs the rank of the pair that it begins, its first byte's place and its id.
-ID_BITS, PLACE_BITS = 17, 27
-NO_RANK = 1 << 16
+#: More than any id or rank.
+ID_END = 1 << 16
 EMPTY = 1 << 40
-EDGE = NO_RANK - 1  # stands at both ends of a match and joins with nothing
 
 
 @dataclass
@@ -45,7 +43,7 @@ class Vocabulary:
     """Pieces by id, and the merge ranks as a sparse table whose rows lie interleaved.
 
     The pair (left, right) may stand at ``table[offset[left] + right]``, which holds
-    left * 65536 + rank if it does.
+    left * 65536 + rank if it does. A rank is also the id of the piece that the pair becomes.
     """
 
     pieces: list[bytes]
@@ -53,6 +51,18 @@ class Vocabulary:
     offset: np.ndarray
     table: np.ndarray
 
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of pairs; a blank (-1) joins with nothing."""
+        found = self.table[self.offset[left] + right] ^ left * ID_END
+        return np.where(found.view(np.uint64) < ID_END, found, NO_RANK)
+
+    @cached_property
+    def of_pair(self) -> dict[int, int]:
+        """The same ranks by left << 32 | right, to look up one at a time."""
+        place = np.flatnonzero(self.table < EMPTY)
+        left, rank = np.divmod(self.table[place], ID_END)
+        return dict(zip((left << 32 | place - self.offset[left]).tolist(), rank.tolist()))
+
 
 @lru_cache(maxsize=4)
 def read_vocabulary(path: str) -> Vocabulary:
@@ -70,91 +80,33 @@ def vocabulary(ranks: dict[bytes, int]) -> Vocabulary:
             if left is not None and right is not None:
                 rows.setdefault(left, []).append((right, rank))
     size = max(ranks.values()) + 1
-    if size >= EDGE:
-        raise ValueError(f"at most {EDGE} pieces fit, not {size}")
-    wide = 2 * NO_RANK + sum(map(len, rows.values())) * 2 + size
-    table, offset = np.full(wide + NO_RANK, EMPTY, np.int64), np.full(NO_RANK, wide, np.int64)
+    if size >= ID_END:
+        raise ValueError(f"at most {ID_END - 1} pieces fit, not {size}")
+    wide = 2 * ID_END + sum(map(len, rows.values())) * 2 + size
+    table, offset = np.full(wide + ID_END, EMPTY, np.int64), np.full(ID_END, wide, np.int64)
     free = np.ones(wide, bool)
     single = [left for left, row in rows.items() if len(row) == 1]
     draw = np.random.default_rng(5)
     for left, row in sorted(((k, v) for k, v in rows.items() if len(v) > 1), key=lambda x: -len(x[1])):
         right = np.array([r for r, _ in row])
         while True:  # any place where no entry of this row meets one of another
-            tried = draw.integers(0, wide - NO_RANK, 256)
+            tried = draw.integers(0, wide - ID_END, 256)
             fits = free[tried[:, None] + right].all(axis=1) if len(right) < 64 else np.array([free[t + right].all() for t in tried[:8]])
             if fits.any():
                 break
         offset[left] = tried[fits.argmax()]
         free[offset[left] + right] = False
-        table[offset[left] + right] = left * NO_RANK + np.array([rank for _, rank in row])
-    places = NO_RANK + np.flatnonzero(free[NO_RANK:])[: len(single)]
+        table[offset[left] + right] = left * ID_END + np.array([rank for _, rank in row])
+    places = ID_END + np.flatnonzero(free[ID_END:])[: len(single)]
     for left, place in zip(single, places.tolist()):
         right, rank = rows[left][0]
-        offset[left], table[place] = place - right, left * NO_RANK + rank
+        offset[left], table[place] = place - right, left * ID_END + rank
     used = int(np.flatnonzero(table < EMPTY).max(initial=0)) + 1
     offset[offset == wide] = used
     pieces = [b""] * size
     for piece, rank in ranks.items():
         pieces[rank] = piece
-    return Vocabulary(pieces, np.array([ranks[bytes([b])] for b in range(256)], np.int32), offset, table[: used + NO_RANK])
-
-
-def merged(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """``rows`` with the ranked merges made in each of their ``words``.
-
-    The tables are the one row of a subquery. As constants they would be written out in
-    every description of the plan, which takes much memory of the driver.
-    """
-    tables = pa.table({name: pa.array([getattr(vocab, name)], pa.list_(pa.int64())) for name in ("offset", "table")})
-    one = rows.sparkSession.createDataFrame(tables).select(F.struct("offset", "table")).scalar()
-    words = F.transform(F.array("tables"), lambda t: F.transform("words", lambda word: _merged(word, t["offset"], t["table"])))
-    return rows.withColumn("tables", one).withColumn("words", F.get(words, 0)).drop("tables")
-
-
-def _merged(word: Column, offset: Column, table: Column) -> Column:
-    """Fold the ranked merges over ``word``, a match's elements between two ``EDGE``s."""
-    ids = F.lit((1 << ID_BITS) - 1)
-
-    def element(left: Column, right: Column, place: Column) -> Column:
-        # A pair found in the table leaves its rank, anything else at least NO_RANK.
-        found = F.get(table, F.get(offset, left) + right).bitwiseXOR(left * NO_RANK)
-        rank = F.least(found, F.lit(NO_RANK))
-        return rank * (1 << (ID_BITS + PLACE_BITS)) + place + left
-
-    def joined(now: Column, first: Column, at: Column) -> Column:
-        before, after = F.get(now, at - 2), F.get(now, at + 1)
-        rank = F.shiftright(first, ID_BITS + PLACE_BITS)
-        place = F.lit(((1 << PLACE_BITS) - 1) << ID_BITS)
-        return F.concat(
-            F.slice(now, F.lit(1), at - 2),
-            F.array(
-                element(before.bitwiseAND(ids), rank, before.bitwiseAND(place)),
-                element(rank, after.bitwiseAND(ids), first.bitwiseAND(place)),
-            ),
-            F.slice(now, at + 2, F.size(now)),
-        )
-
-    def step(now: Column, _: Column) -> Column:
-        lowest = F.array(F.array_min(now))
-        return F.get(
-            F.transform(
-                lowest,
-                lambda first: F.when(F.shiftright(first, ID_BITS + PLACE_BITS) >= NO_RANK, now).otherwise(
-                    F.get(F.transform(F.array(F.array_position(now, first).cast("int")), lambda at: joined(now, first, at)), 0)
-                ),
-            ),
-            0,
-        )
-
-    # n bytes between two edges allow n - 1 merges.
-    return F.aggregate(F.slice(word, F.lit(4), F.size(word)), word, step)
-
-
-def _elements(ids: np.ndarray, place: np.ndarray, vocab: Vocabulary) -> np.ndarray:
-    """The array that the merges are folded over, for matches laid end to end."""
-    pair = vocab.table[vocab.offset[ids[:-1]] + ids[1:]] ^ ids[:-1] * NO_RANK
-    rank = np.minimum(np.append(pair, NO_RANK), NO_RANK)
-    return rank << (ID_BITS + PLACE_BITS) | place << ID_BITS | ids
+    return Vocabulary(pieces, np.array([ranks[bytes([b])] for b in range(256)], np.int32), offset, table[: used + ID_END])
 
 
 class _Numbering(dict):
@@ -183,8 +135,8 @@ class _Matches:
 
 
 def _new_matches(batches: Iterator[pa.RecordBatch], vocab: Vocabulary) -> Iterator[pa.RecordBatch]:
-    """One row for each slice of texts: matches not met before, and where each text uses which."""
-    matches = _Matches()
+    """One row for each slice of texts: ids of matches not met before, and where each text uses which."""
+    matches, merged = _Matches(), np.arange(ID_END)
     for batch in slices(batches, "text", SLICE_TEXT):
         if len(matches.numbers) > MOST_MATCHES:
             matches = _Matches()
@@ -193,14 +145,9 @@ def _new_matches(batches: Iterator[pa.RecordBatch], vocab: Vocabulary) -> Iterat
         before = len(matches.numbers)
         places = [matches.places(text.as_py() or "") for text in batch["text"]]
         new = [word.encode() for word in islice(matches.numbers, before, None)]
-        length = np.fromiter(map(len, new), np.int64, len(new)) + 2
-        bounds = np.concatenate([[0], np.cumsum(length)])
-        ids = np.full(bounds[-1], EDGE, np.int64)
-        inner = np.ones(len(ids), bool)
-        inner[bounds[:-1]] = inner[bounds[1:] - 1] = False
-        ids[inner] = vocab.byte_ids[np.frombuffer(b"".join(new), np.uint8)]
-        flat = _elements(ids, np.arange(len(ids)) - np.repeat(bounds[:-1], length), vocab) if len(ids) else ids
-        words = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat))
+        symbols = vocab.byte_ids[np.frombuffer(b"".join(new), np.uint8)]
+        ids, length = merge_all(symbols, np.fromiter(map(len, new), np.int64, len(new)), vocab, merged)
+        words = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), pa.array(ids.astype(np.uint16)))
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
@@ -212,12 +159,6 @@ def _new_matches(batches: Iterator[pa.RecordBatch], vocab: Vocabulary) -> Iterat
         )
 
 
-def take_runs(flat: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """``flat[start[0]:start[0] + length[0]]``, then the next run, and so on."""
-    ends = np.cumsum(length)
-    return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + length, length)]
-
-
 def _in_text_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ids of every document of a slice as little-endian unsigned 32-bit integers.
 
@@ -230,10 +171,8 @@ def _in_text_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if not batch["before"][row].as_py():
                 ids, start, length = ids[:0], start[:0], length[:0]
             words = batch["words"].slice(row, 1).flatten()
-            packed = words.flatten().to_numpy() & ((1 << ID_BITS) - 1)
-            held = words.value_lengths().to_numpy().astype(np.int64) - 2
-            ids = np.concatenate([ids, packed[packed != EDGE].astype(np.uint16)])
-            length = np.concatenate([length, held])
+            ids = np.concatenate([ids, words.flatten().to_numpy()])
+            length = np.concatenate([length, words.value_lengths().to_numpy().astype(np.int64)])
             start = np.cumsum(length) - length
             doc_ids = batch["doc_ids"].slice(row, 1).flatten()
             encoded = []
@@ -243,14 +182,12 @@ def _in_text_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([doc_ids, pa.array(encoded, pa.binary())], names=["doc_id", "ids"])
 
 
-def _folded(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """Slices of texts with the merges of their new matches made, for ``_in_text_order``."""
+def _encoded(docs: DataFrame, vocab: Vocabulary, then, schema: str) -> DataFrame:
+    """``then`` applied to the ids of every text, in the task that made them."""
     shared = docs.sparkSession.sparkContext.broadcast(replace(vocab, pieces=[]))  # merges of at most 65,535 pieces
-    new = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        lambda batches: _new_matches(batches, shared.value),
-        "doc_ids array<bigint>, before bigint, places array<binary>, words array<array<bigint>>",
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        lambda batches: then(_in_text_order(_new_matches(batches, shared.value))), schema
     )
-    return merged(new, vocab)
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], pieces: list[bytes]) -> Iterator[pa.RecordBatch]:
@@ -264,10 +201,9 @@ def encode_texts(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
 
     A null text counts as empty and has no ids. Repeated rows are encoded each for
     itself; columns other than doc_id and text are not read. Special tokens are
-    never made: their names in a text are ordinary text. A single match of many
-    thousand letters takes time with the square of its length.
+    never made: their names in a text are ordinary text.
     """
-    return _folded(docs, vocab).mapInArrow(_in_text_order, "doc_id bigint, ids binary")
+    return _encoded(docs, vocab, iter, "doc_id bigint, ids binary")
 
 
 def decode_ids(encoded: DataFrame, vocab: Vocabulary) -> DataFrame:
@@ -281,9 +217,7 @@ def decode_ids(encoded: DataFrame, vocab: Vocabulary) -> DataFrame:
 def encode_and_decode(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
     """The same as ``decode_ids`` of ``encode_texts``, with one Python worker fewer a task."""
     pieces = docs.sparkSession.sparkContext.broadcast(vocab.pieces)
-    return _folded(docs, vocab).mapInArrow(
-        lambda batches: _decoded(_in_text_order(batches), pieces.value), "doc_id bigint, ids binary, decoded binary"
-    )
+    return _encoded(docs, vocab, lambda encoded: _decoded(encoded, pieces.value), "doc_id bigint, ids binary, decoded binary")
 
 
 def encoded_digests(docs: DataFrame, path: str) -> DataFrame:

@@ -150,6 +150,33 @@ def merge_long(symbols: list[int], ranks: PairRanks, merged: list[int]) -> list[
     return [x for x in ids if x != BLANK]
 
 
+def merge_all(symbols: np.ndarray, sizes: np.ndarray, ranks: PairRanks, merged: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge pieces that lie one after another: their ids in the same order, and how many each has."""
+    ends = np.cumsum(sizes)
+    place = np.arange(len(symbols)) - np.repeat(ends - sizes, sizes)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    kept = np.full(len(symbols), BLANK, np.int64)
+    low = 0
+    while low < SHORT:
+        width = 2 * (low + 1)
+        fits = (sizes > low) & (sizes < width)
+        rows = np.flatnonzero(fits)
+        if len(rows):
+            own = fits[owner]
+            line = np.searchsorted(rows, owner[own])
+            table = np.full((len(rows), width), BLANK, np.int64)
+            table[line, place[own]] = symbols[own]
+            kept[own] = merge_short(table, ranks, merged)[line, place[own]]
+        low = width - 1
+    listed = merged.tolist() if (sizes > low).any() else []
+    for i in np.flatnonzero(sizes > low):
+        start = ends[i] - sizes[i]
+        ids = merge_long(symbols[start : ends[i]].tolist(), ranks, listed)
+        kept[start : start + len(ids)] = ids
+    held = kept != BLANK
+    return kept[held].astype(np.int32), np.bincount(owner[held], minlength=len(sizes))
+
+
 class WordTokenizer:
     """Ids of texts, from a tokenizer's JSON text: BPE over byte characters with word ends.
 
@@ -203,27 +230,7 @@ class WordTokenizer:
         ends = np.cumsum(sizes)
         symbols = self.inner[letters]
         symbols[ends - 1] = self.last[letters[ends - 1]]
-        place = np.arange(len(symbols)) - np.repeat(ends - sizes, sizes)
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        kept = np.full(len(symbols), BLANK, np.int64)
-        low = 0
-        while low < SHORT:
-            width = 2 * (low + 1)
-            rows = np.flatnonzero((sizes > low) & (sizes < width))
-            if len(rows):
-                own = (sizes[owner] > low) & (sizes[owner] < width)
-                line = np.searchsorted(rows, owner[own])
-                table = np.full((len(rows), width), BLANK, np.int64)
-                table[line, place[own]] = symbols[own]
-                kept[own] = merge_short(table, self.ranks, self.merged)[line, place[own]]
-            low = width - 1
-        merged = self.merged.tolist() if (sizes > low).any() else []
-        for i in np.flatnonzero(sizes > low):
-            start = ends[i] - sizes[i]
-            ids = merge_long(symbols[start : ends[i]].tolist(), self.ranks, merged)
-            kept[start : start + len(ids)] = ids
-        held = kept != BLANK
-        return kept[held].astype(np.int32), np.bincount(owner[held], minlength=len(sizes))
+        return merge_all(symbols, sizes, self.ranks, self.merged)
 
     def _learn(self, words: list[bytes]) -> None:
         texts = [word.decode() for word in words]

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 
 import numpy as np
-import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -46,13 +46,21 @@ def test_later_slices_refer_to_earlier_matches(spark, rank_file, monkeypatch):
     batches = list(byte_pairs._new_matches(iter(docs.toArrow().to_batches()), vocab))
     starts = [b["before"][0].as_py() for b in batches]
     assert len(batches) > 10 and starts.count(0) > 1 and max(starts) > 0
-    ids = {i: x for b in byte_pairs._in_text_order(_fold_plainly(spark, batches, vocab)) for i, x in zip(*b.to_pydict().values())}
+    ids = {i: x for b in byte_pairs._in_text_order(iter(batches)) for i, x in zip(*b.to_pydict().values())}
     assert {i: b"".join(vocab.pieces[k] for k in np.frombuffer(x, "<u4")).decode() for i, x in ids.items()} == dict(enumerate(texts))
 
 
-def _fold_plainly(spark, batches, vocab):
-    rows = spark.createDataFrame(pa.Table.from_batches(batches)).coalesce(1)
-    return iter(byte_pairs.merged(rows, vocab).toArrow().to_batches())
+def test_a_very_long_match(spark, rank_file):
+    vocab = byte_pairs.read_vocabulary(rank_file)
+    draw = np.random.default_rng(4)
+    text = "".join(draw.choice(list("abcdeéthn"), 60_000))  # made up for the test: one word
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    began = time.monotonic()
+    row = byte_pairs.encode_and_decode(docs, vocab).first()
+    assert bytes(row.decoded).decode() == text and time.monotonic() - began < 30
+    ranks = {piece: i for i, piece in enumerate(vocab.pieces) if piece}
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(text)
 
 
 def test_digests_and_empty_table(spark, rank_file):

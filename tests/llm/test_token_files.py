@@ -7,6 +7,7 @@ import random
 import uuid
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from spanmetrics.llm import token_files
@@ -49,6 +50,20 @@ def test_grammar_gives_any_span():
     assert len(sequence) < 900
 
 
+def test_remembered_words_are_bounded_between_tasks(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
+        words = token_files._word_ids(file.read())
+    monkeypatch.setattr(token_files, "MOST_BYTES", 1000)
+    library = Tokenizer.from_str(words.tokenizer.to_str())
+    library.encode_special_tokens = True
+    for i in range(20):
+        texts = [" ".join(f"{'abcdefghij'[k % 10] * 30}é{i}x{k}" for k in range(20)), None, f"word{i}"]
+        ids, lengths = words.encode(pa.array(texts))
+        expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert ids.tolist() == sum(expected, []) and lengths.tolist() == [len(x) for x in expected]
+        assert sum(map(len, words.known)) < 3000
+
+
 def test_empty_table(spark):
     path = shared_run_folder(spark, "tokens")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:

@@ -5,8 +5,9 @@ shorter text counts as one shingle). Documents with the same set form a class,
 and one document stands for each class. The representatives descend several
 independent random trees: at every node the tree selects minwise tokens, and
 documents that agree on a token go to the same child. Similar documents meet in
-small nodes with high probability, others part within a few levels. Documents of
-a small node are compared exhaustively on their full sets. In a large node, documents
+small nodes with high probability, others part within a few levels. In a small node,
+short signatures tell which documents may be similar. Only those are compared on their
+full sets, and a group that meets in many nodes is compared once. In a large node, documents
 meet the one at its centre first. Those linked with it, which may be thousands of copies
 of an original, are then compared only with documents at least half like the centre, as
 no others can be similar to them, and leave the node. The rest descends further. A node
@@ -16,7 +17,8 @@ two of its documents that are not yet in one component.
 With similarity ``s`` a pair follows a given branch with probability ``s``, so
 with two branches a node a pair of similarity 0.75 shares a child with
 probability 1 - 0.25**2 a level. Six trees find it with probability over 0.9999
-at the starting depth.
+at the starting depth. Its signatures agree in too few places with a probability
+under one in a million.
 """
 
 from __future__ import annotations
@@ -45,6 +47,10 @@ PIVOTS = 8
 CENTRE_TOKENS = range(0, LEVELS * TOKENS_A_LEVEL, 4)
 #: Bytes of sets that a task copies to leaves at a time.
 COPIED_BYTES = 4 << 20
+#: The last tokens give a byte each to the signature. Similar documents agree in three quarters of the bytes.
+SIGNATURE, LEAST_ALIKE = 32, 10
+#: Pairs of documents whose signatures are compared at a time.
+PAIRS = 1 << 20
 _SEEDS = mix(powers(np.uint64(0xD1342543DE82EF95), LEVELS * TOKENS_A_LEVEL)) | np.uint64(1)
 
 
@@ -87,9 +93,11 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = pa.ListArray.from_arrays(
             pa.array(np.concatenate([[0], np.cumsum(held * len(_SEEDS))]).astype(np.int32)), pa.array(tokens.ravel())
         )
+        signatures = np.zeros((len(n), SIGNATURE), np.uint8)
+        signatures[full] = tokens[:, -SIGNATURE:].astype(np.uint8)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(n), *(pa.array(x.view(np.int64)) for x in sums), lists],
-            names=["doc_id", "n_shingles", "set_a", "set_b", "tokens"],
+            [batch["doc_id"], pa.array(n), *(pa.array(x.view(np.int64)) for x in sums), lists, pa.array([x.tobytes() for x in signatures], pa.binary())],
+            names=["doc_id", "n_shingles", "set_a", "set_b", "tokens", "signature"],
         )
 
 
@@ -132,16 +140,29 @@ def _small(rows: DataFrame, sizes: DataFrame) -> DataFrame:
     return rows.join(small, "node").select(F.col("node").alias("leaf"), "doc_id")
 
 
-def _centres(rows: DataFrame) -> DataFrame:
-    """The centre of each large node (node, doc_id, tokens): node, centre.
+def _medians(rows: DataFrame) -> DataFrame:
+    """Medians of the tokens in each large node (node, doc_id, tokens), and their hash: node, medians, around.
 
     Where many documents vary one original, most of them have its tokens, so the median of
-    each token is the original's. The centre is the document that agrees with the medians
-    most; all nodes of such a group find the same one.
+    each token is the original's, and all nodes of such a group have the same medians.
     """
-    medians = rows.groupBy("node").agg(*(F.percentile_approx(F.get("tokens", F.lit(k)), 0.5, 200).alias(f"m{k}") for k in CENTRE_TOKENS))
-    apart = sum((F.get("tokens", F.lit(k)) != F.col(f"m{k}")).cast("int") for k in CENTRE_TOKENS)
-    return rows.join(medians, "node").groupBy("node").agg(F.min_by("doc_id", F.struct(apart.alias("apart"), "doc_id")).alias("centre"))
+    medians = F.array(*(F.percentile_approx(F.get("tokens", F.lit(k)), 0.5, 200) for k in CENTRE_TOKENS))
+    return stored(rows.groupBy("node").agg(medians.alias("medians")).withColumn("around", F.xxhash64("medians")), "medians")
+
+
+def _centred(rows: DataFrame, medians: DataFrame) -> DataFrame:
+    """Each document once with the centre of all nodes that have the same medians: around, doc_id, centre.
+
+    The centre is the document that agrees with the medians most.
+    """
+    members = rows.select("around", "doc_id", "tokens").dropDuplicates(["around", "doc_id"])
+    apart = sum((F.get("tokens", F.lit(k)) != F.get("medians", F.lit(i))).cast("int") for i, k in enumerate(CENTRE_TOKENS))
+    centres = (
+        members.join(medians.select("around", "medians").dropDuplicates(["around"]), "around")
+        .groupBy("around")
+        .agg(F.min_by("doc_id", F.struct(apart.alias("apart"), "doc_id")).alias("centre"))
+    )
+    return stored(members.drop("tokens").join(centres, "around"), "centres")
 
 
 def _nearness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -343,8 +364,66 @@ def _sets(docs: DataFrame, leaves: DataFrame) -> DataFrame:
     return docs.join(members, "doc_id").mapInArrow(_sets_by_leaf, "leaf long, doc_id long, shingles binary")
 
 
-def _compared(docs: DataFrame, leaves: DataFrame) -> DataFrame:
+def alike(signatures: np.ndarray) -> np.ndarray:
+    """For leaves of equal size (leaf, document, byte): the first document that each may be linked with, directly or through others."""
+    count, size, _ = signatures.shape
+    agree = np.zeros((count, size, size), np.uint8)
+    for byte in np.moveaxis(signatures, 2, 0):
+        agree += byte[:, :, None] == byte[:, None, :]
+    near = agree >= LEAST_ALIKE
+    group = np.tile(np.arange(size), (count, 1))
+    todo = np.flatnonzero(near.sum(axis=(1, 2)) > size)
+    while len(todo):
+        low = np.where(near[todo], group[todo][:, None, :], size).min(axis=2)
+        moved = (low != group[todo]).any(axis=1)
+        group[todo] = low
+        todo = todo[moved]
+    return group
+
+
+def _likely_groups(leaf: np.ndarray, ids: np.ndarray, signatures: np.ndarray) -> pa.RecordBatch:
+    """Groups of documents that may be linked, named by the ids of their members."""
+    starts = np.flatnonzero(np.append(True, leaf[1:] != leaf[:-1]))
+    sizes = np.diff(np.append(starts, len(leaf)))
+    found = [np.zeros((2, 0), np.int64)]
+    for size in np.unique(sizes[sizes > 1]).tolist():
+        same = starts[sizes == size]
+        step = max(1, PAIRS // size**2)
+        for a in range(0, len(same), step):
+            rows = same[a : a + step, None] + np.arange(size)
+            group = (alike(signatures[rows]) + np.arange(len(rows))[:, None] * size).ravel()
+            held = np.flatnonzero(np.bincount(group, minlength=len(group))[group] > 1)
+            if len(held):
+                members, place = ids[rows.ravel()[held]], np.unique(group[held], return_inverse=True)[1]
+                names = np.zeros(place.max() + 1, np.uint64)
+                np.add.at(names, place, mix(mix(members.view(np.uint64)) ^ _SEEDS[1]))
+                found.append(np.stack([names[place].view(np.int64), members]))
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], names=["leaf", "doc_id"])
+
+
+def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``_likely_groups`` of rows in the order of their leaves; the last leaf of a batch may go on in the next."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        now = [batch["leaf"].to_numpy(), batch["doc_id"].to_numpy(), np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)]
+        if held:
+            now = [np.concatenate(x) for x in zip(held, now)]
+        cut = int(np.flatnonzero(now[0] == now[0][-1])[0])
+        held = [x[cut:] for x in now]
+        if cut:
+            yield _likely_groups(*(x[:cut] for x in now))
+    if held:
+        yield _likely_groups(*held)
+
+
+def _compared(docs: DataFrame, sketches: DataFrame, leaves: DataFrame) -> DataFrame:
     """Links (a, b) that join the similar documents of each leaf."""
+    members = leaves.groupBy("doc_id").agg(F.collect_set("leaf").alias("leaves"))
+    signed = sketches.select("doc_id", "signature").join(members, "doc_id").select(F.explode("leaves").alias("leaf"), "doc_id", "signature")
+    likely = signed.repartition("leaf").sortWithinPartitions("leaf").mapInArrow(_likely, "leaf long, doc_id long")
+    leaves = stored(likely.distinct(), "likely-groups")
     return _sets(docs, leaves).repartition("leaf").sortWithinPartitions("leaf", "doc_id").mapInArrow(_links, "a long, b long")
 
 
@@ -359,7 +438,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     sketches = stored(
-        docs.mapInArrow(_sketches, "doc_id long, n_shingles long, set_a long, set_b long, tokens array<int>"), "sketches"
+        docs.mapInArrow(_sketches, "doc_id long, n_shingles long, set_a long, set_b long, tokens array<int>, signature binary"), "sketches"
     )
     full = sketches.where("n_shingles > 0")
     keys = ["n_shingles", "set_a", "set_b"]
@@ -371,26 +450,29 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     large = sizes.where(F.col("n") > NODE_LIMIT).select("node")
     if not large.isEmpty():
         held = stored(rows.join(large, "node", "left_semi").join(ones.select("doc_id", "tokens"), "doc_id"), "large-nodes")
-        held = stored(held.join(_centres(held), "node"), "centres")
-        near = _around_centres(docs, held.select("centre", "doc_id").distinct())
+        medians = _medians(held)
+        held = stored(held.join(medians.select("node", "around"), "node"), "large-nodes")
+        centred = _centred(held, medians)
+        near = _around_centres(docs, centred.select("centre", "doc_id").distinct())
         links = near.where("linked").select("doc_id", "centre")
         # What is linked with the centre has met all it can be similar to, and leaves the node.
-        rest = held.join(links, ["centre", "doc_id"], "left_anti")
+        gone = centred.join(links, ["centre", "doc_id"]).select("around", "doc_id")
+        rest = held.join(gone, ["around", "doc_id"], "left_anti")
         parted, crowds = _parted(rest.select("node", "doc_id", F.lit(None).cast("long").alias("above"), "tokens"))
         leaves = leaves.union(_borders(near)).union(parted)
         if crowds is not None:
             leaves = leaves.union(_blocks(crowds))
-    found = _compared(docs, leaves)
+    found = _compared(docs, ones, leaves)
     components = connected_components(found if links is None else found.union(links))
     if crowds is not None:
         rest = stored(_uncompared(crowds, components), "uncompared")
         if not rest.isEmpty():
-            components = connected_components(components.union(_compared(docs, rest)))
+            components = connected_components(components.union(_compared(docs, ones, rest)))
     labels = classes.join(components, classes.first_id == components.node, "left").select(
         *keys, F.coalesce("component", "first_id").alias("component")
     )
     return (
-        sketches.drop("tokens")
+        sketches.drop("tokens", "signature")
         .join(labels, keys, "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))

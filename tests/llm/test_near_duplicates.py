@@ -95,5 +95,19 @@ def test_pairs_whose_ids_have_equal_hash_sums(spark):
     assert {r.doc_id: r.component_id for r in found} == {1100: 1100, 2905: 1100, 3856: 3856, 3939: 3856}
 
 
+def test_only_documents_that_may_be_similar_are_compared_on_their_sets(spark, monkeypatch):
+    draw = random.Random(2)
+    rows = []
+    for i in range(300):  # made up for the test: all share one passage, and every tenth has a copy with another end
+        text = " ".join([f"shared{k}" for k in range(12)] + [f"w{draw.randrange(10**6)}" for _ in range(80)])
+        rows += [(i, text)] + ([(1000 + i, text + " end")] if i % 10 == 0 else [])
+    sent = []
+    sets = module._sets
+    monkeypatch.setattr(module, "_sets", lambda docs, leaves: sent.append(leaves.count()) or sets(docs, leaves))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i, _ in rows}
+    assert sum(sent) == 60  # each pair once, though it meets in many nodes
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
